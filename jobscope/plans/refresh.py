@@ -53,9 +53,13 @@ def write_snapshots(df: DataFrame, path: str) -> None:
     )
 
 
-def read_snapshots(df_schema, spark, path: str) -> DataFrame:
+def read_snapshots(df_schema, spark, path: str, snapshot_ids: Sequence[int] | None = None) -> DataFrame:
+    """Read written snapshots, only ``snapshot_ids`` when given (partition pruning)."""
     cols = [f.name for f in df_schema.fields]
-    return spark.read.schema(df_schema).parquet(path).select(*cols)
+    df = spark.read.schema(df_schema).parquet(path).select(*cols)
+    if snapshot_ids is not None:
+        df = df.where(F.col("snapshot_id").isin(list(snapshot_ids)))
+    return df
 
 
 def refresh_dataset(
@@ -64,22 +68,26 @@ def refresh_dataset(
     store: Store,
     workdir: str,
     max_pages: int = MAX_PAGES,
+    snapshot_ids: Sequence[int] | None = None,
 ) -> RefreshResult:
-    """Run the whole refresh of ``pages`` into ``store``; outputs under ``workdir``."""
+    """Run the whole refresh of ``pages`` into ``store``; outputs under ``workdir``.
+
+    ``snapshot_ids`` names the runs ``pages`` holds when ``workdir`` already
+    has earlier runs, so only these are read back, cleaned and loaded.
+    """
     spark = pages.sparkSession
-    yields = search_yield(pages, max_pages)
-    yields.write.mode("overwrite").parquet(f"{workdir}/search_yield.parquet")
+    write_snapshots(search_yield(pages, max_pages), f"{workdir}/search_yield")
 
     write_snapshots(raw_from_pages(pages, max_pages), f"{workdir}/raw")
-    raw = read_snapshots(RAW_POSTING_SCHEMA, spark, f"{workdir}/raw")
+    raw = read_snapshots(RAW_POSTING_SCHEMA, spark, f"{workdir}/raw", snapshot_ids)
 
     write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
-    clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean")
+    clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
 
     result = load_into_store(clean, store, rejects_path=f"{workdir}/rejects")
-    result.summary.write.mode("overwrite").parquet(f"{workdir}/load_summary.parquet")
+    write_snapshots(result.summary, f"{workdir}/load_summary")
     return RefreshResult(
         load=result,
-        yields=spark.read.parquet(f"{workdir}/search_yield.parquet"),
+        yields=spark.read.parquet(f"{workdir}/search_yield"),
         jobs=stored_job_view(store),
     )
