@@ -25,8 +25,12 @@ PAGE_KEY = ("snapshot_id", "search", "page")
 
 
 def n_results(results: Column) -> Column:
-    """Size of a results array, NULL when the array itself is NULL."""
-    return F.when(results.isNotNull(), F.size(results))
+    """Size of a results array, NULL when the array itself is NULL.
+
+    The size is taken over one small leaf field of the postings, so the
+    Parquet scan reads that leaf only instead of whole postings.
+    """
+    return F.when(results.isNotNull(), F.size(results.getField("salary_min")))
 
 
 def page_index(pages: DataFrame) -> DataFrame:
