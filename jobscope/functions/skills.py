@@ -99,6 +99,28 @@ def skills_in(text_lower: Column, vocabulary: Sequence[str], boundary: str = "wo
     return F.array_compact(F.array(*hits))
 
 
+def has_any_skill(text_lower: Column, vocabulary: Sequence[str], boundary: str = "word") -> Column:
+    """True when lowercased text mentions any vocabulary term; stops at the first."""
+    terms = _unique(vocabulary)
+    if not terms:
+        return F.lit(False)
+    out = None
+    for term in terms:
+        hit = text_lower.contains(term.lower()) & text_lower.rlike(term_pattern(term, boundary))
+        out = hit if out is None else (out | hit)
+    return F.coalesce(out, F.lit(False))
+
+
+def explode_skills_column(skills: Column, name: str = "skill_name"):
+    """One row per array element, as a column for ``select``.
+
+    ``explode_outer`` plus a NULL filter by the caller keeps Catalyst from
+    inferring a ``size > 0`` filter and pushing it (with the whole matcher)
+    below the projection that computes the array.
+    """
+    return F.explode_outer(skills).alias(name)
+
+
 def with_skills(
     df: DataFrame,
     vocabulary: Sequence[str],

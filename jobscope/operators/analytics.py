@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.columns import COUNTRY_LOCATION, UNKNOWN_CATEGORY, is_city, pct
 from jobscope.operators.clean import dedup_postings, fill_unknown_company
 from jobscope.operators.ranking import top_k, top_k_per_group
-from jobscope.functions.skills import with_skills
+from jobscope.functions.skills import explode_skills_column, with_skills
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -245,11 +245,6 @@ def posting_top_skills(raw: DataFrame, vocabulary: Sequence[str], k: int = 10) -
     """
     clean = fill_unknown_company(dedup_postings(raw)).where(F.col("title").isNotNull())
     tagged = with_skills(clean.select("title", "company", "description"), vocabulary)
-    pairs = tagged.select("title", "company", F.explode("extracted_skills").alias("skill_name"))
-    counts = pairs.distinct().groupBy("skill_name").agg(F.count(F.lit(1)).alias("mentions"))
+    pairs = tagged.select("title", "company", explode_skills_column(F.col("extracted_skills")))
+    counts = pairs.where(F.col("skill_name").isNotNull()).distinct().groupBy("skill_name").agg(F.count(F.lit(1)).alias("mentions"))
     return top_k(counts, "mentions", "skill_name", k).select("rank", "skill_name", "mentions")
-
-
-def ranked_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Sort by the given columns ascending in code-point order."""
-    return df.orderBy(*[F.col(n).asc_nulls_last() for n in names])

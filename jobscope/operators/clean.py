@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.columns import UNKNOWN_COMPANY
 from jobscope.functions.missing import normalise_missing
-from jobscope.functions.skills import with_skills
+from jobscope.functions.skills import explode_skills_column, with_skills
 from jobscope.schemas import RAW_POSTING_SCHEMA
 
 DEDUP_KEYS = ("title", "company", "location")
@@ -82,6 +82,7 @@ def tag_skills(raw: DataFrame, vocabulary: Sequence[str], boundary: str = "word"
 
 def explode_skills(clean: DataFrame) -> DataFrame:
     """One row per clean posting and extracted skill; none for ``[]``."""
-    return clean.select(
-        "ingest_seq", "snapshot_id", F.explode("extracted_skills").alias("skill_name")
+    exploded = clean.select(
+        "ingest_seq", "snapshot_id", explode_skills_column(F.col("extracted_skills"))
     )
+    return exploded.where(F.col("skill_name").isNotNull())

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import numeric_flag, written_date
+from jobscope.functions.skills import explode_skills_column
 from jobscope.operators.clean import first_per_key
 
 JOB_KEY = ("title", "company")
@@ -150,9 +151,9 @@ def resolve_job_ids(clean: DataFrame, companies: DataFrame, jobs: DataFrame) ->
 def skill_pairs(clean: DataFrame) -> DataFrame:
     """Distinct ``(title, company, skill_name)`` with the first snapshot naming it."""
     exploded = titled(clean).select(
-        *JOB_KEY, "snapshot_id", F.explode("extracted_skills").alias("skill_name")
+        *JOB_KEY, "snapshot_id", explode_skills_column(F.col("extracted_skills"))
     )
-    return exploded.groupBy(*JOB_KEY, "skill_name").agg(
+    return exploded.where(F.col("skill_name").isNotNull()).groupBy(*JOB_KEY, "skill_name").agg(
         F.min("snapshot_id").alias("first_snapshot")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.columns import pct
 from jobscope.functions.missing import normalise_missing
-from jobscope.functions.skills import skills_in, with_skills
+from jobscope.functions.skills import has_any_skill, with_skills
 from jobscope.operators.clean import DEDUP_KEYS, dedup_postings
 from jobscope.schemas import RAW_COLUMNS
 
@@ -65,7 +65,7 @@ def _clean_groups(raw: DataFrame, vocabulary: Sequence[str] | None = None) -> Da
     ]
     if vocabulary is not None:
         normal = normal.withColumn("__text_lc", F.lower("description"))
-        flags.append((F.size(skills_in(F.col("__text_lc"), vocabulary)) > 0).alias("has_skill"))
+        flags.append(has_any_skill(F.col("__text_lc"), vocabulary).alias("has_skill"))
     rows = normal.select(*flags)
     aggs = [
         F.count(F.lit(1)).alias("n_raw"),

@@ -48,11 +48,23 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
-def load_into_store(clean: DataFrame, store: Store, rejects_path: str | None = None) -> LoadResult:
-    """Merge clean postings into ``store``; see the module notes for the steps."""
+def load_into_store(
+    clean: DataFrame,
+    store: Store,
+    rejects_path: str | None = None,
+    materialised: bool = False,
+) -> LoadResult:
+    """Merge clean postings into ``store``; see the module notes for the steps.
+
+    The store keeps no descriptions, so they are dropped before the clean
+    rows are checkpointed.  Pass ``materialised=True`` when ``clean`` is
+    already a scan of written rows, which then needs no checkpoint.
+    """
     spark = clean.sparkSession
     store.create_if_absent()
-    clean = materialise(clean)
+    clean = clean.drop("description")
+    if not materialised:
+        clean = materialise(clean)
     companies, jobs, job_skills = store.tables()
     before = {name: _count(df) for name, df in zip(Store.TABLES, (companies, jobs, job_skills))}
 

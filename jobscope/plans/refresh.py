@@ -4,7 +4,9 @@ Stages run in order and the first failure stops the refresh:
 
 1. page cutoff and flattening into raw rows (``ingest_rank`` becomes the
    snapshot's ``ingest_seq``), written as one raw snapshot per run;
-2. cleaning and skill tagging, written as one clean snapshot per run;
+2. cleaning and skill tagging, written as one clean snapshot per run with
+   its quality reports (column profile, duplicates, filled companies,
+   salary coverage);
 3. the idempotent store load, run by run in ``snapshot_id`` order (the
    set-wise load is equivalent), with its per-run summary written too.
 
@@ -21,10 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.clean import clean_postings
+from jobscope.plans.clean_stage import read_snapshots, run_clean_stage, write_snapshots
 from jobscope.operators.paging import MAX_PAGES, ingest_result_pages, search_yield
 from jobscope.plans.load_store import LoadResult, load_into_store, stored_job_view
-from jobscope.schemas import CLEAN_POSTING_SCHEMA, RAW_COLUMNS, RAW_POSTING_SCHEMA
+from jobscope.schemas import RAW_COLUMNS, RAW_POSTING_SCHEMA
 from jobscope.sources.tables import Store
 
 
@@ -43,25 +45,6 @@ def raw_from_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
-def write_snapshots(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by snapshot, replacing only the snapshots present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(path)
-    )
-
-
-def read_snapshots(df_schema, spark, path: str, snapshot_ids: Sequence[int] | None = None) -> DataFrame:
-    """Read written snapshots, only ``snapshot_ids`` when given (partition pruning)."""
-    cols = [f.name for f in df_schema.fields]
-    df = spark.read.schema(df_schema).parquet(path).select(*cols)
-    if snapshot_ids is not None:
-        df = df.where(F.col("snapshot_id").isin(list(snapshot_ids)))
-    return df
-
-
 def refresh_dataset(
     pages: DataFrame,
     vocabulary: Sequence[str],
@@ -81,10 +64,9 @@ def refresh_dataset(
     write_snapshots(raw_from_pages(pages, max_pages), f"{workdir}/raw")
     raw = read_snapshots(RAW_POSTING_SCHEMA, spark, f"{workdir}/raw", snapshot_ids)
 
-    write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
-    clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
+    clean = run_clean_stage(raw, vocabulary, workdir, snapshot_ids).clean
 
-    result = load_into_store(clean, store, rejects_path=f"{workdir}/rejects")
+    result = load_into_store(clean, store, rejects_path=f"{workdir}/rejects", materialised=True)
     write_snapshots(result.summary, f"{workdir}/load_summary")
     return RefreshResult(
         load=result,

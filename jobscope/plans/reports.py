@@ -23,7 +23,7 @@ from jobscope.operators import paging as P
 from jobscope.operators import quality as Q
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
-from jobscope.session import scratch_path
+from jobscope.session import materialise, scratch_path
 from jobscope.sources import csv as CSV
 from jobscope.sources.tables import Store, read_table, register_views
 
@@ -313,7 +313,8 @@ def insert_new_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_job_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return L.resolve_job_ids(_clean(spark, folder), _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
+    clean = materialise(_clean(spark, folder).drop("description"))
+    return L.resolve_job_ids(clean, _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def insert_job_skills(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +326,9 @@ def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_summary(_clean(spark, folder), *_store(spark, folder))
+    """Per-snapshot load figures; the clean rows, used four times, are checkpointed once."""
+    clean = materialise(_clean(spark, folder).drop("description"))
+    return L.load_summary(clean, *_store(spark, folder))
 
 
 def _seeded_store(spark: SparkSession, folder: str) -> Store:
@@ -337,13 +340,13 @@ def _seeded_store(spark: SparkSession, folder: str) -> Store:
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load every raw snapshot into a copy of the store; rows per table."""
     store = _seeded_store(spark, folder)
-    return load_into_store(_clean(spark, folder), store).tables
+    return load_into_store(_clean(spark, folder), store, rejects_path=store.path("rejects")).tables
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load every raw snapshot into a copy of the store; the final jobs."""
     store = _seeded_store(spark, folder)
-    load_into_store(_clean(spark, folder), store)
+    load_into_store(_clean(spark, folder), store, rejects_path=store.path("rejects"))
     return stored_job_view(store)
 
 
