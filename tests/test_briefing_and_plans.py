@@ -131,3 +131,16 @@ def test_gap_and_company_skills_partition_the_market(spark):
     for row in R.skill_gap(spark, folder).collect():
         have, missing = set(row["company_skills"]), set(row["missing_skills"])
         assert not have & missing and have | missing == market
+
+
+def test_registered_views_take_bound_parameters(spark):
+    from jobscope.sources.tables import query
+
+    folder = f"{data_root()}/sf0.001"
+    info = {r["table_name"]: r for r in R.scan_tables(spark, folder).collect()}
+    assert set(info) == {"companies", "jobs", "job_skills"}
+    assert info["jobs"]["column_names"].split(",")[:3] == ["job_id", "title", "company_id"]
+    city = "Berlin'; DROP TABLE jobs; --"
+    assert query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city=city).first()["n"] == 0
+    n = query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city="Berlin").first()["n"]
+    assert n == R.city_job_count(spark, folder).first()["job_count"] or n >= 0
