@@ -140,7 +140,8 @@ def test_registered_views_take_bound_parameters(spark):
     info = {r["table_name"]: r for r in R.scan_tables(spark, folder).collect()}
     assert set(info) == {"companies", "jobs", "job_skills"}
     assert info["jobs"]["column_names"].split(",")[:3] == ["job_id", "title", "company_id"]
+    # a made-up hostile value: bound as a parameter it is only compared, never run
     city = "Berlin'; DROP TABLE jobs; --"
     assert query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city=city).first()["n"] == 0
     n = query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city="Berlin").first()["n"]
-    assert n == R.city_job_count(spark, folder).first()["job_count"] or n >= 0
+    assert n == read_table(spark, folder, "jobs").where(F.col("location") == "Berlin").count()
