@@ -248,3 +248,35 @@ def posting_top_skills(raw: DataFrame, vocabulary: Sequence[str], k: int = 10) -
     pairs = tagged.select("title", "company", explode_skills_column(F.col("extracted_skills")))
     counts = pairs.where(F.col("skill_name").isNotNull()).distinct().groupBy("skill_name").agg(F.count(F.lit(1)).alias("mentions"))
     return top_k(counts, "mentions", "skill_name", k).select("rank", "skill_name", "mentions")
+
+
+def salary_bands_by_city(jobs: DataFrame, country: str = COUNTRY_LOCATION) -> DataFrame:
+    """Salary range per city, always beside the share of jobs that carry one.
+
+    A job counts as salaried when ``has_salary_data`` is true and its lower
+    bound is a number (NULL and NaN left out); the bounds are averaged over
+    those jobs.  Salary figures from a thin sample mislead, so every city
+    row reports ``salary_jobs`` and ``salary_pct`` next to the amounts.
+    """
+    in_city = jobs.where(is_city(F.col("location"), country))
+    low = F.when(~F.isnan("salary_min"), F.col("salary_min"))
+    high = F.when(~F.isnan("salary_max"), F.col("salary_max"))
+    salaried = F.col("has_salary_data") & low.isNotNull()
+    per_city = in_city.groupBy("location").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        F.count_if(salaried).alias("salary_jobs"),
+        F.min(F.when(salaried, low)).alias("min_salary"),
+        F.max(F.when(salaried, high)).alias("max_salary"),
+        F.avg(F.when(salaried, low)).alias("avg_salary_min"),
+        F.avg(F.when(salaried, high)).alias("avg_salary_max"),
+    )
+    return per_city.select(
+        "location",
+        "total_jobs",
+        "salary_jobs",
+        pct(F.col("salary_jobs"), F.col("total_jobs")).alias("salary_pct"),
+        "min_salary",
+        "max_salary",
+        "avg_salary_min",
+        "avg_salary_max",
+    )

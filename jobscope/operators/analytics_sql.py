@@ -140,3 +140,14 @@ SCAN_TABLES_SQL = """SELECT 'companies' AS table_name, (SELECT count(*) FROM com
 UNION ALL SELECT 'jobs', (SELECT count(*) FROM jobs),
   'job_id,title,company_id,location,salary_min,salary_max,has_salary_data,salary_is_predicted,created_date,category'
 UNION ALL SELECT 'job_skills', (SELECT count(*) FROM job_skills), 'job_id,skill_name'"""
+
+SALARY_BANDS_BY_CITY_SQL = f"""WITH j AS (
+  SELECT location, has_salary_data AND salary_min IS NOT NULL AND NOT isnan(salary_min) AS salaried,
+    CASE WHEN isnan(salary_min) THEN NULL ELSE salary_min END AS low,
+    CASE WHEN isnan(salary_max) THEN NULL ELSE salary_max END AS high
+  FROM jobs WHERE {_CITY})
+SELECT location, count(*) AS total_jobs, count(*) FILTER (WHERE salaried) AS salary_jobs,
+  {_pct("count(*) FILTER (WHERE salaried)", "count(*)")} AS salary_pct,
+  min(low) FILTER (WHERE salaried) AS min_salary, max(high) FILTER (WHERE salaried) AS max_salary,
+  avg(low) FILTER (WHERE salaried) AS avg_salary_min, avg(high) FILTER (WHERE salaried) AS avg_salary_max
+FROM j GROUP BY location"""

@@ -227,3 +227,33 @@ def discarded_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
     rejected = judged.select(*PAGE_KEY, "status", "n_results", reason.alias("reason"))
     return rejected.unionByName(copies)
+
+
+def search_overlap(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """How much the cross-term union of a run repeats itself.
+
+    Per run: postings delivered by the kept pages, distinct postings (exact
+    title, company and location, NULL equal to NULL), the repeats among the
+    delivered rows, and how many distinct postings came back under more
+    than one search term, also as a share of the distinct postings.
+    """
+    rows = ingest_result_pages(pages, max_pages)
+    per_posting = rows.groupBy("snapshot_id", "title", "company", "location").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("search").alias("terms"),
+    )
+    per_run = per_posting.groupBy("snapshot_id").agg(
+        F.sum("n").cast("bigint").alias("delivered"),
+        F.count(F.lit(1)).alias("distinct_postings"),
+        F.count_if(F.col("terms") > 1).alias("multi_term_postings"),
+    )
+    return per_run.select(
+        "snapshot_id",
+        "delivered",
+        "distinct_postings",
+        (F.col("delivered") - F.col("distinct_postings")).alias("repeated"),
+        "multi_term_postings",
+        F.try_divide(
+            F.lit(100.0) * F.col("multi_term_postings"), F.col("distinct_postings")
+        ).alias("multi_term_pct"),
+    )

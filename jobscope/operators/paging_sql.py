@@ -79,3 +79,13 @@ SELECT n.snapshot_id, n.search, n.page, n.status, n.n_results,
        ELSE 'over_limit' END AS reason
 FROM numbered n JOIN s ON n.snapshot_id = s.snapshot_id AND n.search = s.search
 WHERE n.copy_no = 1 AND NOT (n.page >= 1 AND n.page < s.stop_page AND n.page <= 15)"""
+
+SEARCH_OVERLAP_SQL = f"""WITH p AS (
+  SELECT snapshot_id, title, company, location, count(*) AS n, count(DISTINCT search) AS terms
+  FROM ({INGEST_RESULT_PAGES_SQL}) GROUP BY snapshot_id, title, company, location)
+SELECT snapshot_id, CAST(sum(n) AS BIGINT) AS delivered, count(*) AS distinct_postings,
+  CAST(sum(n) AS BIGINT) - count(*) AS repeated,
+  count(*) FILTER (WHERE terms > 1) AS multi_term_postings,
+  CASE WHEN count(*) = 0 THEN NULL
+       ELSE CAST(100 AS DOUBLE) * count(*) FILTER (WHERE terms > 1) / count(*) END AS multi_term_pct
+FROM p GROUP BY snapshot_id"""

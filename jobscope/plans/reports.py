@@ -207,6 +207,10 @@ def top_skills_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_skills_by_city(_t(spark, folder, "jobs"), _t(spark, folder, "job_skills"))
 
 
+def salary_bands_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return A.salary_bands_by_city(_t(spark, folder, "jobs"))
+
+
 def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     return register_views(spark, *_store(spark, folder))
 
@@ -257,6 +261,10 @@ def search_yield(spark: SparkSession, folder: str) -> DataFrame:
     return P.search_yield(_t(spark, folder, "result_pages"))
 
 
+def search_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return P.search_overlap(_t(spark, folder, "result_pages"))
+
+
 def discarded_pages(spark: SparkSession, folder: str) -> DataFrame:
     return P.discarded_pages(_t(spark, folder, "result_pages"))
 

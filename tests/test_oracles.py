@@ -51,6 +51,8 @@ CASES = {
     "top_skills_by_city": (R.top_skills_by_city, AS.TOP_SKILLS_BY_CITY_SQL),
     "posting_top_skills": (R.posting_top_skills, AS.POSTING_TOP_SKILLS_SQL),
     "scan_tables": (R.scan_tables, AS.SCAN_TABLES_SQL),
+    "salary_bands_by_city": (R.salary_bands_by_city, AS.SALARY_BANDS_BY_CITY_SQL),
+    "search_overlap": (R.search_overlap, PS.SEARCH_OVERLAP_SQL),
     "companies_with_skills": (R.companies_with_skills, GS.COMPANIES_WITH_SKILLS_SQL),
     "company_skills": (R.company_skills, GS.COMPANY_SKILLS_SQL),
     "skill_gap": (R.skill_gap, GS.SKILL_GAP_SQL),
