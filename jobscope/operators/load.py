@@ -69,11 +69,24 @@ def company_ids_by_name(companies: DataFrame) -> DataFrame:
     )
 
 
-def stored_job_keys(companies: DataFrame, jobs: DataFrame) -> DataFrame:
-    """``(title, company, job_id)``: the smallest job id of each stored key."""
-    named = jobs.select("job_id", "title", "company_id").join(
-        companies.select("company_id", F.col("company_name").alias("company")), "company_id"
-    )
+def stored_job_keys(
+    companies: DataFrame, jobs: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
+    """``(title, company, job_id)``: the smallest job id of each stored key.
+
+    ``wanted`` (rows with ``title`` and ``company``) restricts the lookup to
+    keys a load can touch: semi-joins on the distinct titles and companies
+    of the delta cut the stored rows before the name join and aggregate,
+    so a small load does not shuffle the whole store.
+    """
+    named_companies = companies.select("company_id", F.col("company_name").alias("company"))
+    job_rows = jobs.select("job_id", "title", "company_id")
+    if wanted is not None:
+        titles = wanted.select("title").where(F.col("title").isNotNull()).distinct()
+        names = wanted.select("company").where(F.col("company").isNotNull()).distinct()
+        named_companies = named_companies.join(names, "company", "left_semi")
+        job_rows = job_rows.join(titles, "title", "left_semi")
+    named = job_rows.join(named_companies, "company_id")
     return named.groupBy(*JOB_KEY).agg(F.min("job_id").alias("job_id"))
 
 
@@ -112,7 +125,7 @@ def insert_new_jobs_full(clean: DataFrame, companies: DataFrame, jobs: DataFrame
     large share of the rows is cut to one row per map task early.
     """
     first = first_rows_per_key(clean)
-    new = first.join(stored_job_keys(companies, jobs), list(JOB_KEY), "left_anti")
+    new = first.join(stored_job_keys(companies, jobs, clean), list(JOB_KEY), "left_anti")
     conformed = new.select(
         "company",
         "title",
@@ -139,7 +152,7 @@ def insert_new_jobs(clean: DataFrame, companies: DataFrame, jobs: DataFrame) ->
 def resolve_job_ids(clean: DataFrame, companies: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every titled clean row mapped to its key's stored job or its key's first row."""
     first = first_rows_per_key(clean).select(*JOB_KEY, F.col("ingest_seq").alias("__first"))
-    keys = first.join(stored_job_keys(companies, jobs), list(JOB_KEY), "left").select(
+    keys = first.join(stored_job_keys(companies, jobs, clean), list(JOB_KEY), "left").select(
         *JOB_KEY,
         F.col("job_id").alias("stored_job_id"),
         F.when(F.col("job_id").isNull(), F.col("__first")).alias("owner_seq"),
@@ -165,8 +178,9 @@ def new_skill_pairs(
 
     ``job_id`` is the stored job of the key, NULL for a key that is new.
     """
-    pairs = skill_pairs(clean).join(stored_job_keys(companies, jobs), list(JOB_KEY), "left")
-    stored = job_skills.select("job_id", "skill_name")
+    keys = stored_job_keys(companies, jobs, clean)
+    pairs = skill_pairs(clean).join(keys, list(JOB_KEY), "left")
+    stored = job_skills.select("job_id", "skill_name").join(keys.select("job_id"), "job_id", "left_semi")
     return pairs.join(stored, ["job_id", "skill_name"], "left_anti")
 
 
