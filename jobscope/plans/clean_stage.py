@@ -4,8 +4,8 @@ Cleaning a snapshot always comes with four reports, so every later figure
 can state its coverage: the column profile of the raw rows, the duplicate
 report, the count of companies filled as ``Unknown`` and the salary
 coverage.  The clean rows are written as one snapshot folder per
-``snapshot_id``; the reports are written beside them, replaced per
-snapshot like the rows.
+``snapshot_id``; the reports are written beside them, per snapshot like
+the rows.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from jobscope.operators.quality import (
     salary_coverage,
 )
 from jobscope.schemas import CLEAN_POSTING_SCHEMA
+from jobscope.sources.snapshots import write_snapshot_folders
 
 REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage")
 
@@ -34,14 +35,13 @@ class CleanStageResult:
     reports: dict[str, DataFrame]
 
 
-def write_snapshots(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by snapshot, replacing only the snapshots present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(path)
-    )
+def write_snapshots(df: DataFrame, path: str) -> list[int]:
+    """Write rows partitioned by snapshot; snapshots already written stay as they are.
+
+    Collection runs are immutable, so a restarted or replayed refresh finds
+    complete folders for the runs it already wrote and adds the rest.
+    """
+    return write_snapshot_folders(df, path, on_existing="skip")
 
 
 def read_snapshots(schema, spark: SparkSession, path: str, snapshot_ids: Sequence[int] | None = None) -> DataFrame:

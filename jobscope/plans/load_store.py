@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import load as L
 from jobscope.session import materialise
+from jobscope.sources.snapshots import write_snapshot_folders
 from jobscope.sources.tables import Store
 
 
@@ -91,9 +92,7 @@ def load_into_store(
     store.append("job_skills", new_pairs)
 
     if rejects_path:
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "snapshot_id"
-        ).parquet(rejects_path)
+        write_snapshot_folders(rejects, rejects_path, on_existing="skip")
 
     rows = [
         (name, before[name], appended[name], before[name] + appended[name]) for name in Store.TABLES

@@ -3,8 +3,9 @@
 Files follow the spreadsheet dialect of the original exports: a header,
 UTF-8 with a byte-order mark, RFC 4180 quoting (a quote inside a value is
 doubled), and values kept byte for byte, leading and trailing spaces
-included.  One folder per snapshot (``snapshot_id=<id>``) is replaced on
-each write, the others stay.
+included.  One folder per snapshot (``snapshot_id=<id>``); writing a snapshot
+again from the same process replaces its folder, the others stay, and a
+folder written by someone else is never deleted (the write stops instead).
 
 The byte-order mark is written as the first character of the first header
 name, which puts the three mark bytes at the very start of every file;
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from jobscope.functions.missing import normalise_missing
 from jobscope.functions.skills import parse_skill_list, skill_list_literal
 from jobscope.schemas import RAW_COLUMNS
+from jobscope.sources.snapshots import write_snapshot_folders
 
 BOM = "\ufeff"
 
@@ -31,7 +33,6 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "partitionOverwriteMode": "dynamic",
 }
 
 READ_OPTIONS = {
@@ -57,7 +58,7 @@ def _with_bom(df: DataFrame, columns) -> DataFrame:
 
 
 def _write(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("snapshot_id").csv(folder)
+    write_snapshot_folders(df, folder, fmt="csv", options=WRITE_OPTIONS, on_existing="error")
 
 
 def rows_per_snapshot(df: DataFrame, name: str = "rows_written") -> DataFrame:

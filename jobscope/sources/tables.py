@@ -81,10 +81,13 @@ class Store:
         rows.select(*columns).write.mode("append").parquet(self.path(name))
 
     def seed(self, companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> None:
-        """Initialise the store with the given tables, replacing what was there."""
+        """Initialise a new store with copies of the given tables.
+
+        The store folder must not hold these tables yet; nothing is replaced.
+        """
         for name, df in zip(self.TABLES, (companies, jobs, job_skills)):
             columns = [f.name for f in STORE_SCHEMAS[name].fields]
-            df.select(*columns).write.mode("overwrite").parquet(self.path(name))
+            df.select(*columns).write.mode("errorifexists").parquet(self.path(name))
 
 
 def register_views(

@@ -4,9 +4,9 @@ First-row-wins deduplication needs a complete snapshot, so rows are staged
 until their snapshot is sealed: a snapshot is complete once a later
 snapshot id has landed (collection runs land in id order), or when the
 caller declares the landing folder complete with ``flush``.  A sealed
-snapshot is cleaned from its staged rows alone, written by replacing its
-own output partition, and recorded in the ledger, so it is processed once
-and a replay rewrites nothing.
+snapshot is cleaned from its staged rows alone, written to its own output
+folder, and recorded in the ledger, so it is processed once and a replay
+rewrites nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from jobscope.streaming.landing import (
     pending,
     read_or_none,
     record_units,
-    replace_partitions,
+    write_units,
     run_available,
 )
 
@@ -69,7 +69,7 @@ class CleanStream:
         if not sealed:
             return
         rows = staged.where(F.col("snapshot_id").isin(sealed)).dropDuplicates(["ingest_seq", "snapshot_id"])
-        replace_partitions(clean_postings(rows, self.vocabulary), self.output)
+        write_units(clean_postings(rows, self.vocabulary), self.output)
         record_units(self.spark.createDataFrame([(s,) for s in sealed], "snapshot_id bigint"), self.ledger, batch_id)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,8 +5,8 @@ landing folder, a ``foreachBatch`` sink that first appends the batch to a
 staging table, then does whole-unit work (a run, a snapshot) against the
 staging table and records finished units in a ledger.  Each step is
 idempotent (appends are deduplicated downstream or guarded by anti-joins,
-outputs are replaced per unit), so a batch replayed after a crash adds
-nothing, and the query checkpoint lets a restarted job resume where it
+a finished unit's output folder is written once), so a batch replayed
+after a crash adds nothing, and the query checkpoint lets a restarted job resume where it
 stopped.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.sources.pages import JSON_TIMESTAMP_FORMAT
+from jobscope.sources.snapshots import write_snapshot_folders
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
@@ -44,14 +45,9 @@ def append_partitioned(df: DataFrame, path: str, column: str = "snapshot_id") ->
     df.write.mode("append").partitionBy(column).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str = "snapshot_id") -> None:
-    """Write ``df``, replacing only the partitions it contains."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def write_units(df: DataFrame, path: str) -> list[int]:
+    """Write finished snapshots; a snapshot already written stays as it is."""
+    return write_snapshot_folders(df, path, on_existing="skip")
 
 
 LEDGER_SCHEMA = "snapshot_id bigint, batch_id bigint, processed_at timestamp"

@@ -71,3 +71,20 @@ def test_clean_round_trip_equals_clean(spark, workdir):
     assert len(back) == len(want)
     for x, y in zip(back, want):
         assert all(same(a, b) for a, b in zip(x, y)), (x, y)
+
+
+def test_folders_written_by_others_are_never_replaced(spark, workdir):
+    import pytest
+
+    from jobscope.sources.snapshots import write_snapshot_folders
+
+    folder = f"{workdir}/foreign"
+    # another writer's snapshot 5, written without this library
+    raw(spark).where("snapshot_id = 5").write.partitionBy("snapshot_id").parquet(folder)
+    with pytest.raises(FileExistsError):
+        write_snapshot_folders(raw(spark), folder, on_existing="error")
+    assert write_snapshot_folders(raw(spark), folder, on_existing="skip") == [6]
+    back = spark.read.parquet(folder)
+    assert sorted(r["ingest_seq"] for r in back.collect()) == [1, 2, 3, 4]
+    assert write_snapshot_folders(raw(spark).where("snapshot_id = 6 AND ingest_seq = 3"), folder) == [6]
+    assert sorted(r["ingest_seq"] for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
