@@ -1,4 +1,4 @@
-"""Reference SQL for the store analytics, written for DuckDB.
+"""Plain-SQL statements (DuckDB) of what the store analytics return.
 
 Ties break by name ascending in binary (code-point) order with NULL last,
 the same rule the DataFrame rankings use.

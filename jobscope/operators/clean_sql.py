@@ -1,4 +1,4 @@
-"""Reference SQL for the cleaning queries, written for DuckDB.
+"""Plain-SQL statements (DuckDB) of what the cleaning queries return.
 
 Each constant states in plain SQL what the matching DataFrame operator
 returns, over tables registered under their own names; the tests run both

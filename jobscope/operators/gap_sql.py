@@ -1,4 +1,4 @@
-"""Reference SQL for the skill-gap queries, written for DuckDB."""
+"""Plain-SQL statements (DuckDB) of what the skill-gap queries return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the load queries, written for DuckDB.
+"""Plain-SQL statements (DuckDB) of what the load queries return.
 
 The clean rows come from ``clean_sql``; loading every snapshot in
 ``snapshot_id`` order is stated set-wise: a new company, job or skill pair

@@ -1,4 +1,4 @@
-"""Reference SQL for the result-page queries, written for DuckDB.
+"""Plain-SQL statements (DuckDB) of what the result-page queries return.
 
 The stop page is stated directly: the first page number from 1 on that has
 no good file (status 200 with a non-empty results array), found by testing

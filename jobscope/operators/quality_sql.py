@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality reports, written for DuckDB."""
+"""Plain-SQL statements (DuckDB) of what the data-quality reports return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers that run a DataFrame job and its reference SQL and compare them."""
+"""Helpers that run a DataFrame job and its plain-SQL statement and compare them."""
 
 from __future__ import annotations
 

@@ -89,7 +89,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_sql_statement(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     assert_same(job(spark, folder), con, sql)
