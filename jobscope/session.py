@@ -7,6 +7,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +45,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` and registers it with the context so
-    ``DataFrame.checkpoint`` writes there.  Raises when the cluster names
-    none: a local temporary folder would not survive a lost executor.
+    ``DataFrame.checkpoint`` writes there.  On a cluster the setting is
+    required, since a machine-local folder would not survive a lost
+    executor; a single-process ``local`` master, where driver and
+    executors share one disk, gets a fresh temporary folder instead.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a folder on shared storage for checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name a folder on shared storage for checkpoints"
+            )
+        path = tempfile.mkdtemp(prefix="jobscope-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -38,22 +38,24 @@ def write_snapshot_folders(
     options: dict[str, str] | None = None,
     on_existing: str = "skip",
 ) -> list[int]:
-    """Write ``df`` partitioned by ``snapshot_id``; returns the snapshots written."""
+    """Write ``df`` partitioned by ``snapshot_id``; returns the snapshots this process holds there.
+
+    Only the folder listing is read up front; the check for foreign
+    snapshots is a filter on ``snapshot_id``, which Catalyst pushes down to
+    the scan, so ``df`` is computed once, by the write itself.
+    """
     if on_existing not in ("skip", "error"):
         raise ValueError("on_existing must be 'skip' or 'error'")
     spark = df.sparkSession
     folder = folder.rstrip("/")
-    incoming = {r["snapshot_id"] for r in df.select("snapshot_id").distinct().collect()}
-    foreign = {s for s in present_snapshots(spark, folder, fmt) if (folder, s) not in _MADE_HERE}
-    clash = sorted(incoming & foreign)
-    if clash and on_existing == "error":
-        raise FileExistsError(f"{folder} already holds snapshots {clash}; write to a new folder")
-    if clash:
-        df = df.where(~F.col("snapshot_id").isin(clash))
-    todo = sorted(incoming - set(clash))
-    if not todo:
-        return []
+    foreign = sorted(s for s in present_snapshots(spark, folder, fmt) if (folder, s) not in _MADE_HERE)
+    if foreign:
+        clashing = F.col("snapshot_id").isin(foreign)
+        if on_existing == "error" and df.where(clashing).limit(1).count() > 0:
+            raise FileExistsError(f"{folder} already holds snapshots {foreign}; write to a new folder")
+        df = df.where(~clashing)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**(options or {})).partitionBy("snapshot_id").format(fmt).save(folder)
-    _MADE_HERE.update((folder, s) for s in todo)
-    return todo
+    mine = sorted(set(present_snapshots(spark, folder, fmt)) - set(foreign))
+    _MADE_HERE.update((folder, s) for s in mine)
+    return mine
