@@ -1,8 +1,8 @@
 """Session settings and the shared checkpoint folder.
 
 Jobs cut lineage with reliable checkpoints in the folder the cluster names
-in ``spark.checkpoint.dir``; nothing here falls back to a machine-local
-temporary folder.
+in ``spark.checkpoint.dir``; on a cluster nothing here falls back to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
