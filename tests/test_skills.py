@@ -157,3 +157,25 @@ def test_automaton_on_real_descriptions(spark):
     b = with_skills(raw, vocab, method="automaton").select("ingest_seq", F.col("extracted_skills").alias("b"))
     assert a.join(b, "ingest_seq").where("a <> b").count() == 0
     assert b.count() == raw.count()
+
+
+def _python_word_match(term: str, text: str | None) -> bool:
+    import re
+
+    if text is None:
+        return False
+    return re.search(rf"\b{re.escape(term.lower())}\b", text.lower()) is not None
+
+
+def test_matcher_equals_python_word_boundaries_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ["sql", "SQL", "c#", "C#", ".net", ".NET", "node.js", "power bi", "excel", "java",
+              "javascript", "git", "x", "9", "_", " ", "-", ".", "#", "ü", "ü", "²", "ß",
+              "é", "\n", "asp", "my", "t-", "/"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(600)]
+    vocab = ["SQL", "C#", ".NET", "Node.js", "Power BI", "Excel", "Java", "JavaScript", "Git"]
+    got = tag(spark, texts, vocab)
+    want = [[t for t in vocab if _python_word_match(t, text)] for text in texts]
+    assert got == want
