@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import missing_skills, pct
+from jobscope.functions.skills import MAX_VOCABULARY_TERMS
 
-MAX_MARKET_SKILLS = 10000
-"""Largest market inlined into the plan; skills come from a bounded vocabulary."""
+MAX_MARKET_SKILLS = MAX_VOCABULARY_TERMS
+"""Largest market inlined into the plan.  Stored skills are vocabulary
+terms, so the market can never outgrow the vocabulary bound."""
 
 
 def company_skill_pairs(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
