@@ -145,3 +145,25 @@ def test_registered_views_take_bound_parameters(spark):
     assert query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city=city).first()["n"] == 0
     n = query(spark, "SELECT count(*) AS n FROM jobs WHERE location = :city", city="Berlin").first()["n"]
     assert n == read_table(spark, folder, "jobs").where(F.col("location") == "Berlin").count()
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    import re
+
+    found = []
+    for spec in re.findall(r"windowspecdefinition\(([^,)]*)", plan):
+        if spec.endswith((" ASC NULLS FIRST", " ASC NULLS LAST", " DESC NULLS FIRST", " DESC NULLS LAST")):
+            found.append(spec)
+    return found
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_skills", "top_cities", "top_companies", "posting_top_skills", "preview_skills",
+     "top_skills_by_city", "ingest_result_pages", "union_searches", "dedup_postings",
+     "insert_new_jobs", "discarded_pages", "search_yield"],
+)
+def test_no_window_spans_the_whole_input(spark, name):
+    df = getattr(R, name)(spark, f"{data_root()}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert _unpartitioned_windows(plan) == []
