@@ -135,3 +135,37 @@ def test_set_wise_view_equals_written_store(spark, workdir):
     load_into_store(clean(spark), store)
     written = stored_job_view(store).collect()
     assert sorted(map(tuple, planned), key=str) == sorted(map(tuple, written), key=str)
+
+
+def test_snapshot_by_snapshot_equals_set_wise_load(spark, workdir):
+    import os
+
+    from jobscope.functions.skills import vocabulary_from_terms
+    from jobscope.sources.tables import read_table
+    from oracle import normalised_rows
+
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    raw_all = read_table(spark, folder, "raw_postings")
+    vocab = vocabulary_from_terms(read_table(spark, folder, "skill_terms"))
+    given = [read_table(spark, folder, t) for t in ("companies", "jobs", "job_skills")]
+    ids = sorted(r["snapshot_id"] for r in raw_all.select("snapshot_id").distinct().collect())
+
+    one_by_one = Store(spark, f"{workdir}/seq")
+    one_by_one.seed(*given)
+    per_snapshot = {}
+    for sid in ids:
+        result = load_into_store(clean_postings(raw_all.where(F.col("snapshot_id") == sid), vocab), one_by_one)
+        [row] = result.summary.collect()
+        per_snapshot[sid] = row.asDict()
+
+    at_once = Store(spark, f"{workdir}/all")
+    at_once.seed(*given)
+    result = load_into_store(clean_postings(raw_all, vocab), at_once)
+    set_wise = {r["snapshot_id"]: r.asDict() for r in result.summary.collect()}
+
+    assert set_wise == per_snapshot
+
+    def view(store):
+        return normalised_rows(stored_job_view(store).collect())
+
+    assert view(one_by_one) == view(at_once)
