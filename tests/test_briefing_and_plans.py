@@ -12,6 +12,7 @@ from jobscope.plans import reports as R
 from jobscope.sources.tables import read_table
 from oracle import data_root
 
+# A made-up three-company store.
 STORE_ROWS = {
     "companies": ([(1, "Acme"), (2, "Beta"), (3, "Idle")], "company_id bigint, company_name string"),
     "jobs": (
