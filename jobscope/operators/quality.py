@@ -76,40 +76,41 @@ def _clean_groups(raw: DataFrame, vocabulary: Sequence[str] | None = None) -> Da
     return rows.groupBy("snapshot_id", *DEDUP_KEYS).agg(*aggs)
 
 
-def duplicate_stats(raw: DataFrame) -> DataFrame:
-    """Rows before and after deduplication per snapshot, removed and removed %."""
-    groups = raw.select("snapshot_id", *DEDUP_KEYS)
-    groups = normalise_missing(groups).groupBy("snapshot_id", *DEDUP_KEYS).count()
-    per = groups.groupBy("snapshot_id").agg(
-        F.sum("count").cast("bigint").alias("rows_before"),
-        F.count(F.lit(1)).alias("rows_after"),
-    )
-    removed = F.col("rows_before") - F.col("rows_after")
-    return per.select(
+def snapshot_counts(raw: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """Per snapshot, every count the cleaning reports need, in one aggregate.
+
+    One keys-only shuffle serves the duplicate report, the filled-company
+    count, the salary coverage and (with a vocabulary) the skill coverage.
+    """
+    aggs = [
+        F.sum("n_raw").cast("bigint").alias("raw_rows"),
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.count_if(F.col("company").isNull()).alias("missing_company"),
+        F.count_if("has_salary").alias("with_salary"),
+        F.count_if(F.col("title").isNull()).alias("untitled"),
+    ]
+    if vocabulary is not None:
+        aggs.append(F.count_if("has_skill").alias("with_skill"))
+    return _clean_groups(raw, vocabulary).groupBy("snapshot_id").agg(*aggs)
+
+
+def duplicate_report(counts: DataFrame) -> DataFrame:
+    removed = F.col("raw_rows") - F.col("clean_rows")
+    return counts.select(
         "snapshot_id",
-        "rows_before",
-        "rows_after",
+        F.col("raw_rows").alias("rows_before"),
+        F.col("clean_rows").alias("rows_after"),
         removed.alias("removed"),
-        pct(removed, F.col("rows_before")).alias("removed_pct"),
+        pct(removed, F.col("raw_rows")).alias("removed_pct"),
     )
 
 
-def missing_company_count(raw: DataFrame) -> DataFrame:
-    """Clean rows per snapshot whose company is missing before the fill."""
-    groups = normalise_missing(raw.select("snapshot_id", *DEDUP_KEYS)).distinct()
-    return groups.groupBy("snapshot_id").agg(
-        F.count_if(F.col("company").isNull()).alias("missing_company"),
-        F.count(F.lit(1)).alias("clean_rows"),
-    )
+def missing_company_report(counts: DataFrame) -> DataFrame:
+    return counts.select("snapshot_id", "missing_company", "clean_rows")
 
 
-def salary_coverage(raw: DataFrame) -> DataFrame:
-    """Clean rows with a salary out of all clean rows, per snapshot."""
-    per = _clean_groups(raw).groupBy("snapshot_id").agg(
-        F.count_if("has_salary").alias("with_salary"),
-        F.count(F.lit(1)).alias("clean_rows"),
-    )
-    return per.select(
+def salary_report(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "snapshot_id",
         "with_salary",
         "clean_rows",
@@ -117,17 +118,8 @@ def salary_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_quality(raw: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """One quality row per snapshot: duplicates, fills, salary and skill coverage."""
-    per = _clean_groups(raw, vocabulary).groupBy("snapshot_id").agg(
-        F.sum("n_raw").cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("company").isNull()).alias("missing_company"),
-        F.count_if("has_salary").alias("with_salary"),
-        F.count_if("has_skill").alias("with_skill"),
-        F.count_if(F.col("title").isNull()).alias("untitled"),
-    )
-    return per.select(
+def quality_report(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "snapshot_id",
         "raw_rows",
         "clean_rows",
@@ -140,6 +132,26 @@ def snapshot_quality(raw: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     )
 
 
+def duplicate_stats(raw: DataFrame) -> DataFrame:
+    """Rows before and after deduplication per snapshot, removed and removed %."""
+    return duplicate_report(snapshot_counts(raw))
+
+
+def missing_company_count(raw: DataFrame) -> DataFrame:
+    """Clean rows per snapshot whose company is missing before the fill."""
+    return missing_company_report(snapshot_counts(raw))
+
+
+def salary_coverage(raw: DataFrame) -> DataFrame:
+    """Clean rows with a salary out of all clean rows, per snapshot."""
+    return salary_report(snapshot_counts(raw))
+
+
+def snapshot_quality(raw: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """One quality row per snapshot: duplicates, fills, salary and skill coverage."""
+    return quality_report(snapshot_counts(raw, vocabulary))
+
+
 def preview_skills(raw: DataFrame, vocabulary: Sequence[str], n: int = 10) -> DataFrame:
     """Title and skills of the first ``n`` clean rows of each snapshot.
 

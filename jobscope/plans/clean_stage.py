@@ -1,9 +1,11 @@
 """The cleaning stage with its quality reports.
 
-Cleaning a snapshot always comes with four reports, so every later figure
+Cleaning a snapshot always comes with its reports, so every later figure
 can state its coverage: the column profile of the raw rows, the duplicate
-report, the count of companies filled as ``Unknown`` and the salary
-coverage.  The clean rows are written as one snapshot folder per
+report, the count of companies filled as ``Unknown``, the salary coverage
+and the combined quality row.  All but the profile come from one
+per-snapshot count table, computed with a single keys-only shuffle and
+written first.  The clean rows are written as one snapshot folder per
 ``snapshot_id``; the reports are written beside them, per snapshot like
 the rows.
 """
@@ -15,18 +17,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobscope.operators.clean import clean_postings
 from jobscope.operators.quality import (
-    duplicate_stats,
-    missing_company_count,
+    duplicate_report,
+    missing_company_report,
     profile_columns,
-    salary_coverage,
+    quality_report,
+    salary_report,
+    snapshot_counts,
 )
 from jobscope.schemas import CLEAN_POSTING_SCHEMA
 from jobscope.sources.snapshots import write_snapshot_folders
 
-REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage")
+REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage", "quality")
+
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.LongType())
+        for name in (
+            "snapshot_id",
+            "raw_rows",
+            "clean_rows",
+            "missing_company",
+            "with_salary",
+            "untitled",
+            "with_skill",
+        )
+    ]
+)
+"""The per-snapshot count table the cleaning reports are derived from."""
 
 
 @dataclass
@@ -61,13 +82,16 @@ def run_clean_stage(
 ) -> CleanStageResult:
     """Clean ``raw``, write the clean snapshots and the four reports under ``workdir``."""
     spark = raw.sparkSession
-    reports = {
-        "profile": profile_columns(raw),
-        "duplicates": duplicate_stats(raw),
-        "missing_company": missing_company_count(raw),
-        "salary_coverage": salary_coverage(raw),
+    write_snapshots(profile_columns(raw), f"{workdir}/reports/profile")
+    write_snapshots(snapshot_counts(raw, vocabulary), f"{workdir}/reports/counts")
+    counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts", snapshot_ids)
+    derived = {
+        "duplicates": duplicate_report(counts),
+        "missing_company": missing_company_report(counts),
+        "salary_coverage": salary_report(counts),
+        "quality": quality_report(counts),
     }
-    for name, df in reports.items():
+    for name, df in derived.items():
         write_snapshots(df, f"{workdir}/reports/{name}")
     write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
     clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
