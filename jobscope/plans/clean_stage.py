@@ -2,10 +2,9 @@
 
 Cleaning a snapshot always comes with its reports, so every later figure
 can state its coverage: the column profile of the raw rows, the duplicate
-report, the count of companies filled as ``Unknown``, the salary coverage
-and the combined quality row.  All but the profile come from one
-per-snapshot count table, computed with a single keys-only shuffle and
-written first.  The clean rows are written as one snapshot folder per
+report, the count of companies filled as ``Unknown`` and the salary
+coverage.  All but the profile come from one per-snapshot count table,
+computed with a single keys-only shuffle and written first.  The clean rows are written as one snapshot folder per
 ``snapshot_id``; the reports are written beside them, per snapshot like
 the rows.
 """
@@ -24,14 +23,13 @@ from jobscope.operators.quality import (
     duplicate_report,
     missing_company_report,
     profile_columns,
-    quality_report,
     salary_report,
     snapshot_counts,
 )
 from jobscope.schemas import CLEAN_POSTING_SCHEMA
 from jobscope.sources.snapshots import write_snapshot_folders
 
-REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage", "quality")
+REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage")
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -43,7 +41,6 @@ COUNTS_SCHEMA = T.StructType(
             "missing_company",
             "with_salary",
             "untitled",
-            "with_skill",
         )
     ]
 )
@@ -83,13 +80,12 @@ def run_clean_stage(
     """Clean ``raw``, write the clean snapshots and the four reports under ``workdir``."""
     spark = raw.sparkSession
     write_snapshots(profile_columns(raw), f"{workdir}/reports/profile")
-    write_snapshots(snapshot_counts(raw, vocabulary), f"{workdir}/reports/counts")
+    write_snapshots(snapshot_counts(raw), f"{workdir}/reports/counts")
     counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts", snapshot_ids)
     derived = {
         "duplicates": duplicate_report(counts),
         "missing_company": missing_company_report(counts),
         "salary_coverage": salary_report(counts),
-        "quality": quality_report(counts),
     }
     for name, df in derived.items():
         write_snapshots(df, f"{workdir}/reports/{name}")
