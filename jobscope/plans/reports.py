@@ -93,42 +93,52 @@ def explode_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot and raw column: type, non-null and null counts."""
     return Q.profile_columns(_t(spark, folder, "raw_postings"))
 
 
 def duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after deduplication per snapshot."""
     return Q.duplicate_stats(_t(spark, folder, "raw_postings"))
 
 
 def missing_company_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows per snapshot whose company was missing."""
     return Q.missing_company_count(_t(spark, folder, "raw_postings"))
 
 
 def salary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with a salary, per snapshot."""
     return Q.salary_coverage(_t(spark, folder, "raw_postings"))
 
 
 def snapshot_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One quality row per snapshot with every coverage figure."""
     return Q.snapshot_quality(_t(spark, folder, "raw_postings"), _vocab(spark, folder))
 
 
 def preview_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and skills of the first ten clean rows per snapshot."""
     return Q.preview_skills(_t(spark, folder, "raw_postings"), _vocab(spark, folder))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct companies, titles, locations and pairs."""
     return Q.approx_distinct_counts(_t(spark, folder, "raw_postings"))
 
 
 def posting_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten skills straight from the raw postings."""
     return A.posting_top_skills(_t(spark, folder, "raw_postings"), _vocab(spark, folder))
 
 
 def stored_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs whose missing values leaked in as NaN."""
     return Q.stored_value_audit(_t(spark, folder, "jobs"))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the store's key, unique, not-null and foreign-key rules."""
     return Q.check_constraints(*_store(spark, folder))
 
 
@@ -136,82 +146,102 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs and companies."""
     return A.kpi_totals(_t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten skills by stored jobs."""
     return A.top_skills(_t(spark, folder, "job_skills"))
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten cities by stored jobs."""
     return A.top_cities(_t(spark, folder, "jobs"))
 
 
 def top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten employers by stored jobs."""
     return A.top_companies(_t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def jobs_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs per category."""
     return A.jobs_by_category(_t(spark, folder, "jobs"))
 
 
 def list_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cities of the stored jobs."""
     return A.list_cities(_t(spark, folder, "jobs"))
 
 
 def filter_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs with a real city."""
     return A.filter_cities(_t(spark, folder, "jobs"))
 
 
 def jobs_by_city(spark: SparkSession, folder: str, city: str = "Berlin") -> DataFrame:
+    """Stored jobs at one exact location."""
     return A.jobs_by_city(_t(spark, folder, "companies"), _t(spark, folder, "jobs"), city)
 
 
 def city_job_count(spark: SparkSession, folder: str, city: str = "Berlin") -> DataFrame:
+    """Number of stored jobs at one exact location."""
     return A.city_job_count(_t(spark, folder, "companies"), _t(spark, folder, "jobs"), city)
 
 
 def market_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill detected in a stored job."""
     return A.market_skills(_t(spark, folder, "job_skills"))
 
 
 def date_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest posting date and distinct dates."""
     return A.date_span(_t(spark, folder, "jobs"))
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs per posting date."""
     return A.daily_counts(_t(spark, folder, "jobs"))
 
 
 def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored jobs in the Unknown category."""
     return A.category_coverage(_t(spark, folder, "jobs"))
 
 
 def skill_detection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored jobs with a detected skill."""
     return A.skill_detection_rate(_t(spark, folder, "jobs"), _t(spark, folder, "job_skills"))
 
 
 def gap_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored companies eligible for gap analysis."""
     return A.gap_coverage(*_store(spark, folder))
 
 
 def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row market overview with its coverage figures."""
     return A.dashboard_figures(*_store(spark, folder))
 
 
 def top_skills_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten skills per stored category."""
     return A.top_skills_by_category(_t(spark, folder, "jobs"), _t(spark, folder, "job_skills"))
 
 
 def top_skills_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten skills per city."""
     return A.top_skills_by_city(_t(spark, folder, "jobs"), _t(spark, folder, "job_skills"))
 
 
 def salary_bands_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary range per city beside its salary coverage."""
     return A.salary_bands_by_city(_t(spark, folder, "jobs"))
 
 
 def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the stored tables for SQL; one row per table."""
     return register_views(spark, *_store(spark, folder))
 
 
@@ -219,22 +249,27 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def companies_with_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies eligible for gap analysis."""
     return G.companies_with_skills(*_store(spark, folder))
 
 
 def company_skills(spark: SparkSession, folder: str, company: str | None = None) -> DataFrame:
+    """Each company's distinct skills, or one company's."""
     return G.company_skills(*_store(spark, folder), company=company)
 
 
 def skill_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Market skills each eligible company lacks."""
     return G.skill_gap(*_store(spark, folder))
 
 
 def skill_gap_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap sizes and market coverage per eligible company."""
     return G.skill_gap_sizes(*_store(spark, folder))
 
 
 def briefing_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One briefing prompt per eligible company."""
     return B.briefing_prompts(*_store(spark, folder))
 
 
@@ -242,30 +277,37 @@ def briefing_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept pages per run and search term."""
     return P.page_cutoff(_t(spark, folder, "result_pages"))
 
 
 def flatten_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per posting of every landed page."""
     return P.flatten_postings(_t(spark, folder, "result_pages"))
 
 
 def union_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery sequence of each run's kept postings."""
     return P.union_searches(_t(spark, folder, "result_pages"))
 
 
 def ingest_result_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw posting rows of every run's kept pages."""
     return P.ingest_result_pages(_t(spark, folder, "result_pages"))
 
 
 def search_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages and postings kept per term and why it stopped."""
     return P.search_yield(_t(spark, folder, "result_pages"))
 
 
 def search_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each run's cross-term union repeats itself."""
     return P.search_overlap(_t(spark, folder, "result_pages"))
 
 
 def discarded_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed page files the cutoff does not keep, with the reason."""
     return P.discarded_pages(_t(spark, folder, "result_pages"))
 
 
@@ -305,31 +347,38 @@ def scan_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_job_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows cast to the stored job columns."""
     return L.conform_job_columns(_clean(spark, folder))
 
 
 def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Final companies after adding every new clean name."""
     return L.upsert_companies(_clean(spark, folder), _t(spark, folder, "companies"))
 
 
 def resolve_company_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored company id of each clean row."""
     return L.resolve_company_ids(_clean(spark, folder), _t(spark, folder, "companies"))
 
 
 def insert_new_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """New jobs a load would add."""
     return L.insert_new_jobs(_clean(spark, folder), _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def resolve_job_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The job each titled clean row maps to; clean rows are checkpointed once."""
     clean = materialise(_clean(spark, folder).drop("description"))
     return L.resolve_job_ids(clean, _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def insert_job_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """New job skill pairs a load would add."""
     return L.insert_job_skills(_clean(spark, folder), *_store(spark, folder))
 
 
 def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows that cannot become jobs."""
     return L.rejected_postings(_clean(spark, folder))
 
 
