@@ -361,20 +361,26 @@ def resolve_company_ids(spark: SparkSession, folder: str) -> DataFrame:
     return L.resolve_company_ids(_clean(spark, folder), _t(spark, folder, "companies"))
 
 
+def _clean_for_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows without descriptions, checkpointed: the load reads them several times."""
+    return materialise(_clean(spark, folder).drop("description"))
+
+
 def insert_new_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """New jobs a load would add."""
-    return L.insert_new_jobs(_clean(spark, folder), _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
+    clean = _clean_for_load(spark, folder)
+    return L.insert_new_jobs(clean, _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def resolve_job_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The job each titled clean row maps to; clean rows are checkpointed once."""
-    clean = materialise(_clean(spark, folder).drop("description"))
+    clean = _clean_for_load(spark, folder)
     return L.resolve_job_ids(clean, _t(spark, folder, "companies"), _t(spark, folder, "jobs"))
 
 
 def insert_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     """New job skill pairs a load would add."""
-    return L.insert_job_skills(_clean(spark, folder), *_store(spark, folder))
+    return L.insert_job_skills(_clean_for_load(spark, folder), *_store(spark, folder))
 
 
 def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,7 +390,7 @@ def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-snapshot load figures; the clean rows, used four times, are checkpointed once."""
-    clean = materialise(_clean(spark, folder).drop("description"))
+    clean = _clean_for_load(spark, folder)
     return L.load_summary(clean, *_store(spark, folder))
 
 
