@@ -169,3 +169,31 @@ def test_snapshot_by_snapshot_equals_set_wise_load(spark, workdir):
         return normalised_rows(stored_job_view(store).collect())
 
     assert view(one_by_one) == view(at_once)
+
+
+def test_conformed_dates_and_flags(spark):
+    base = ["Dev", "Acme", "Berlin", None, None]
+    rows = [
+        (1, 1, *base, "1", "2026-07-09T23:30:00Z", None, None),
+        (2, 1, "Dev2", "Acme", "Berlin", None, None, "0", "2026-07-09T23:30:00+02:00", None, None),
+        (3, 1, "Dev3", "Acme", "Berlin", None, None, "0.0", "09.07.2026", None, None),
+        (4, 1, "Dev4", "Acme", "Berlin", None, None, "2", "2026-02-30", None, None),
+        (5, 1, "Dev5", "Acme", "Berlin", None, None, "yes", "2026-7-9", None, None),
+        (6, 1, "Dev6", "Acme", "Berlin", None, None, None, None, None, None),
+        (7, 1, "Dev7", "Acme", "Berlin", None, None, "-1", "2024-02-29 08:00", None, None),
+    ]
+    raw = spark.createDataFrame(rows, RAW_POSTING_SCHEMA)
+    got = {
+        r["ingest_seq"]: (r["created_date"], r["salary_is_predicted"])
+        for r in L.conform_job_columns(clean_postings(raw, VOCAB)).collect()
+    }
+    iso = {k: (d.isoformat() if d else None, flag) for k, (d, flag) in got.items()}
+    assert iso == {
+        1: ("2026-07-09", True),
+        2: ("2026-07-09", False),
+        3: (None, False),
+        4: (None, True),
+        5: (None, None),
+        6: (None, None),
+        7: ("2024-02-29", True),
+    }
