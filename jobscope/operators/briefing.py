@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +91,10 @@ def _generator(generate: Callable[[str], str]):
 
 def _read_results(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(path)
-    except Exception:
+        df = spark.read.schema(RESULT_SCHEMA).parquet(path)
+        df.inputFiles()
+        return df
+    except AnalysisException:
         return None
 
 
