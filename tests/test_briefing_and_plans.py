@@ -168,3 +168,18 @@ def test_no_window_spans_the_whole_input(spark, name):
     df = getattr(R, name)(spark, f"{data_root()}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert _unpartitioned_windows(plan) == []
+
+
+def test_quality_counts_stay_hash_aggregated(spark):
+    plan = _plan(R.snapshot_quality(spark, f"{data_root()}/sf0.001"))
+    assert "SortAggregate" not in plan and "partial_min_by" in plan
+
+
+def test_page_sizes_read_one_posting_leaf(spark):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        R.page_cutoff(spark, f"{data_root()}/sf0.001").explain("formatted")
+    assert "results:array<struct<salary_min:double>>" in out.getvalue()
