@@ -21,6 +21,7 @@ from jobscope.operators import gap as G
 from jobscope.operators import load as L
 from jobscope.operators import paging as P
 from jobscope.operators import quality as Q
+from jobscope.plans.clean_stage import run_clean_stage
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
 from jobscope.session import materialise, scratch_path
@@ -80,8 +81,13 @@ def extract_skills_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean snapshot rows of every raw snapshot."""
-    return _clean(spark, folder)
+    """Run the cleaning stage on every raw snapshot; the clean rows as written.
+
+    The stage writes the column profile, duplicate, filled-company and
+    salary reports and the clean snapshots under a fresh work folder.
+    """
+    raw = _t(spark, folder, "raw_postings")
+    return run_clean_stage(raw, _vocab(spark, folder), scratch_path(spark, "clean")).clean
 
 
 def explode_skills(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,9 @@ def test_city_filter_reaches_the_scan(spark):
 
 
 def test_no_python_udf_in_cleaning(spark):
-    plan = _plan(R.clean_postings(spark, f"{data_root()}/sf0.001"))
+    folder = f"{data_root()}/sf0.001"
+    raw = read_table(spark, folder, "raw_postings")
+    plan = _plan(C.clean_postings(raw, ["Python", "SQL", "C#", ".NET"]))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
