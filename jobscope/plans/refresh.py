@@ -2,8 +2,9 @@
 
 Stages run in order and the first failure stops the refresh:
 
-1. page cutoff and flattening into raw rows (``ingest_rank`` becomes the
-   snapshot's ``ingest_seq``), written as one raw snapshot per run;
+1. page cutoff and flattening into raw rows, written as one raw snapshot
+   per run with its search yield report (``ingest_rank`` then plays the
+   snapshot's ``ingest_seq``);
 2. cleaning and skill tagging, written as one clean snapshot per run with
    its quality reports (column profile, duplicates, filled companies,
    salary coverage);
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobscope.plans.clean_stage import read_snapshots, run_clean_stage, write_snapshots
 from jobscope.operators.paging import MAX_PAGES, ingest_result_pages, search_yield
@@ -37,12 +39,41 @@ class RefreshResult:
     jobs: DataFrame
 
 
+INGESTED_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_id", T.LongType()),
+        T.StructField("search", T.StringType()),
+        T.StructField("search_index", T.IntegerType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("ingest_rank", T.LongType()),
+        *[f for f in RAW_POSTING_SCHEMA.fields if f.name in RAW_COLUMNS],
+    ]
+)
+"""A written raw snapshot: delivery coordinates and the nine raw columns."""
+
+
+def run_ingest_stage(
+    pages: DataFrame,
+    workdir: str,
+    max_pages: int = MAX_PAGES,
+    snapshot_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Write each run's raw snapshot and its search yield report; the rows as written."""
+    spark = pages.sparkSession
+    write_snapshots(search_yield(pages, max_pages), f"{workdir}/search_yield")
+    write_snapshots(ingest_result_pages(pages, max_pages), f"{workdir}/raw")
+    return read_snapshots(INGESTED_SCHEMA, spark, f"{workdir}/raw", snapshot_ids)
+
+
+def as_raw_postings(ingested: DataFrame) -> DataFrame:
+    """Raw posting rows of a written snapshot, ``ingest_rank`` as ``ingest_seq``."""
+    return ingested.select(F.col("ingest_rank").alias("ingest_seq"), "snapshot_id", *RAW_COLUMNS)
+
+
 def raw_from_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Raw posting rows of landed pages, ``ingest_rank`` as ``ingest_seq``."""
-    ingested = ingest_result_pages(pages, max_pages)
-    return ingested.select(
-        F.col("ingest_rank").alias("ingest_seq"), "snapshot_id", *RAW_COLUMNS
-    )
+    """Raw posting rows of landed pages, computed without writing."""
+    return as_raw_postings(ingest_result_pages(pages, max_pages))
 
 
 def refresh_dataset(
@@ -59,10 +90,7 @@ def refresh_dataset(
     has earlier runs, so only these are read back, cleaned and loaded.
     """
     spark = pages.sparkSession
-    write_snapshots(search_yield(pages, max_pages), f"{workdir}/search_yield")
-
-    write_snapshots(raw_from_pages(pages, max_pages), f"{workdir}/raw")
-    raw = read_snapshots(RAW_POSTING_SCHEMA, spark, f"{workdir}/raw", snapshot_ids)
+    raw = as_raw_postings(run_ingest_stage(pages, workdir, max_pages, snapshot_ids))
 
     clean = run_clean_stage(raw, vocabulary, workdir, snapshot_ids).clean
 

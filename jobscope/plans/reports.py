@@ -24,6 +24,7 @@ from jobscope.operators import quality as Q
 from jobscope.plans.clean_stage import run_clean_stage
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
+from jobscope.plans.refresh import run_ingest_stage
 from jobscope.session import materialise, scratch_path
 from jobscope.sources import csv as CSV
 from jobscope.sources.tables import Store, read_table, register_views
@@ -298,8 +299,13 @@ def union_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_result_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw posting rows of every run's kept pages."""
-    return P.ingest_result_pages(_t(spark, folder, "result_pages"))
+    """Run the ingest stage on the landed pages; the raw snapshots as written.
+
+    The stage also writes each run's search yield report, under a fresh
+    work folder.
+    """
+    pages = _t(spark, folder, "result_pages")
+    return run_ingest_stage(pages, scratch_path(spark, "ingest"))
 
 
 def search_yield(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from jobscope.functions.skills import vocabulary_from_terms
 from jobscope.operators.load_sql import REFRESH_DATASET_SQL
-from jobscope.plans.clean_stage import write_snapshots
-from jobscope.plans.refresh import raw_from_pages, refresh_dataset
+from jobscope.plans.refresh import refresh_dataset, run_ingest_stage
 from jobscope.sources.tables import Store, read_table
 from oracle import assert_same, data_root, duck
 
@@ -38,6 +37,6 @@ def test_refresh_matches_sql_and_replay_adds_nothing(spark, workdir):
 def test_refresh_after_a_stop_completes(spark, workdir):
     folder, store, pages, vocab = _setup(spark, workdir)
     # a first attempt that wrote the raw snapshots and stopped
-    write_snapshots(raw_from_pages(pages), f"{workdir}/run/raw")
+    run_ingest_stage(pages, f"{workdir}/run")
     result = refresh_dataset(pages, vocab, store, f"{workdir}/run")
     assert_same(result.jobs, duck(folder), REFRESH_DATASET_SQL)
