@@ -2,9 +2,10 @@
 
 Each function takes a session and the folder holding the tables
 (``{folder}/{name}.parquet``) and returns the answer as a lazy DataFrame;
-the caller's action runs it.  Jobs that must write (CSV round trips, the
-store load, the full refresh) write below the session's checkpoint folder
-in a fresh subfolder per call.
+the caller's action runs it.  Jobs that write (the ingest and cleaning
+stages with their reports, CSV round trips, the store load, the full
+refresh) write below the session's checkpoint folder in a fresh subfolder
+per call.
 """
 
 from __future__ import annotations
