@@ -3,8 +3,9 @@
 Cleaning a snapshot always comes with its reports, so every later figure
 can state its coverage: the column profile of the raw rows, the duplicate
 report, the count of companies filled as ``Unknown`` and the salary
-coverage.  All but the profile come from one per-snapshot count table,
-computed with a single keys-only shuffle and written first.  The clean rows are written as one snapshot folder per
+coverage.  The profile and one per-snapshot count table (a single
+keys-only shuffle) are written; the other reports are projections of the
+written counts.  The clean rows are written as one snapshot folder per
 ``snapshot_id``; the reports are written beside them, per snapshot like
 the rows.
 """
@@ -77,27 +78,24 @@ def run_clean_stage(
     workdir: str,
     snapshot_ids: Sequence[int] | None = None,
 ) -> CleanStageResult:
-    """Clean ``raw``, write the clean snapshots and the four reports under ``workdir``."""
+    """Clean ``raw``; write the clean snapshots, the profile and the counts under ``workdir``."""
     spark = raw.sparkSession
     write_snapshots(profile_columns(raw), f"{workdir}/reports/profile")
     write_snapshots(snapshot_counts(raw), f"{workdir}/reports/counts")
     counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts", snapshot_ids)
-    derived = {
+    reports = {
+        "profile": read_snapshots_any(spark, f"{workdir}/reports/profile", snapshot_ids),
         "duplicates": duplicate_report(counts),
         "missing_company": missing_company_report(counts),
         "salary_coverage": salary_report(counts),
     }
-    for name, df in derived.items():
-        write_snapshots(df, f"{workdir}/reports/{name}")
     write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
     clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
-    written = {
-        name: _read_report(spark, f"{workdir}/reports/{name}", snapshot_ids) for name in REPORTS
-    }
-    return CleanStageResult(clean=clean, reports=written)
+    return CleanStageResult(clean=clean, reports=reports)
 
 
-def _read_report(spark: SparkSession, path: str, snapshot_ids: Sequence[int] | None) -> DataFrame:
+def read_snapshots_any(spark: SparkSession, path: str, snapshot_ids: Sequence[int] | None) -> DataFrame:
+    """Read a written report folder with its own schema."""
     df = spark.read.parquet(path)
     if snapshot_ids is not None:
         df = df.where(F.col("snapshot_id").isin(list(snapshot_ids)))

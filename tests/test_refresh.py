@@ -30,7 +30,7 @@ def test_refresh_matches_sql_and_replay_adds_nothing(spark, workdir):
     again = refresh_dataset(pages, vocab, store, f"{workdir}/run2")
     assert [r["rows_appended"] for r in again.load.tables.collect()] == [0, 0, 0]
     assert {r["jobs_inserted"] for r in again.load.summary.collect()} == {0}
-    reports = spark.read.parquet(f"{workdir}/run1/reports/duplicates")
+    reports = spark.read.parquet(f"{workdir}/run1/reports/counts")
     assert reports.count() == pages.select("snapshot_id").distinct().count()
 
 
