@@ -12,6 +12,8 @@ from jobscope.functions.columns import (
 )
 from jobscope.functions.missing import MISSING_TOKENS, nan_to_null, normalise_missing, null_if_missing
 from jobscope.functions.skills import (
+    explode_skills_column,
+    has_any_skill,
     parse_skill_list,
     skill_list_literal,
     skills_in,
@@ -22,6 +24,8 @@ from jobscope.functions.skills import (
 
 __all__ = [
     "COUNTRY_LOCATION",
+    "explode_skills_column",
+    "has_any_skill",
     "MISSING_TOKENS",
     "UNKNOWN_CATEGORY",
     "UNKNOWN_COMPANY",
