@@ -197,3 +197,18 @@ def test_conformed_dates_and_flags(spark):
         6: (None, None),
         7: ("2024-02-29", True),
     }
+
+
+def test_company_names_match_exactly(spark):
+    stored = spark.createDataFrame([(1, "Acme"), (2, "Unknown")], "company_id bigint, company_name string")
+    rows = [
+        (1, 1, "Dev", "Acme", "Köln", None, None, None, None, None, None),
+        (2, 1, "Dev", "Acme ", "Köln", None, None, None, None, None, None),
+        (3, 1, "Dev", "acme", "Köln", None, None, None, None, None, None),
+        (4, 1, "Dev", None, "Köln", None, None, None, None, None, None),
+    ]
+    clean = clean_postings(spark.createDataFrame(rows, RAW_POSTING_SCHEMA), VOCAB)
+    final = {(r["company_name"], r["is_new"]) for r in L.upsert_companies(clean, stored).collect()}
+    assert final == {("Acme", False), ("Unknown", False), ("Acme ", True), ("acme", True)}
+    ids = {r["ingest_seq"]: r["stored_company_id"] for r in L.resolve_company_ids(clean, stored).collect()}
+    assert ids == {1: 1, 2: None, 3: None, 4: 2}
