@@ -89,3 +89,17 @@ def test_quality_reports_on_missing_tokens(spark):
     assert (sal["with_salary"], sal["clean_rows"]) == (0, 1)
     [quality] = Q.snapshot_quality(raw, ["Python"]).collect()
     assert (quality["missing_company"], quality["untitled"], quality["with_skill"]) == (1, 1, 0)
+
+
+def test_rankings_break_ties_by_code_point_with_null_last(spark):
+    from jobscope.operators.ranking import top_k, top_k_per_group
+
+    counts = spark.createDataFrame(
+        [("b", 3), ("a", 3), (None, 3), ("B", 3), ("é", 5), (".NET", 1)], "name string, n bigint"
+    )
+    rows = [(r["rank"], r["name"], r["n"]) for r in top_k(counts, "n", "name", 4).collect()]
+    assert rows == [(1, "é", 5), (2, "B", 3), (3, "a", 3), (4, "b", 3)]
+    assert top_k(counts, "n", "name", 10).count() == 6
+    grouped = spark.createDataFrame([("x", "a", 2), ("x", "b", 2), ("y", "c", 1)], "g string, name string, n bigint")
+    got = {(r["g"], r["rank"], r["name"]) for r in top_k_per_group(grouped, ["g"], "n", "name", 1).collect()}
+    assert got == {("x", 1, "a"), ("y", 1, "c")}
