@@ -113,3 +113,15 @@ def test_json_pages_round_trip(spark, workdir):
     got = sorted(map(tuple, ingest_result_pages(back).collect()))
     want = sorted(map(tuple, ingest_result_pages(pages_df(spark)).collect()))
     assert got == want
+
+
+def test_search_overlap_counts_cross_term_repeats(spark):
+    from jobscope.operators.paging import search_overlap
+
+    rows = [
+        page("a", 0, 1, results=[posting("X"), posting("Y")]),
+        page("b", 1, 1, results=[posting("X"), posting("Z"), posting("Z")]),
+    ]
+    [r] = search_overlap(spark.createDataFrame(rows, RESULT_PAGE_SCHEMA)).collect()
+    assert (r["delivered"], r["distinct_postings"], r["repeated"], r["multi_term_postings"]) == (5, 3, 2, 1)
+    assert abs(r["multi_term_pct"] - 100 / 3) < 1e-9
