@@ -72,7 +72,7 @@ def repeated_hashes(hashes: DataFrame) -> DataFrame:
     return sent.join(answers, ["owner", "block"]).mapInPandas(_marked, "hash long")
 
 
-def exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def exact_duplicates(documents: DataFrame) -> DataFrame:
     """All rows of ``documents`` with text_sha256, keep_id, group_size and kept added.
 
     Texts are equal if their normalised forms are.  Of equal texts the row with
@@ -81,19 +81,19 @@ def exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "do
     the input that have one of these names are replaced.
     """
     added = ["text_sha256", "keep_id", "group_size", "kept"]
-    documents = documents.drop(*[c for c in added if c not in (text, doc_id)])
-    clean = normalised(F.col(text))
+    documents = documents.drop(*added)
+    clean = normalised(F.col("text"))
     hashes = stored(documents.select(F.spark_partition_id().cast("long").alias("block"), F.xxhash64(clean).alias("hash")), "hashes")
     flag, row = free_name(documents, "suspect"), free_name(documents, "row")
     marked = mark_members(documents, F.xxhash64(clean), repeated_hashes(hashes), flag)
 
     alone = marked.where(~F.col(flag)).drop(flag).select(
-        "*", F.sha2(clean, 256).alias("text_sha256"), F.col(doc_id).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
+        "*", F.sha2(clean, 256).alias("text_sha256"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
     suspects = marked.where(flag).drop(flag).select("*", F.sha2(clean, 256).alias("text_sha256"), F.monotonically_increasing_id().alias(row))
     suspects = stored(suspects, "suspects")
     groups = suspects.groupBy("text_sha256").agg(
-        F.min(F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("id"), F.col(row).alias("row"))).alias("first"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))).alias("first"),
         F.count(F.lit(1)).alias("group_size"),
         (F.min(clean) == F.max(clean)).alias("same"),
     )
@@ -105,5 +105,5 @@ def exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "do
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
     """``documents`` without exact duplicates; its columns are unchanged."""
-    marked = documents.withColumn("_text", F.col("text")).withColumn("_id", F.col("doc_id"))
-    return exact_duplicates(marked, "_text", "_id").where("kept").select(*documents.columns)
+    packed = documents.select(F.struct(*documents.columns).alias("doc"), "text", "doc_id")
+    return exact_duplicates(packed).where("kept").select("doc.*")

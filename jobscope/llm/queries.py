@@ -11,7 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.llm.common import read_table
+from jobscope.llm.decontaminate import find_leaks
 from jobscope.llm.exact_dedup import exact_duplicates
+from jobscope.llm.jaccard_join import near_duplicates
+from jobscope.llm.licences import find_licences
+from jobscope.llm.quality import score_documents
+from jobscope.llm.repeats import remove_repeats
+from jobscope.llm.secrets import find_secrets
 from jobscope.llm.sharding import document_shards
 from jobscope.llm.tokenizer import token_digests
 
@@ -19,6 +25,16 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 """Rank file of the multilingual vocabulary, in the folder that TOKENIZER_DIR names."""
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from ``labels``."""
+    return score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     marked = exact_duplicates(read_table(spark, folder, "documents"))
@@ -38,3 +54,23 @@ def tokenise_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of equal row counts in a reproducible random order."""
     return document_shards(read_table(spark, folder, "documents"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of credentials in each document."""
+    return find_secrets(read_table(spark, folder, "documents"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return find_licences(read_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings that occur elsewhere too."""
+    return remove_repeats(read_table(spark, folder, "documents"))
