@@ -30,10 +30,10 @@ WORDS = 4
 PERCENT = 85
 """Least similarity in percent: 100 * shared >= PERCENT * union."""
 
-OWNER_BYTES = 24_000_000
-"""Text for each owner of a hash range, on average (about 4 million n-grams)."""
+OWNER_BYTES = 16_000_000
+"""Text for each owner of a hash range, on average (about 2.5 million n-grams)."""
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 CELL = 1000
 """Sets in a block of a large linked group; each pair of blocks is one task's work."""
 
@@ -89,12 +89,16 @@ def _send(owners: int):
 
 def _count_shared(messages: pd.DataFrame) -> pd.DataFrame:
     """For each message, how many hashes of each text occur in another message or in several texts of the block."""
-    hashes = [np.frombuffer(h, np.uint32) for h in messages["hashes"]]
-    values, times = np.unique(np.concatenate(hashes), return_counts=True)
-    repeated, counts = values[times > 1], []
-    for part, texts, n in zip(hashes, messages["texts"], messages["n"], strict=True):
+    hashes = np.frombuffer(b"".join(messages["hashes"]), np.uint32)
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[np.append(same, False) | np.append(False, same)]] = True
+    counts, start = [], 0
+    for texts, n in zip(messages["texts"], messages["n"], strict=True):
         owners = np.frombuffer(texts, np.uint16 if n < 65535 else np.uint32)
-        counts.append(np.bincount(owners[np.isin(part, repeated)], minlength=n + 1)[:n].astype(np.int32).tobytes())
+        counts.append(np.bincount(owners[repeated[start : start + len(owners)]], minlength=n + 1)[:n].astype(np.int32).tobytes())
+        start += len(owners)
     return pd.DataFrame({"block": messages["block"], "shared": counts, "about": messages["about"]})
 
 
