@@ -18,23 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.common import mark_members, stored
-from jobscope.llm.convnet import batches
 from jobscope.llm.shingles import mix, prefix_hashes
 
 WINDOW = 200
 DIGIT = 160
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 PLACE_BITS = 24
 """Low bits of a hash that give way to its place, so that of equal hashes the first is the least."""
 
-FIRST_BYTES = 64_000_000
-"""Text for each owner in the first pass, on average (about 3 million entries)."""
+FIRST_BYTES = 20_000_000
+"""Text for each owner in the first pass, on average (about a million entries)."""
 
-LAST_BYTES = 6_000_000
+LAST_BYTES = 4_000_000
 """Suspected text for each owner in the last pass, on average."""
 
 
@@ -42,10 +42,19 @@ def _owner(hashes: np.ndarray, owners: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
 
 
-def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of suffixes with one anchor: text number, first suffix, suffixes, anchor's hash; and the hash of each suffix in turn."""
-    sizes = np.array([len(t) for t in texts])
-    data, first = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes
+def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The binary column ``text`` in parts of about ``BLOCK_BYTES``: first row, bytes and sizes, without copying."""
+    column = batch.column("text").cast(pa.large_binary())
+    edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    parts = np.flatnonzero(np.diff((edges[:-1] - edges[:1]) // BLOCK_BYTES, prepend=-1))
+    for a, b in zip(parts, [*parts[1:], len(column)], strict=True):
+        yield int(a), data[edges[a] : edges[b]], np.diff(edges[a : b + 1])
+
+
+def anchored_runs(data: np.ndarray, sizes: np.ndarray, full: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes with one anchor: text number, first suffix, suffixes, anchor's hash; if ``full`` also the hash of each suffix in turn."""
+    first = np.cumsum(sizes) - sizes
     if len(data) < WINDOW:
         return *(np.empty(0, np.int64),) * 3, *(np.empty(0, np.uint64),) * 2
     sums, factors = prefix_hashes(data)
@@ -57,32 +66,34 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[: len(digits) - span + 1], least[span - width :])
     counts = np.maximum(sizes - WINDOW + 1, 0)
-    text = np.repeat(np.arange(len(texts)), counts)
+    text = np.repeat(np.arange(len(sizes)), counts)
     starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + first[text]
+    # Anchors have small hashes, which another mixing spreads evenly over the owners again.
     anchors = (least[starts] & low).astype(np.int64)
     cuts = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-    windows = mix((sums[starts + WINDOW] - sums[starts]) * factors[starts])
-    return text[cuts], starts[cuts] - first[text[cuts]], np.diff(np.append(cuts, len(starts))), digits[anchors[cuts]], windows
+    windows = mix((sums[starts + WINDOW] - sums[starts]) * factors[starts]) if full else digits[:0]
+    return text[cuts], starts[cuts] - first[text[cuts]], np.diff(np.append(cuts, len(starts))), mix(digits[anchors[cuts]]), windows
 
 
 def _ask_first(owners: int):
     """Messages of the first pass: each anchor once (4 bytes of its hash), with the runs that have it."""
 
-    def messages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys = frame["text_key"].to_numpy()
-            done = 0
-            for texts in batches([t.encode() for t in frame["text"]], BLOCK_BYTES):
-                text, start, _, digit, _ = anchored_runs(texts)
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy()
+            for done, data, sizes in blocks(batch):
+                text, start, _, digit, _ = anchored_runs(data, sizes, full=False)
                 order = np.argsort(digit, kind="stable")
                 key, start, digit = keys[done + text[order]], start[order].astype(np.int32), digit[order]
-                done += len(texts)
                 owner = _owner(digit, owners)
                 cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-                yield pd.DataFrame([
-                    (int(owner[a]), (digit[a:b] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(), key[a:b].tobytes(), start[a:b].tobytes())
-                    for a, b in zip(cuts, [*cuts[1:], len(owner)], strict=True)
-                ], columns=["owner", "digits", "keys", "starts"])
+                parts = list(zip(cuts, [*cuts[1:], len(owner)], strict=True))
+                yield pa.RecordBatch.from_pydict({
+                    "owner": pa.array(owner[cuts], pa.int64()),
+                    "digits": pa.array([(digit[a:b] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
+                    "keys": pa.array([key[a:b].tobytes() for a, b in parts], pa.binary()),
+                    "starts": pa.array([start[a:b].tobytes() for a, b in parts], pa.binary()),
+                })
 
     return messages
 
@@ -112,17 +123,17 @@ def _expand(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _ask_last(owners: int):
     """Messages of the last pass: the suffix hashes of suspected runs, equal runs once, with their places."""
 
-    def messages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys, copies, places, done = frame["text_key"].to_numpy(), frame["copies"].to_numpy(), frame["places"].tolist(), 0
-            for texts in batches([t.encode() for t in frame["text"]], BLOCK_BYTES):
-                text, start, count, digit, windows = anchored_runs(texts)
-                wanted = [np.frombuffer(p, np.int32).astype(np.int64) + (i << 40) for i, p in enumerate(places[done : done + len(texts)])]
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, copies, places = batch.column("text_key").to_numpy(), batch.column("copies").to_numpy(), batch.column("places")
+            for done, data, sizes in blocks(batch):
+                text, start, count, digit, windows = anchored_runs(data, sizes, full=True)
+                some = places[done : done + len(sizes)].to_pylist()
+                wanted = [np.frombuffer(p, np.int32).astype(np.int64) + (i << 40) for i, p in enumerate(some)]
                 picked = np.isin((text << 40) + start, np.concatenate(wanted))
                 offset = (np.cumsum(count) - count)[picked]
                 text, start, count, digit = text[picked], start[picked], count[picked], digit[picked]
                 key, times = keys[done + text], copies[done + text]
-                done += len(texts)
                 if not len(count):
                     continue
                 total = np.add.reduceat(mix(windows[_expand(offset, count)]), np.cumsum(count) - count) + count.astype(np.uint64)
@@ -131,7 +142,7 @@ def _ask_last(owners: int):
                 run_owner, place_owner = _owner(digit[chosen], owners), _owner(digit, owners)
                 for owner in np.unique(run_owner).tolist():
                     some, at = np.flatnonzero(run_owner == owner), np.flatnonzero(place_owner == owner)
-                    yield pd.DataFrame({
+                    yield pa.RecordBatch.from_pydict({
                         "owner": [owner],
                         "hashes": [windows[_expand(offset[chosen[some]], count[chosen[some]])].tobytes()],
                         "counts": [count[chosen[some]].astype(np.int32).tobytes()],
@@ -181,18 +192,18 @@ def cut_stretches(text: bytes, stretches: np.ndarray) -> tuple[int, int, bytes]:
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        cut = [cut_stretches(t.encode(), np.frombuffer(b"".join(p), np.int32).reshape(-1, 2)) for t, p in zip(frame["text"], frame["places"], strict=True)]
+        cut = [cut_stretches(t, np.frombuffer(b"".join(p), np.int32).reshape(-1, 2)) for t, p in zip(frame["text"], frame["places"], strict=True)]
         yield pd.DataFrame({"text_key": frame["text_key"], "n_removed": [c[0] for c in cut], "n_spans": [c[1] for c in cut], "kept": [c[2] for c in cut]})
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """What is left of each distinct text with repeated strings: text_key, n_removed, n_spans, kept (bytes).
 
-    ``texts`` has text_key (long, equal for equal texts) and text; a text that
-    occurs twice repeats all its strings.
+    ``texts`` has text_key (long, equal for equal texts) and text (bytes); a text
+    that occurs twice repeats all its strings.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    asked = texts.mapInPandas(_ask_first(size // FIRST_BYTES + 1), "owner long, digits binary, keys binary, starts binary")
+    asked = texts.mapInArrow(_ask_first(size // FIRST_BYTES + 1), "owner long, digits binary, keys binary, starts binary")
     suspected = asked.groupBy("owner").applyInPandas(_answer_first, "text_key long, places binary")
     suspected = stored(suspected, "suspected-runs")
     places = suspected.groupBy("text_key").agg(F.array_join(F.collect_list(F.hex("places")), "").alias("places"))
@@ -201,7 +212,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     joined = stored(once.join(places.withColumn("places", F.unhex("places")), "text_key"), "suspected-texts")
     size = joined.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     columns = "owner long, hashes binary, counts binary, several binary, runs binary, keys binary, starts binary"
-    found = joined.mapInPandas(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, places binary")
+    found = joined.mapInArrow(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, places binary")
     found = found.groupBy("text_key").agg(F.collect_list("places").alias("places"))
     cut = joined.select("text_key", "text").join(found, "text_key")
     return cut.mapInPandas(_cut, "text_key long, n_removed long, n_spans long, kept binary")
@@ -215,7 +226,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     alike.  NULL counts as the empty text; shorter texts are left whole.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    cut = repeated_stretches(texts.select("text_key", "text")).select("text_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"))
+    cut = repeated_stretches(texts.select("text_key", F.col("text").cast("binary").alias("text"))).select("text_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"))
     light = texts.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     return light.join(cut, "text_key", "left").select(
         "doc_id",
