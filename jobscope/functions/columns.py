@@ -35,8 +35,8 @@ def written_date(created: Column) -> Column:
 
 def numeric_flag(text: Column) -> Column:
     """True for text reading as a nonzero number, false for zero, else NULL."""
-    number = text.try_cast("double")
-    return F.when(number.isNotNull() & ~F.isnan(number), number != 0)
+    written = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(written, text.try_cast("double") != 0)
 
 
 def is_city(location: Column, country: str = COUNTRY_LOCATION) -> Column:

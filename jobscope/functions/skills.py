@@ -235,8 +235,7 @@ def skill_list_literal(skills: Column) -> Column:
 
 
 def parse_skill_list(text: Column) -> Column:
-    """Decode a list literal written by ``skill_list_literal`` back to an array."""
-    return F.coalesce(
-        F.from_json(text, "array<string>", {"allowSingleQuotes": "true"}),
-        F.array().cast("array<string>"),
-    )
+    """Decode a list literal written by ``skill_list_literal`` back to an array; NULL gives an empty one."""
+    inside = F.regexp_extract(text, r"(?s)^\['(.*)'\]$", 1)
+    empty = F.array().cast("array<string>")
+    return F.when(text.isNull() | (text == "[]"), empty).otherwise(F.split(inside, "', '"))

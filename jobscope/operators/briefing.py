@@ -72,8 +72,9 @@ def _generator(generate: Callable[[str], str]):
             insights, errors = [], []
             for prompt in pdf["prompt"]:
                 try:
-                    insights.append(str(generate(prompt)).strip())
-                    errors.append(None)
+                    answer = generate(prompt)
+                    insights.append(None if answer is None else str(answer).strip())
+                    errors.append("no answer" if answer is None else None)
                 except Exception as exc:
                     insights.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")

@@ -80,11 +80,12 @@ def run_clean_stage(
 ) -> CleanStageResult:
     """Clean ``raw``; write the clean snapshots, the profile and the counts under ``workdir``."""
     spark = raw.sparkSession
-    write_snapshots(profile_columns(raw), f"{workdir}/reports/profile")
+    profile = profile_columns(raw)
+    write_snapshots(profile, f"{workdir}/reports/profile")
     write_snapshots(snapshot_counts(raw), f"{workdir}/reports/counts")
     counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts", snapshot_ids)
     reports = {
-        "profile": read_snapshots_any(spark, f"{workdir}/reports/profile", snapshot_ids),
+        "profile": read_snapshots(profile.schema, spark, f"{workdir}/reports/profile", snapshot_ids),
         "duplicates": duplicate_report(counts),
         "missing_company": missing_company_report(counts),
         "salary_coverage": salary_report(counts),
@@ -92,11 +93,3 @@ def run_clean_stage(
     write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
     clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
     return CleanStageResult(clean=clean, reports=reports)
-
-
-def read_snapshots_any(spark: SparkSession, path: str, snapshot_ids: Sequence[int] | None) -> DataFrame:
-    """Read a written report folder with its own schema."""
-    df = spark.read.parquet(path)
-    if snapshot_ids is not None:
-        df = df.where(F.col("snapshot_id").isin(list(snapshot_ids)))
-    return df

@@ -71,11 +71,6 @@ def as_raw_postings(ingested: DataFrame) -> DataFrame:
     return ingested.select(F.col("ingest_rank").alias("ingest_seq"), "snapshot_id", *RAW_COLUMNS)
 
 
-def raw_from_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Raw posting rows of landed pages, computed without writing."""
-    return as_raw_postings(ingest_result_pages(pages, max_pages))
-
-
 def refresh_dataset(
     pages: DataFrame,
     vocabulary: Sequence[str],
@@ -98,6 +93,6 @@ def refresh_dataset(
     write_snapshots(result.summary, f"{workdir}/load_summary")
     return RefreshResult(
         load=result,
-        yields=spark.read.parquet(f"{workdir}/search_yield"),
+        yields=spark.read.schema(search_yield(pages, max_pages).schema).parquet(f"{workdir}/search_yield"),
         jobs=stored_job_view(store),
     )

@@ -42,7 +42,8 @@ def write_snapshot_folders(
 
     Only the folder listing is read up front; the check for foreign
     snapshots is a filter on ``snapshot_id``, which Catalyst pushes down to
-    the scan, so ``df`` is computed once, by the write itself.
+    the scan, so ``df`` is computed once, by the write itself.  Rows are
+    rebalanced by snapshot first, so the number of files follows the data.
     """
     if on_existing not in ("skip", "error"):
         raise ValueError("on_existing must be 'skip' or 'error'")
@@ -54,7 +55,7 @@ def write_snapshot_folders(
         if on_existing == "error" and df.where(clashing).limit(1).count() > 0:
             raise FileExistsError(f"{folder} already holds snapshots {foreign}; write to a new folder")
         df = df.where(~clashing)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**(options or {})).partitionBy("snapshot_id").format(fmt).save(folder)
     mine = sorted(set(present_snapshots(spark, folder, fmt)) - set(foreign))
     _MADE_HERE.update((folder, s) for s in mine)

@@ -88,3 +88,23 @@ def test_folders_written_by_others_are_never_replaced(spark, workdir):
     assert sorted(r["ingest_seq"] for r in back.collect()) == [1, 2, 3, 4]
     assert write_snapshot_folders(raw(spark).where("snapshot_id = 6 AND ingest_seq = 3"), folder) == [6]
     assert sorted(r["ingest_seq"] for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
+
+
+def test_skill_terms_with_apostrophes_survive(spark):
+    from pyspark.sql import functions as F
+
+    from jobscope.functions.skills import parse_skill_list, skill_list_literal
+
+    lists = [["L'Oreal suite", "SQL"], [], ["C#"], ['say "hi"', "a\\b"]]
+    df = spark.createDataFrame([(x,) for x in lists], "skills array<string>")
+    back = df.select(parse_skill_list(skill_list_literal(F.col("skills"))).alias("skills")).collect()
+    assert [r.skills for r in back] == lists
+
+
+def test_flags_are_plain_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from jobscope.functions.columns import numeric_flag
+
+    df = spark.createDataFrame([(x,) for x in ["1", "0", " 0.0 ", "1d", "1f", "nan", "1e3", "", None]], "flag string")
+    assert [r[0] for r in df.select(numeric_flag(F.col("flag"))).collect()] == [True, False, False, None, None, None, True, None, None]

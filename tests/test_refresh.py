@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from jobscope.functions.skills import vocabulary_from_terms
 from jobscope.operators.load_sql import REFRESH_DATASET_SQL
 from jobscope.plans.refresh import refresh_dataset, run_ingest_stage
@@ -40,3 +42,11 @@ def test_refresh_after_a_stop_completes(spark, workdir):
     run_ingest_stage(pages, f"{workdir}/run")
     result = refresh_dataset(pages, vocab, store, f"{workdir}/run")
     assert_same(result.jobs, duck(folder), REFRESH_DATASET_SQL)
+
+
+def test_a_run_whose_searches_all_failed_adds_nothing(spark, workdir):
+    _, store, pages, vocab = _setup(spark, workdir)
+    failed = pages.withColumns({"status": F.lit(503), "results": F.lit(None).cast(pages.schema["results"].dataType)})
+    result = refresh_dataset(failed, vocab, store, f"{workdir}/run")
+    assert [r["rows_appended"] for r in result.load.tables.collect()] == [0, 0, 0]
+    assert result.yields.count() > 0
