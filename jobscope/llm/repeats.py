@@ -112,7 +112,7 @@ def _answer_first(messages: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(digits, kind="stable")
     same = digits[order][1:] == digits[order][:-1]
     repeated = order[np.append(same, False) | np.append(False, same)]
-    return _places(keys[repeated], starts[repeated])
+    return pd.DataFrame({"text_key": keys[repeated], "start": starts[repeated]})
 
 
 def _expand(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -128,9 +128,9 @@ def _ask_last(owners: int):
             keys, copies, places = batch.column("text_key").to_numpy(), batch.column("copies").to_numpy(), batch.column("places")
             for done, data, sizes in blocks(batch):
                 text, start, count, digit, windows = anchored_runs(data, sizes, full=True)
-                some = places[done : done + len(sizes)].to_pylist()
-                wanted = [np.frombuffer(p, np.int32).astype(np.int64) + (i << 40) for i, p in enumerate(some)]
-                picked = np.isin((text << 40) + start, np.concatenate(wanted))
+                some = places.slice(done, len(sizes))
+                owner_of = np.repeat(np.arange(len(sizes)), some.value_lengths().to_numpy())
+                picked = np.isin((text << 40) + start, (owner_of << 40) + some.flatten().to_numpy())
                 offset = (np.cumsum(count) - count)[picked]
                 text, start, count, digit = text[picked], start[picked], count[picked], digit[picked]
                 key, times = keys[done + text], copies[done + text]
@@ -204,12 +204,12 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     asked = texts.mapInArrow(_ask_first(size // FIRST_BYTES + 1), "owner long, digits binary, keys binary, starts binary")
-    suspected = asked.groupBy("owner").applyInPandas(_answer_first, "text_key long, places binary")
+    suspected = asked.groupBy("owner").applyInPandas(_answer_first, "text_key long, start int")
     suspected = stored(suspected, "suspected-runs")
-    places = suspected.groupBy("text_key").agg(F.array_join(F.collect_list(F.hex("places")), "").alias("places"))
+    places = suspected.groupBy("text_key").agg(F.collect_list("start").alias("places"))
     marked = mark_members(texts, F.col("text_key"), suspected.select("text_key"), "suspect").where("suspect").select("text_key", "text")
     once = marked.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    joined = stored(once.join(places.withColumn("places", F.unhex("places")), "text_key"), "suspected-texts")
+    joined = stored(once.join(places, "text_key"), "suspected-texts")
     size = joined.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     columns = "owner long, hashes binary, counts binary, several binary, runs binary, keys binary, starts binary"
     found = joined.mapInArrow(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, places binary")
