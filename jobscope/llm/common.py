@@ -11,8 +11,23 @@ SPACES = r"[\x20\x09-\x0D]+"
 """ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return."""
 
 
+BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in batches of ``BATCH_SIZE`` from now on, unless the session sets its own size.
+
+    Batches of Spark's default size take several hundred MB an executor, in the
+    JVM and in Python, when texts are long.
+    """
+    if spark.conf.get(BATCH_OPTION) == "67108864b":  # Spark's default
+        spark.conf.set(BATCH_OPTION, BATCH_SIZE)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` below ``folder``."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -22,6 +37,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: what a lost executor held is read again, not recomputed,
     and ids that depend on partitioning stay what they were.
     """
+    bound_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
