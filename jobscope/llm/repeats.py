@@ -98,15 +98,6 @@ def _ask_first(owners: int):
     return messages
 
 
-def _places(keys: np.ndarray, *values: np.ndarray) -> pd.DataFrame:
-    """One row for each key with its values, in the order given, as 4-byte numbers."""
-    order = np.argsort(keys, kind="stable")
-    keys, table = keys[order], np.stack(values, 1).astype(np.int32)[order]
-    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    parts = [table[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]
-    return pd.DataFrame({"text_key": keys[cuts], "places": parts})
-
-
 def _answer_first(messages: pd.DataFrame) -> pd.DataFrame:
     digits, keys, starts = (np.frombuffer(b"".join(messages[c]), kind) for c, kind in (("digits", np.uint32), ("keys", np.int64), ("starts", np.int32)))
     order = np.argsort(digits, kind="stable")
@@ -156,7 +147,7 @@ def _ask_last(owners: int):
 
 
 def _answer_last(messages: pd.DataFrame) -> pd.DataFrame:
-    """Repeated suffixes of each text, as stretches (first, end)."""
+    """Repeated suffixes of each text, a row for each stretch: its first suffix and, in the low 32 bits, its end."""
     take = {c: [np.frombuffer(x, kind) for x in messages[c]] for c, kind in
             (("hashes", np.uint64), ("counts", np.int32), ("several", bool), ("runs", np.int32), ("keys", np.int64), ("starts", np.int32))}
     before = np.cumsum([0, *(len(c) for c in take["counts"])])
@@ -177,13 +168,13 @@ def _answer_last(messages: pd.DataFrame) -> pd.DataFrame:
     found = (high - low)[runs]
     stretch, place = _expand(low[runs], found), np.repeat(np.arange(len(runs)), found)
     shift = starts[place] - offsets[runs[place]]
-    return _places(keys[place], opens[stretch] + shift, ends[stretch] + shift)
+    return pd.DataFrame({"text_key": keys[place], "stretch": (opens[stretch] + shift << 32) + ends[stretch] + shift})
 
 
 def cut_stretches(text: bytes, stretches: np.ndarray) -> tuple[int, int, bytes]:
     """Bytes and runs removed, and what is left, when suffixes first..end-1 of each stretch are repeated."""
-    first, end = stretches[np.argsort(stretches[:, 0], kind="stable")].T.astype(np.int64)
-    end = np.maximum.accumulate(end + WINDOW - 1)
+    stretches = np.sort(stretches)
+    first, end = stretches >> 32, np.maximum.accumulate((stretches & 0xFFFFFFFF) + WINDOW - 1)
     opens = np.append(True, first[1:] > end[:-1])
     first, end = first[opens], end[np.append(np.flatnonzero(opens)[1:] - 1, len(end) - 1)]
     kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*first.tolist(), len(text)], strict=True))
@@ -192,7 +183,7 @@ def cut_stretches(text: bytes, stretches: np.ndarray) -> tuple[int, int, bytes]:
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        cut = [cut_stretches(t, np.frombuffer(b"".join(p), np.int32).reshape(-1, 2)) for t, p in zip(frame["text"], frame["places"], strict=True)]
+        cut = [cut_stretches(t, s) for t, s in zip(frame["text"], frame["stretches"], strict=True)]
         yield pd.DataFrame({"text_key": frame["text_key"], "n_removed": [c[0] for c in cut], "n_spans": [c[1] for c in cut], "kept": [c[2] for c in cut]})
 
 
@@ -212,8 +203,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     joined = stored(once.join(places, "text_key"), "suspected-texts")
     size = joined.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     columns = "owner long, hashes binary, counts binary, several binary, runs binary, keys binary, starts binary"
-    found = joined.mapInArrow(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, places binary")
-    found = found.groupBy("text_key").agg(F.collect_list("places").alias("places"))
+    found = joined.mapInArrow(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, stretch long")
+    found = found.groupBy("text_key").agg(F.collect_list("stretch").alias("stretches"))
     cut = joined.select("text_key", "text").join(found, "text_key")
     return cut.mapInPandas(_cut, "text_key long, n_removed long, n_spans long, kept binary")
 
