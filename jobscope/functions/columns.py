@@ -47,4 +47,4 @@ def is_city(location: Column, country: str = COUNTRY_LOCATION) -> Column:
 def missing_skills(market: Column, company: Column) -> Column:
     """Market skills a company lacks, sorted by code point, never NULL."""
     empty = F.array().cast("array<string>")
-    return F.array_sort(F.array_except(F.coalesce(market, empty), F.coalesce(company, empty)))
+    return F.sort_array(F.array_except(F.coalesce(market, empty), F.coalesce(company, empty)))

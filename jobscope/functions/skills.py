@@ -10,18 +10,15 @@ neighbour must be one.  So ``Excel`` misses "excellent", ``SQL`` misses
 ``.NET`` matches "ASP.NET" but not " .NET".  The ``token`` boundary only
 forbids an adjacent word character, so "C# und .NET" yields both terms.
 
-A vocabulary of up to ``MAX_INLINE_TERMS`` terms (the usual case: a few
-dozen) is compiled into one projection: per term a cheap ``contains``
-guard and one regex, collected in vocabulary order with ``array_compact``.
-The text is lowered once in its own projection so the guard and the regex
-share it.  A larger vocabulary would make that projection unwieldy, so it
-switches to one Aho-Corasick pass per text inside ``mapInPandas`` (the
-automaton is built once per task), with the same boundary rule; the text
-is still lowered by Spark, so both paths see the same characters.
+The vocabulary is one constant array of terms, filtered per text by a cheap
+``contains`` and, where that hits, the term's regex.  The plan has the same
+few expressions for any number of terms.  The text is lowered once, in its
+own projection.
 """
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterable, Sequence
 
@@ -33,14 +30,9 @@ WORD_CLASS = r"[\p{L}\p{N}_]"
 
 BOUNDARIES = ("word", "token")
 
-MAX_INLINE_TERMS = 2000
-"""Largest vocabulary compiled into a single projection."""
-
 MAX_VOCABULARY_TERMS = 200_000
 """Largest vocabulary fetched from a terms table (shipped to every task)."""
 
-METHODS = ("auto", "inline", "automaton")
-
 
 def is_word_char(ch: str) -> bool:
     """True for a Unicode letter, number or underscore."""
@@ -75,40 +67,28 @@ def _unique(terms: Iterable[str]) -> list[str]:
     return out
 
 
+def _term_array(vocabulary: Iterable[str], boundary: str) -> Column:
+    """The vocabulary as a constant array of (name, lowered term, pattern)."""
+    terms = [{"name": t, "low": t.lower(), "pattern": term_pattern(t, boundary)} for t in _unique(vocabulary)]
+    return F.from_json(F.lit(json.dumps(terms)), "array<struct<name: string, low: string, pattern: string>>")
+
+
+def _occurs_in(text_lower: Column):
+    return lambda term: text_lower.contains(term["low"]) & F.regexp_like(text_lower, term["pattern"])
+
+
 def skills_in(text_lower: Column, vocabulary: Sequence[str], boundary: str = "word") -> Column:
     """Array of the vocabulary terms found in already-lowercased text.
 
     Terms keep vocabulary order and spelling and appear once each; NULL
     text gives ``[]``.
     """
-    terms = _unique(vocabulary)
-    if len(terms) > MAX_INLINE_TERMS:
-        raise ValueError(
-            f"vocabulary of {len(terms)} terms exceeds {MAX_INLINE_TERMS}; use with_skills, "
-            "which switches to the automaton for large vocabularies"
-        )
-    if not terms:
-        return F.array().cast("array<string>")
-    hits = [
-        F.when(
-            text_lower.contains(term.lower()) & text_lower.rlike(term_pattern(term, boundary)),
-            F.lit(term),
-        )
-        for term in terms
-    ]
-    return F.array_compact(F.array(*hits))
+    return F.filter(_term_array(vocabulary, boundary), _occurs_in(text_lower))["name"]
 
 
 def has_any_skill(text_lower: Column, vocabulary: Sequence[str], boundary: str = "word") -> Column:
     """True when lowercased text mentions any vocabulary term; stops at the first."""
-    terms = _unique(vocabulary)
-    if not terms:
-        return F.lit(False)
-    out = None
-    for term in terms:
-        hit = text_lower.contains(term.lower()) & text_lower.rlike(term_pattern(term, boundary))
-        out = hit if out is None else (out | hit)
-    return F.coalesce(out, F.lit(False))
+    return F.coalesce(F.exists(_term_array(vocabulary, boundary), _occurs_in(text_lower)), F.lit(False))
 
 
 def explode_skills_column(skills: Column, name: str = "skill_name"):
@@ -127,86 +107,17 @@ def with_skills(
     text_col: str = "description",
     out_col: str = "extracted_skills",
     boundary: str = "word",
-    method: str = "auto",
 ) -> DataFrame:
     """Add ``out_col`` with the terms found in ``text_col``.
 
     The lowered text lives in its own projection, which Catalyst keeps
-    separate because the lowered value is used by every term.  ``method``
-    picks the matcher: ``inline`` expressions, the ``automaton``, or
-    ``auto`` (inline up to ``MAX_INLINE_TERMS`` terms).
+    separate because every term uses the lowered value.
     """
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {METHODS}, got {method!r}")
-    if boundary not in BOUNDARIES:
-        raise ValueError(f"boundary must be one of {BOUNDARIES}, got {boundary!r}")
     lowered = "__text_lc"
     staged = df.withColumn(lowered, F.lower(F.col(text_col)))
-    large = len(_unique(vocabulary)) > MAX_INLINE_TERMS
-    if method == "automaton" or (method == "auto" and large):
-        return _with_skills_automaton(staged, lowered, vocabulary, out_col, boundary).drop(lowered)
     return staged.withColumn(out_col, skills_in(F.col(lowered), vocabulary, boundary)).drop(lowered)
 
 
-def _edge_ok(text: str, start: int, end: int, term: str, boundary: str) -> bool:
-    before = text[start - 1] if start > 0 else ""
-    after = text[end] if end < len(text) else ""
-    before_word = bool(before) and is_word_char(before)
-    after_word = bool(after) and is_word_char(after)
-    if boundary == "token":
-        return not before_word and not after_word
-    head_ok = not before_word if is_word_char(term[0]) else before_word
-    tail_ok = not after_word if is_word_char(term[-1]) else after_word
-    return head_ok and tail_ok
-
-
-def find_terms(text: str | None, automaton, names: Sequence[str], boundary: str) -> list[str]:
-    """Terms found in already-lowercased ``text``, in vocabulary order.
-
-    The automaton maps each lowered term to ``(term, indices of its names)``.
-    """
-    if text is None:
-        return []
-    hit: set[int] = set()
-    done: set[str] = set()
-    for end, (term, indices) in automaton.iter(text):
-        if term in done:
-            continue
-        if _edge_ok(text, end - len(term) + 1, end + 1, term, boundary):
-            done.add(term)
-            hit.update(indices)
-    return [names[i] for i in sorted(hit)]
-
-
-def _with_skills_automaton(
-    df: DataFrame, text_col: str, vocabulary: Sequence[str], out_col: str, boundary: str
-) -> DataFrame:
-    """Tag skills with an Aho-Corasick automaton per task (large vocabularies)."""
-    import ahocorasick
-    from pyspark.sql import types as T
-
-    names = _unique(vocabulary)
-    lowered = [t.lower() for t in names]
-    schema = T.StructType(
-        [f for f in df.schema.fields] + [T.StructField(out_col, T.ArrayType(T.StringType()))]
-    )
-
-    by_term: dict[str, list[int]] = {}
-    for idx, term in enumerate(lowered):
-        by_term.setdefault(term, []).append(idx)
-
-    def tag(batches):
-        automaton = ahocorasick.Automaton()
-        for term, indices in by_term.items():
-            automaton.add_word(term, (term, indices))
-        automaton.make_automaton()
-        for pdf in batches:
-            pdf[out_col] = [find_terms(t, automaton, names, boundary) for t in pdf[text_col]]
-            yield pdf
-
-    return df.mapInPandas(tag, schema)
-
-
 def vocabulary_from_terms(terms: DataFrame, default_only: bool = True) -> list[str]:
     """Skill names of a ``skill_terms`` table in ``term_order``.
 

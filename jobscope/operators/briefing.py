@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import missing_skills
-from jobscope.operators.gap import company_skill_sets, market_column, market_list
+from jobscope.operators.gap import company_skill_sets, market_column
 
 PROMPT_TEMPLATE = (
     "You are preparing a short hiring briefing for an executive. "
@@ -45,7 +45,7 @@ def _listing(arr, empty: str):
 
 def briefing_prompts(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """One prompt per eligible company from its, the market's and the missing skills."""
-    market = market_column(market_list(job_skills))
+    market = market_column(job_skills)
     sets = company_skill_sets(companies, jobs, job_skills)
     texts = sets.select(
         "company_name",

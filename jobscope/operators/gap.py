@@ -9,8 +9,7 @@ the whole market for an empty company set.
 Per-company skill sets are bounded by the vocabulary, so ``collect_set``
 per company is safe even for the hot ``Unknown`` employer; pairs are
 deduplicated per company id (map-side) before they are named.  The market
-itself is one bounded list, proved small with a limited fetch and inlined
-as a literal array, so no table is joined to a one-row table.
+itself is a scalar subquery: one array that Spark computes once a query.
 """
 
 from __future__ import annotations
@@ -19,12 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import missing_skills, pct
-from jobscope.functions.skills import MAX_VOCABULARY_TERMS
-
-MAX_MARKET_SKILLS = MAX_VOCABULARY_TERMS
-"""Largest market inlined into the plan.  Stored skills are vocabulary
-terms, so the market can never outgrow the vocabulary bound."""
-
 
 def company_skill_pairs(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Distinct ``(company_name, skill_name)`` over each company's jobs."""
@@ -58,33 +51,19 @@ def company_skills(
     """Each company's distinct skills, sorted; ``company`` restricts to one name."""
     if company is not None:
         companies = companies.where(F.col("company_name") == F.lit(company))
+        jobs = jobs.join(companies.select("company_id"), "company_id", "left_semi")
     pairs = company_skill_pairs(companies, jobs, job_skills)
     return pairs.orderBy("company_name", "skill_name")
 
 
-def market_list(job_skills: DataFrame) -> list[str]:
+def market_column(job_skills: DataFrame) -> Column:
     """The market: every distinct stored skill, sorted by code point."""
-    rows = (
-        job_skills.select("skill_name")
-        .where(F.col("skill_name").isNotNull())
-        .distinct()
-        .limit(MAX_MARKET_SKILLS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MARKET_SKILLS:
-        raise ValueError(f"more than {MAX_MARKET_SKILLS} distinct skills in job_skills")
-    names = [r["skill_name"] for r in rows]
-    return sorted(names, key=lambda s: s.encode("utf-8"))
-
-
-def market_column(market: list[str]) -> Column:
-    """The market as a literal ``array<string>``."""
-    return F.array(*[F.lit(s) for s in market]).cast("array<string>")
+    return job_skills.agg(F.array_sort(F.collect_set("skill_name"))).scalar()
 
 
 def skill_gap(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """For every eligible company, its skills and the market skills it lacks."""
-    market = market_column(market_list(job_skills))
+    market = market_column(job_skills)
     sets = company_skill_sets(companies, jobs, job_skills)
     return sets.select(
         "company_name",
@@ -95,14 +74,14 @@ def skill_gap(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> D
 
 def skill_gap_sizes(companies: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Gap sizes per eligible company and the share of the market it covers."""
-    market = market_list(job_skills)
+    market = market_column(job_skills)
     sets = company_skill_sets(companies, jobs, job_skills)
     n_skills = F.size("company_skills")
-    n_missing = F.size(missing_skills(market_column(market), F.col("company_skills")))
+    n_missing = F.size(missing_skills(market, F.col("company_skills")))
     return sets.select(
         "company_name",
         n_skills.cast("int").alias("n_skills"),
         n_missing.cast("int").alias("n_missing"),
-        F.lit(len(market)).cast("int").alias("n_market"),
-        pct(n_skills, F.lit(len(market))).alias("coverage_pct"),
+        F.size(market).cast("int").alias("n_market"),
+        pct(n_skills, F.size(market)).alias("coverage_pct"),
     )

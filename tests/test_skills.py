@@ -120,42 +120,28 @@ def test_skills_in_needs_lowered_text(spark):
     assert row["s"] == ["Python"]
 
 
-AUTOMATON_TEXTS = [
-    "sql, PYTHON, Sql",
-    "JavaScript, MySQL, GitHub, sql_server",
-    "T-SQL, Node.js, nodexjs",
-    "Power-BI, Excelübung, SQL²",
-    "C# und .NET Entwickler",
-    "C#9, ASP.NET",
-    "Excel̈ und SQLü",
-    "node.js node.jsx .net.net c#c# ",
-    None,
-    "",
-]
-
-
-@pytest.mark.parametrize("boundary", ["word", "token"])
-def test_automaton_agrees_with_inline_matcher(spark, boundary):
-    df = spark.createDataFrame(list(enumerate(AUTOMATON_TEXTS)), "i int, description string")
-    vocab = DEFAULT_VOCABULARY + ["R", "Go", "sql"]
-    inline = with_skills(df, vocab, boundary=boundary, method="inline").orderBy("i").collect()
-    auto = with_skills(df, vocab, boundary=boundary, method="automaton").orderBy("i").collect()
-    assert [r["extracted_skills"] for r in auto] == [r["extracted_skills"] for r in inline]
-
-
-def test_automaton_on_real_descriptions(spark):
-    import os
-
-    from jobscope.sources.tables import read_table
-
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-    raw = read_table(spark, folder, "raw_postings").select("ingest_seq", "description")
-    terms = read_table(spark, folder, "skill_terms")
-    vocab = [r["skill_name"] for r in terms.orderBy("term_order").collect()]
-    a = with_skills(raw, vocab, method="inline").select("ingest_seq", F.col("extracted_skills").alias("a"))
-    b = with_skills(raw, vocab, method="automaton").select("ingest_seq", F.col("extracted_skills").alias("b"))
-    assert a.join(b, "ingest_seq").where("a <> b").count() == 0
-    assert b.count() == raw.count()
+def test_thousands_of_terms(spark):
+    from jobscope.operators.clean import clean_postings
+    from jobscope.operators.quality import snapshot_quality
+    from jobscope.schemas import RAW_POSTING_SCHEMA
+
+    vocab = [f"tool{i}" for i in range(3000)]
+    text = "Tool7 and tool2999, not tool3000 or mytool8"
+    rows = [(1, 1, "Dev", "Acme", "Berlin", None, None, "0", None, None, text)]
+    raw = spark.createDataFrame(rows, RAW_POSTING_SCHEMA)
+    assert clean_postings(raw, vocab).first()["extracted_skills"] == ["tool7", "tool2999"]
+    assert snapshot_quality(raw, vocab).count() == 1
+
+
+def test_a_market_of_thousands_of_skills(spark):
+    from jobscope.operators.gap import skill_gap
+
+    companies = spark.createDataFrame([(1, "Acme"), (2, "Bolt")], "company_id long, company_name string")
+    jobs = spark.createDataFrame([(1, 1), (2, 2)], "job_id long, company_id long")
+    skills = [(1, f"tool{i}") for i in range(3000)] + [(2, "tool5")]
+    pairs = spark.createDataFrame(skills, "job_id long, skill_name string")
+    gaps = {r["company_name"]: len(r["missing_skills"]) for r in skill_gap(companies, jobs, pairs).collect()}
+    assert gaps == {"Acme": 0, "Bolt": 2999}
 
 
 def _python_word_match(term: str, text: str | None) -> bool:
