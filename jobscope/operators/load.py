@@ -193,16 +193,15 @@ def insert_job_skills(
     )
 
 
-def load_summary(
-    clean: DataFrame, companies: DataFrame, jobs: DataFrame, job_skills: DataFrame
-) -> DataFrame:
+def summarise_load(clean: DataFrame, new_names: DataFrame, new_jobs: DataFrame, new_pairs: DataFrame) -> DataFrame:
     """Per snapshot: input figures of the load and the rows it really adds.
 
-    ``companies``, ``jobs`` and ``skills`` are the classic load figures
-    (distinct names, titled rows, attempted skill inserts); the
+    The last three tables are what the load adds, each row with its
+    ``first_snapshot``.  ``companies``, ``jobs`` and ``skills`` are the classic
+    load figures (distinct names, titled rows, attempted skill inserts); the
     ``*_inserted`` counts assume every earlier snapshot was loaded first.
     """
-    inputs = clean.groupBy("snapshot_id").agg(
+    out = clean.groupBy("snapshot_id").agg(
         F.count_distinct("company").alias("companies"),
         F.count_if(F.col("title").isNotNull()).alias("jobs"),
         F.coalesce(
@@ -210,28 +209,22 @@ def load_summary(
         ).cast("bigint").alias("skills"),
         F.count_if(F.col("title").isNull()).alias("rejected"),
     )
+    added = {"companies_inserted": new_names, "jobs_inserted": new_jobs, "skills_inserted": new_pairs}
+    for name, rows in added.items():
+        counts = rows.groupBy(F.col("first_snapshot").alias("snapshot_id")).agg(F.count(F.lit(1)).alias(name))
+        out = out.join(counts, "snapshot_id", "left")
+    return out.fillna(0, list(added))
+
 
-    def per_snapshot(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(F.col("first_snapshot").alias("snapshot_id")).agg(
-            F.count(F.lit(1)).alias(name)
-        )
-
-    new_companies = per_snapshot(new_company_names(clean, companies), "companies_inserted")
-    new_jobs = per_snapshot(insert_new_jobs_full(clean, companies, jobs), "jobs_inserted")
-    new_pairs = per_snapshot(new_skill_pairs(clean, companies, jobs, job_skills), "skills_inserted")
-    out = inputs
-    for part in (new_companies, new_jobs, new_pairs):
-        out = out.join(part, "snapshot_id", "left")
-    return out.select(
-        "snapshot_id",
-        "companies",
-        "jobs",
-        "skills",
-        "rejected",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ("companies_inserted", "jobs_inserted", "skills_inserted")
-        ],
+def load_summary(
+    clean: DataFrame, companies: DataFrame, jobs: DataFrame, job_skills: DataFrame
+) -> DataFrame:
+    """The summary of a load that has not run yet; see ``summarise_load``."""
+    return summarise_load(
+        clean,
+        new_company_names(clean, companies),
+        insert_new_jobs_full(clean, companies, jobs),
+        new_skill_pairs(clean, companies, jobs, job_skills),
     )
 
 

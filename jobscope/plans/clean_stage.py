@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.operators.clean import clean_postings
@@ -28,7 +27,7 @@ from jobscope.operators.quality import (
     snapshot_counts,
 )
 from jobscope.schemas import CLEAN_POSTING_SCHEMA
-from jobscope.sources.snapshots import write_snapshot_folders
+from jobscope.sources.snapshots import write_snapshots
 
 REPORTS = ("profile", "duplicates", "missing_company", "salary_coverage")
 
@@ -54,42 +53,24 @@ class CleanStageResult:
     reports: dict[str, DataFrame]
 
 
-def write_snapshots(df: DataFrame, path: str) -> list[int]:
-    """Write rows partitioned by snapshot; snapshots already written stay as they are.
+def read_snapshots(schema: T.StructType, spark: SparkSession, path: str) -> DataFrame:
+    """Read written snapshots with the columns of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    Collection runs are immutable, so a restarted or replayed refresh finds
-    complete folders for the runs it already wrote and adds the rest.
-    """
-    return write_snapshot_folders(df, path, on_existing="skip")
 
-
-def read_snapshots(schema, spark: SparkSession, path: str, snapshot_ids: Sequence[int] | None = None) -> DataFrame:
-    """Read written snapshots, only ``snapshot_ids`` when given (partition pruning)."""
-    cols = [f.name for f in schema.fields]
-    df = spark.read.schema(schema).parquet(path).select(*cols)
-    if snapshot_ids is not None:
-        df = df.where(F.col("snapshot_id").isin(list(snapshot_ids)))
-    return df
-
-
-def run_clean_stage(
-    raw: DataFrame,
-    vocabulary: Sequence[str],
-    workdir: str,
-    snapshot_ids: Sequence[int] | None = None,
-) -> CleanStageResult:
-    """Clean ``raw``; write the clean snapshots, the profile and the counts under ``workdir``."""
+def run_clean_stage(raw: DataFrame, vocabulary: Sequence[str], workdir: str) -> CleanStageResult:
+    """Clean ``raw``; write the clean snapshots, the profile and the counts under the new folder ``workdir``."""
     spark = raw.sparkSession
     profile = profile_columns(raw)
     write_snapshots(profile, f"{workdir}/reports/profile")
     write_snapshots(snapshot_counts(raw), f"{workdir}/reports/counts")
-    counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts", snapshot_ids)
+    counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts")
     reports = {
-        "profile": read_snapshots(profile.schema, spark, f"{workdir}/reports/profile", snapshot_ids),
+        "profile": read_snapshots(profile.schema, spark, f"{workdir}/reports/profile"),
         "duplicates": duplicate_report(counts),
         "missing_company": missing_company_report(counts),
         "salary_coverage": salary_report(counts),
     }
     write_snapshots(clean_postings(raw, vocabulary), f"{workdir}/clean")
-    clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean", snapshot_ids)
+    clean = read_snapshots(CLEAN_POSTING_SCHEMA, spark, f"{workdir}/clean")
     return CleanStageResult(clean=clean, reports=reports)

@@ -3,13 +3,13 @@
 Steps, each append committed before the next starts:
 
 1. materialise the clean rows once (dedup and skill tagging run once);
-2. compute the load summary against the store as it was;
-3. append new companies, then re-read ``companies``;
-4. append new jobs (ids resolved by exact company name), then re-read ``jobs``;
-5. append new ``(job_id, skill_name)`` pairs;
+2. append new companies, then re-read ``companies``;
+3. append new jobs (ids resolved by exact company name), then re-read ``jobs``;
+4. append new ``(job_id, skill_name)`` pairs;
+5. count the load summary from the three deltas;
 6. write the rejects (clean rows without a title) beside the store.
 
-Every delta is an anti-join against the stored table, checkpointed before
+Every delta is an anti-join against the stored table, written out before
 it is appended, because re-evaluating it after the append would see its
 own rows and come out empty.  A replay therefore appends nothing, and a
 run stopped between appends heals on the next run: the missing deltas are
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import load as L
 from jobscope.session import materialise
-from jobscope.sources.snapshots import write_snapshot_folders
+from jobscope.sources.snapshots import replace_snapshots
 from jobscope.sources.tables import Store
 
 
@@ -58,8 +58,8 @@ def load_into_store(
     """Merge clean postings into ``store``; see the module notes for the steps.
 
     The store keeps no descriptions, so they are dropped before the clean
-    rows are checkpointed.  Pass ``materialised=True`` when ``clean`` is
-    already a scan of written rows, which then needs no checkpoint.
+    rows are written out.  Pass ``materialised=True`` when ``clean`` is
+    already a scan of written rows, which then needs no other copy.
     """
     spark = clean.sparkSession
     store.create_if_absent()
@@ -69,10 +69,7 @@ def load_into_store(
     companies, jobs, job_skills = store.tables()
     before = {name: _count(df) for name, df in zip(Store.TABLES, (companies, jobs, job_skills))}
 
-    summary = materialise(L.load_summary(clean, companies, jobs, job_skills))
-    rejects = materialise(L.rejected_postings(clean))
-
-    new_names = L.new_company_names(clean, companies).select(F.col("company").alias("company_name"))
+    new_names = L.new_company_names(clean, companies).withColumnRenamed("company", "company_name")
     new_companies = materialise(_next_ids(new_names, companies, "company_id"))
     appended = {"companies": _count(new_companies)}
     store.append("companies", new_companies)
@@ -87,12 +84,14 @@ def load_into_store(
 
     jobs = store.read("jobs")
     pairs = L.new_skill_pairs(clean, companies, jobs, job_skills).where(F.col("job_id").isNotNull())
-    new_pairs = materialise(pairs.select("job_id", "skill_name"))
+    new_pairs = materialise(pairs.select("job_id", "skill_name", "first_snapshot"))
     appended["job_skills"] = _count(new_pairs)
     store.append("job_skills", new_pairs)
 
+    summary = materialise(L.summarise_load(clean, new_companies, new_jobs, new_pairs))
+    rejects = L.rejected_postings(clean)
     if rejects_path:
-        write_snapshot_folders(rejects, rejects_path, on_existing="skip")
+        replace_snapshots(rejects, rejects_path)
 
     rows = [
         (name, before[name], appended[name], before[name] + appended[name]) for name in Store.TABLES

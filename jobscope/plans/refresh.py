@@ -11,13 +11,14 @@ Stages run in order and the first failure stops the refresh:
 3. the idempotent store load, run by run in ``snapshot_id`` order (the
    set-wise load is equivalent), with its per-run summary written too.
 
-Each stage reads the previous stage's written output, which cuts lineage
-and lets a restarted refresh redo only what is missing; rewriting a
-snapshot replaces that snapshot's folder only.
+Each refresh writes below a new folder of its own, and each stage reads what
+the one before wrote there.  Running it again, after a stop or with more
+pages, starts from the pages, and the store adds only what it lacks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.plans.clean_stage import read_snapshots, run_clean_stage, write_snapshots
+from jobscope.plans.clean_stage import read_snapshots, run_clean_stage
 from jobscope.operators.paging import MAX_PAGES, ingest_result_pages, search_yield
 from jobscope.plans.load_store import LoadResult, load_into_store, stored_job_view
 from jobscope.schemas import RAW_COLUMNS, RAW_POSTING_SCHEMA
+from jobscope.sources.snapshots import write_snapshots
 from jobscope.sources.tables import Store
 
 
@@ -37,6 +39,8 @@ class RefreshResult:
     load: LoadResult
     yields: DataFrame
     jobs: DataFrame
+    folder: str
+    """Where this refresh wrote its snapshots and reports."""
 
 
 INGESTED_SCHEMA = T.StructType(
@@ -53,17 +57,12 @@ INGESTED_SCHEMA = T.StructType(
 """A written raw snapshot: delivery coordinates and the nine raw columns."""
 
 
-def run_ingest_stage(
-    pages: DataFrame,
-    workdir: str,
-    max_pages: int = MAX_PAGES,
-    snapshot_ids: Sequence[int] | None = None,
-) -> DataFrame:
+def run_ingest_stage(pages: DataFrame, workdir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Write each run's raw snapshot and its search yield report; the rows as written."""
     spark = pages.sparkSession
     write_snapshots(search_yield(pages, max_pages), f"{workdir}/search_yield")
     write_snapshots(ingest_result_pages(pages, max_pages), f"{workdir}/raw")
-    return read_snapshots(INGESTED_SCHEMA, spark, f"{workdir}/raw", snapshot_ids)
+    return read_snapshots(INGESTED_SCHEMA, spark, f"{workdir}/raw")
 
 
 def as_raw_postings(ingested: DataFrame) -> DataFrame:
@@ -77,22 +76,19 @@ def refresh_dataset(
     store: Store,
     workdir: str,
     max_pages: int = MAX_PAGES,
-    snapshot_ids: Sequence[int] | None = None,
 ) -> RefreshResult:
-    """Run the whole refresh of ``pages`` into ``store``; outputs under ``workdir``.
-
-    ``snapshot_ids`` names the runs ``pages`` holds when ``workdir`` already
-    has earlier runs, so only these are read back, cleaned and loaded.
-    """
+    """Run the whole refresh of ``pages`` into ``store``; outputs in a new folder under ``workdir``."""
     spark = pages.sparkSession
-    raw = as_raw_postings(run_ingest_stage(pages, workdir, max_pages, snapshot_ids))
+    folder = f"{workdir}/refresh-{uuid.uuid4().hex[:12]}"
+    raw = as_raw_postings(run_ingest_stage(pages, folder, max_pages))
 
-    clean = run_clean_stage(raw, vocabulary, workdir, snapshot_ids).clean
+    clean = run_clean_stage(raw, vocabulary, folder).clean
 
-    result = load_into_store(clean, store, rejects_path=f"{workdir}/rejects", materialised=True)
-    write_snapshots(result.summary, f"{workdir}/load_summary")
+    result = load_into_store(clean, store, rejects_path=f"{folder}/rejects", materialised=True)
+    write_snapshots(result.summary, f"{folder}/load_summary")
     return RefreshResult(
         load=result,
-        yields=spark.read.schema(search_yield(pages, max_pages).schema).parquet(f"{workdir}/search_yield"),
+        yields=spark.read.schema(search_yield(pages, max_pages).schema).parquet(f"{folder}/search_yield"),
         jobs=stored_job_view(store),
+        folder=folder,
     )

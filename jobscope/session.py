@@ -1,6 +1,6 @@
 """Session settings and the shared checkpoint folder.
 
-Jobs cut lineage with reliable checkpoints in the folder the cluster names
+Jobs cut lineage with tables written to the folder the cluster names
 in ``spark.checkpoint.dir``; on a cluster nothing here falls back to a
 machine-local temporary folder.
 """
@@ -63,23 +63,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` where none is set."""
-    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-    return checkpoint_dir(spark)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint folder for one run's outputs."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+    """Write ``df`` below the checkpoint folder and read it back, which cuts its lineage.
 
     Used for deltas that are computed against a table the same job later
-    appends to: once written, the delta must not be recomputed.
+    appends to: once written, the delta must not be recomputed.  Readers of
+    the written columns read only those they need.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

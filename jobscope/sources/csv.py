@@ -3,9 +3,8 @@
 Files follow the spreadsheet dialect of the original exports: a header,
 UTF-8 with a byte-order mark, RFC 4180 quoting (a quote inside a value is
 doubled), and values kept byte for byte, leading and trailing spaces
-included.  One folder per snapshot (``snapshot_id=<id>``); writing a snapshot
-again from the same process replaces its folder, the others stay, and a
-folder written by someone else is never deleted (the write stops instead).
+included.  One folder per snapshot; writing a snapshot again replaces it for
+every reader here (see ``sources.snapshots``), the others stay.
 
 The byte-order mark is written as the first character of the first header
 name, which puts the three mark bytes at the very start of every file;
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from jobscope.functions.missing import normalise_missing
 from jobscope.functions.skills import parse_skill_list, skill_list_literal
 from jobscope.schemas import RAW_COLUMNS
-from jobscope.sources.snapshots import write_snapshot_folders
+from jobscope.sources.snapshots import current_snapshots, replace_snapshots
 
 BOM = "\ufeff"
 
@@ -58,7 +57,7 @@ def _with_bom(df: DataFrame, columns) -> DataFrame:
 
 
 def _write(df: DataFrame, folder: str) -> None:
-    write_snapshot_folders(df, folder, fmt="csv", options=WRITE_OPTIONS, on_existing="error")
+    replace_snapshots(df, folder, "csv", {**READ_OPTIONS, **WRITE_OPTIONS})
 
 
 def rows_per_snapshot(df: DataFrame, name: str = "rows_written") -> DataFrame:
@@ -83,7 +82,7 @@ def _raw_file_schema(extra: list[T.StructField] | None = None) -> T.StructType:
 
 def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw CSV snapshots with a fixed schema; missing tokens become NULL."""
-    df = spark.read.options(**READ_OPTIONS).schema(_raw_file_schema()).csv(folder)
+    df = current_snapshots(spark, folder, _raw_file_schema(), "csv", READ_OPTIONS)
     ordered = df.select("ingest_seq", "snapshot_id", *RAW_COLUMNS)
     return normalise_missing(ordered)
 
@@ -106,6 +105,6 @@ def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
             T.StructField("extracted_skills", T.StringType()),
         ]
     )
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)
+    df = current_snapshots(spark, folder, schema, "csv", READ_OPTIONS)
     normal = normalise_missing(df.select("ingest_seq", "snapshot_id", *RAW_COLUMNS, "has_salary_data", "extracted_skills"))
     return normal.withColumn("extracted_skills", parse_skill_list(F.col("extracted_skills")))

@@ -1,62 +1,64 @@
-"""Writing one folder per snapshot without touching folders made by others.
-
-Snapshot folders (``snapshot_id=<id>``) are replaced only when this
-process wrote them itself; a snapshot folder that was already there is
-either kept as it is (``on_existing="skip"``: collection runs are
-immutable, so a replayed run finds its folder complete) or reported
-(``on_existing="error"``).  Replacing uses dynamic partition overwrite,
-which only ever touches the partitions being written.
+"""Folders of snapshots that can be written again without deleting anything.
+
+Every write goes to a folder of its own, ``rows/version=<n>-<random>``, with
+one ``snapshot_id=<id>`` folder per snapshot.  When the rows are complete,
+their snapshots are listed in the small table ``versions``; readers take the
+last listed version of each snapshot.  So a later write replaces a snapshot
+whoever wrote it before, an unfinished write is never seen, and snapshots
+that a write does not hold stay as they are.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-_MADE_HERE: set[tuple[str, int]] = set()
-"""(folder, snapshot_id) pairs written by this process."""
-
-_PART = re.compile(r"/snapshot_id=(-?\d+)/")
+VERSIONS_SCHEMA = "snapshot_id bigint, version string"
 
 
-def present_snapshots(spark: SparkSession, folder: str, fmt: str) -> set[int]:
-    """Snapshot ids that already have a folder under ``folder`` (file listing only)."""
+def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing was written there yet."""
     try:
-        files = spark.read.format(fmt).load(folder).inputFiles()
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
     except AnalysisException:
-        return set()
-    return {int(m.group(1)) for f in files if (m := _PART.search(f))}
-
-
-def write_snapshot_folders(
-    df: DataFrame,
-    folder: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    on_existing: str = "skip",
-) -> list[int]:
-    """Write ``df`` partitioned by ``snapshot_id``; returns the snapshots this process holds there.
-
-    Only the folder listing is read up front; the check for foreign
-    snapshots is a filter on ``snapshot_id``, which Catalyst pushes down to
-    the scan, so ``df`` is computed once, by the write itself.  Rows are
-    rebalanced by snapshot first, so the number of files follows the data.
+        return None
+
+
+def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write ``df`` to the new folder ``path``, one folder per snapshot.
+
+    Rows are rebalanced by snapshot first, so the number of files follows the data.
     """
-    if on_existing not in ("skip", "error"):
-        raise ValueError("on_existing must be 'skip' or 'error'")
+    writer = df.hint("rebalance", "snapshot_id").write.options(**(options or {}))
+    writer.partitionBy("snapshot_id").format(fmt).save(path)
+
+
+def replace_snapshots(df: DataFrame, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Make the snapshots in ``df`` the current ones of ``folder``."""
     spark = df.sparkSession
-    folder = folder.rstrip("/")
-    foreign = sorted(s for s in present_snapshots(spark, folder, fmt) if (folder, s) not in _MADE_HERE)
-    if foreign:
-        clashing = F.col("snapshot_id").isin(foreign)
-        if on_existing == "error" and df.where(clashing).limit(1).count() > 0:
-            raise FileExistsError(f"{folder} already holds snapshots {foreign}; write to a new folder")
-        df = df.where(~clashing)
-    writer = df.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**(options or {})).partitionBy("snapshot_id").format(fmt).save(folder)
-    mine = sorted(set(present_snapshots(spark, folder, fmt)) - set(foreign))
-    _MADE_HERE.update((folder, s) for s in mine)
-    return mine
+    known = read_or_none(spark, f"{folder}/versions", VERSIONS_SCHEMA)
+    last = known.agg(F.max("version")).first()[0] if known is not None else None
+    number = int(last.split("-")[0]) + 1 if last else 1
+    version = f"{number:09d}-{uuid.uuid4().hex[:12]}"
+    path = f"{folder}/rows/version={version}"
+    write_snapshots(df, path, fmt, options)
+    written = spark.read.options(**(options or {})).schema(df.schema).format(fmt).load(path)
+    listed = written.select("snapshot_id").distinct().withColumn("version", F.lit(version))
+    listed.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+
+
+def current_snapshots(
+    spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """The last written rows of every snapshot, with the columns of ``schema``."""
+    with_version = StructType([*schema.fields]).add("version", StringType())
+    rows = spark.read.options(**(options or {})).schema(with_version).format(fmt).load(f"{folder}/rows")
+    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions")
+    latest = versions.groupBy("snapshot_id").agg(F.max("version").alias("version"))
+    return rows.join(latest, ["snapshot_id", "version"], "left_semi").select(*schema.names)

@@ -1,12 +1,11 @@
 """Streaming clean: raw snapshots landing over time, cleaned whole.
 
 First-row-wins deduplication needs a complete snapshot, so rows are staged
-until their snapshot is sealed: a snapshot is complete once a later
-snapshot id has landed (collection runs land in id order), or when the
-caller declares the landing folder complete with ``flush``.  A sealed
-snapshot is cleaned from its staged rows alone, written to its own output
-folder, and recorded in the ledger, so it is processed once and a replay
-rewrites nothing.
+until their snapshot is complete: once a later snapshot id has landed
+(collection runs land in id order), or when the caller declares the landing
+folder complete with ``flush``.  A complete snapshot is cleaned from all its
+staged rows and recorded in the ledger.  Rows that land after that open the
+snapshot again, and its new result replaces the old one.
 """
 
 from __future__ import annotations
@@ -16,20 +15,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from jobscope.operators.clean import clean_postings
 from jobscope.schemas import CLEAN_POSTING_SCHEMA, RAW_POSTING_SCHEMA
+from jobscope.sources.snapshots import current_snapshots, read_or_none, replace_snapshots
 from jobscope.streaming.landing import (
-    append_partitioned,
-    done_units,
+    LEDGER_SCHEMA,
     file_stream,
-    pending,
-    read_or_none,
+    open_units,
+    read_ledger,
     record_units,
-    write_units,
     run_available,
+    stage_batch,
 )
 
+STAGED_SCHEMA = StructType([*RAW_POSTING_SCHEMA.fields]).add("batch_id", LongType())
+
 
 @dataclass
 class CleanStream:
@@ -45,6 +47,10 @@ class CleanStream:
     def staging(self) -> str:
         return f"{self.workdir}/staged_raw"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.workdir}/arrivals"
+
     @property
     def output(self) -> str:
         return f"{self.workdir}/clean"
@@ -53,28 +59,27 @@ class CleanStream:
     def ledger(self) -> str:
         return f"{self.workdir}/ledger"
 
-    def _staged(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.staging, RAW_POSTING_SCHEMA)
-
-    def _process(self, batch_id: int, seal_all: bool) -> None:
-        staged = self._staged()
-        if staged is None:
+    def _process(self, seal_all: bool) -> None:
+        arrivals = read_or_none(self.spark, self.arrivals, LEDGER_SCHEMA)
+        if arrivals is None:
             return
-        ids = staged.select("snapshot_id").distinct()
-        todo = pending(ids, done_units(self.spark, self.ledger))
+        units = arrivals.groupBy("snapshot_id").agg(F.max("batch_id").alias("batch_id"))
+        todo = open_units(units, read_ledger(self.spark, self.ledger))
         if not seal_all:
-            newest = ids.agg(F.max("snapshot_id")).first()[0]
+            newest = arrivals.agg(F.max("snapshot_id")).first()[0]
             todo = todo.where(F.col("snapshot_id") < F.lit(newest))
-        sealed = sorted(r["snapshot_id"] for r in todo.collect())
-        if not sealed:
+        complete = todo.collect()
+        if not complete:
             return
-        rows = staged.where(F.col("snapshot_id").isin(sealed)).dropDuplicates(["ingest_seq", "snapshot_id"])
-        write_units(clean_postings(rows, self.vocabulary), self.output)
-        record_units(self.spark.createDataFrame([(s,) for s in sealed], "snapshot_id bigint"), self.ledger, batch_id)
+        staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).drop("batch_id")
+        rows = staged.where(F.col("snapshot_id").isin([u["snapshot_id"] for u in complete]))
+        rows = rows.dropDuplicates(["ingest_seq", "snapshot_id"])
+        replace_snapshots(clean_postings(rows, self.vocabulary), self.output)
+        record_units(self.spark, complete, self.ledger)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_partitioned(batch, self.staging)
-        self._process(batch_id, seal_all=False)
+        stage_batch(batch, batch_id, self.staging, STAGED_SCHEMA, self.arrivals)
+        self._process(seal_all=False)
 
     def run(self) -> None:
         """Process every file landed so far, resuming from the checkpoint."""
@@ -82,9 +87,9 @@ class CleanStream:
         run_available(stream.writeStream.foreachBatch(self._batch), f"{self.workdir}/checkpoint")
 
     def flush(self) -> None:
-        """The landing folder is complete: clean every snapshot still staged."""
-        self._process(-1, seal_all=True)
+        """The landing folder is complete: clean every snapshot still open."""
+        self._process(seal_all=True)
 
     def result(self) -> DataFrame:
-        cols = [f.name for f in CLEAN_POSTING_SCHEMA.fields]
-        return self.spark.read.schema(CLEAN_POSTING_SCHEMA).parquet(self.output).select(*cols)
+        """The clean rows of every snapshot processed so far."""
+        return current_snapshots(self.spark, self.output, CLEAN_POSTING_SCHEMA)

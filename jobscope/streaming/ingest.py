@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.paging import MAX_PAGES, ingest_result_pages
 from jobscope.schemas import RAW_COLUMNS, RESULT_PAGE_SCHEMA
-from jobscope.streaming.landing import append_partitioned, file_stream, read_or_none, run_available
+from jobscope.sources.snapshots import read_or_none
+from jobscope.streaming.landing import append_partitioned, file_stream, run_available
 
 POSTING_KEY = ["snapshot_id", "search_index", "page", "position"]
 

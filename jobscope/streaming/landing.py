@@ -1,24 +1,25 @@
 """Shared pieces of the landing-folder jobs.
 
 Every streaming job here follows one pattern: a file source over the
-landing folder, a ``foreachBatch`` sink that first appends the batch to a
-staging table, then does whole-unit work (a run, a snapshot) against the
-staging table and records finished units in a ledger.  Each step is
-idempotent (appends are deduplicated downstream or guarded by anti-joins,
-a finished unit's output folder is written once), so a batch replayed
-after a crash adds nothing, and the query checkpoint lets a restarted job resume where it
+landing folder, and a ``foreachBatch`` sink that first appends the batch to a
+staging table and then does whole-unit work (a run, a snapshot) on the staged
+rows.  Two small tables say what is left to do: ``arrivals`` holds the last
+batch that brought rows of a unit, the ledger the last batch whose rows were
+processed.  A unit is open while rows arrived after its last processing, so
+rows that land late open it again.  A batch replayed after a crash adds
+nothing, since staged copies are removed before use and results replace
+earlier ones, and the query checkpoint lets a restarted job resume where it
 stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.sources.pages import JSON_TIMESTAMP_FORMAT
-from jobscope.sources.snapshots import write_snapshot_folders
+from jobscope.sources.snapshots import read_or_none
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
@@ -31,47 +32,44 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str) ->
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
-def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """The table at ``path``, or None while nothing was written there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+def append_partitioned(df: DataFrame, path: str, *more: str) -> None:
+    """Append rows by snapshot (and the columns ``more``); the number of files follows the data."""
+    df.hint("rebalance", "snapshot_id").write.mode("append").partitionBy("snapshot_id", *more).parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, column: str = "snapshot_id") -> None:
-    df.write.mode("append").partitionBy(column).parquet(path)
+def stage_batch(
+    batch: DataFrame, batch_id: int, staging: str, schema: StructType, arrivals: str, *latest: Column
+) -> None:
+    """Stage a batch and record the units it holds, with the aggregates ``latest`` over its rows.
 
+    ``schema`` is that of the staged rows, ``batch_id`` included.
+    """
+    append_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), staging, "batch_id")
+    staged = batch.sparkSession.read.schema(schema).parquet(staging).where(F.col("batch_id") == batch_id)
+    units = staged.groupBy("snapshot_id").agg(F.max("batch_id").alias("batch_id"), *latest)
+    units.coalesce(1).write.mode("append").parquet(arrivals)
 
-def write_units(df: DataFrame, path: str) -> list[int]:
-    """Write finished snapshots; a snapshot already written stays as it is."""
-    return write_snapshot_folders(df, path, on_existing="skip")
 
+LEDGER_SCHEMA = "snapshot_id bigint, batch_id bigint"
 
-LEDGER_SCHEMA = "snapshot_id bigint, batch_id bigint, processed_at timestamp"
 
-
-def done_units(spark: SparkSession, ledger: str) -> DataFrame | None:
-    return read_or_none(spark, ledger, LEDGER_SCHEMA)
+def open_units(units: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Units whose last batch (``batch_id``) came after the last one processed."""
+    if ledger is None:
+        return units
+    done = ledger.groupBy("snapshot_id").agg(F.max("batch_id").alias("done_batch"))
+    newer = F.col("done_batch").isNull() | (F.col("batch_id") > F.col("done_batch"))
+    return units.join(done, "snapshot_id", "left").where(newer).drop("done_batch")
 
 
-def record_units(units: DataFrame, ledger: str, batch_id: int) -> None:
-    """Mark the snapshot ids in ``units`` as finished."""
-    rows = units.select(
-        "snapshot_id",
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.current_timestamp().alias("processed_at"),
-    )
-    rows.write.mode("append").parquet(ledger)
+def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_or_none(spark, path, LEDGER_SCHEMA)
 
 
-def pending(units: DataFrame, done: DataFrame | None) -> DataFrame:
-    """Units not yet in the ledger."""
-    if done is None:
-        return units
-    return units.join(done.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+def record_units(spark: SparkSession, units: list[Row], path: str) -> None:
+    """Mark ``units`` as processed up to their last batch."""
+    rows = [(u["snapshot_id"], u["batch_id"]) for u in units]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -1,47 +1,49 @@
 """Streaming refresh: page files landing over time, merged run by run.
 
-A run is processed only when complete and then exactly once.  Completeness
-follows event time: page files reach the landing folder at most
-``lateness`` after they were fetched, so once the newest landed file is
-more than ``lateness`` past a run's last fetch, every file of that run has
-landed.  ``flush`` declares the landing folder complete and processes the
-rest.  Sealed runs go through the batch refresh together (in
-``snapshot_id`` order, which the set-wise load guarantees), then enter the
-ledger; the store's anti-joins make a replayed run add nothing.  A page
-file of a run that was already processed is kept in the staging table and
-reported by ``late_pages``.
+A run is merged when it is complete.  Completeness follows event time: page
+files usually reach the landing folder within ``lateness_seconds`` of their
+fetch, so a run counts as complete once the newest landed file is that much
+later than the run's last fetch.  ``flush`` declares the landing folder
+complete and merges the rest.  Runs are merged in ``snapshot_id`` order: one
+that is still incomplete holds back those after it.
+
+A page file that lands after its run was merged opens the run again, and the
+whole run is merged once more.  The store only adds what it lacks, so this
+brings in the late postings and repeats nothing; what was stored before stays,
+such as the attributes of a job that a later run added first.  ``late_pages`` lists such files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructType
 
 from jobscope.operators.paging import MAX_PAGES
 from jobscope.plans.refresh import refresh_dataset
 from jobscope.schemas import RESULT_PAGE_SCHEMA
+from jobscope.sources.snapshots import read_or_none
 from jobscope.sources.tables import Store
 from jobscope.streaming.landing import (
     LEDGER_SCHEMA,
-    append_partitioned,
-    done_units,
     file_stream,
-    pending,
-    read_or_none,
+    open_units,
+    read_ledger,
     record_units,
     run_available,
+    stage_batch,
 )
 
-PAGE_COLUMNS = [f.name for f in RESULT_PAGE_SCHEMA.fields]
-STAGED_SCHEMA = StructType(RESULT_PAGE_SCHEMA.fields + [StructField("staged_at", TimestampType())])
-"""Staged page files carry the time they reached the staging table."""
+STAGED_SCHEMA = StructType([*RESULT_PAGE_SCHEMA.fields]).add("batch_id", LongType())
+
+ARRIVALS_SCHEMA = f"{LEDGER_SCHEMA}, last_fetch timestamp, last_landing timestamp"
 
 DEFAULT_LATENESS_SECONDS = 7 * 24 * 3600
-"""How long after its fetch a page file may still land."""
+"""How long after its fetch a page file is waited for."""
 
 
 @dataclass
@@ -61,36 +63,43 @@ class RefreshStream:
     def staging(self) -> str:
         return f"{self.workdir}/staged_pages"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.workdir}/arrivals"
+
     @property
     def ledger(self) -> str:
         return f"{self.workdir}/ledger"
 
-    def _staged(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.staging, STAGED_SCHEMA)
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
 
-    def _process(self, batch_id: int, seal_all: bool) -> None:
-        staged = self._staged()
-        if staged is None:
+    def _process(self, seal_all: bool) -> None:
+        arrivals = read_or_none(self.spark, self.arrivals, ARRIVALS_SCHEMA)
+        if arrivals is None:
             return
-        runs = staged.groupBy("snapshot_id").agg(F.max("fetched_at").alias("last_fetch"))
-        todo = pending(runs, done_units(self.spark, self.ledger))
-        if not seal_all:
-            newest = staged.agg(F.max("landed_at")).first()[0]
-            horizon = F.lit(newest) - F.expr(f"INTERVAL {int(self.lateness_seconds)} SECONDS")
-            todo = todo.where(F.col("last_fetch") <= horizon)
-        sealed = sorted(r["snapshot_id"] for r in todo.select("snapshot_id").collect())
-        if not sealed:
+        newest = arrivals.agg(F.max("last_landing")).first()[0]
+        waited = F.col("last_fetch") + F.make_dt_interval(secs=F.lit(self.lateness_seconds)) <= F.lit(newest)
+        runs = arrivals.groupBy("snapshot_id").agg(
+            F.max("batch_id").alias("batch_id"), F.max("last_fetch").alias("last_fetch")
+        )
+        todo = open_units(runs, read_ledger(self.spark, self.ledger)).select(
+            "snapshot_id", "batch_id", F.coalesce(waited, F.lit(True)).alias("complete")
+        )
+        in_order = todo.orderBy("snapshot_id").collect()
+        complete = list(takewhile(lambda run: seal_all or run["complete"], in_order))
+        if not complete:
             return
-        pages = staged.where(F.col("snapshot_id").isin(sealed)).select(*PAGE_COLUMNS)
+        pages = self._staged().where(F.col("snapshot_id").isin([run["snapshot_id"] for run in complete]))
         refresh_dataset(
-            pages, self.vocabulary, self.store, f"{self.workdir}/runs", self.max_pages, sealed
+            pages.drop("batch_id"), self.vocabulary, self.store, f"{self.workdir}/runs", self.max_pages
         )
-        units = self.spark.createDataFrame([(s,) for s in sealed], "snapshot_id bigint")
-        record_units(units, self.ledger, batch_id)
+        record_units(self.spark, complete, self.ledger)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_partitioned(batch.withColumn("staged_at", F.current_timestamp()), self.staging)
-        self._process(batch_id, seal_all=False)
+        latest = (F.max("fetched_at").alias("last_fetch"), F.max("landed_at").alias("last_landing"))
+        stage_batch(batch, batch_id, self.staging, STAGED_SCHEMA, self.arrivals, *latest)
+        self._process(seal_all=False)
 
     def run(self) -> None:
         """Process every file landed so far, resuming from the checkpoint."""
@@ -98,11 +107,12 @@ class RefreshStream:
         run_available(stream.writeStream.foreachBatch(self._batch), f"{self.workdir}/checkpoint")
 
     def flush(self) -> None:
-        """The landing folder is complete: process every run still pending."""
-        self._process(-1, seal_all=True)
+        """The landing folder is complete: merge every run still open."""
+        self._process(seal_all=True)
 
     def late_pages(self) -> DataFrame:
-        """Staged page files that landed after their run was processed."""
-        staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
+        """Staged page files that landed after their run was first merged."""
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        return staged.join(ledger, "snapshot_id").where(F.col("staged_at") > F.col("processed_at"))
+        first = ledger.groupBy("snapshot_id").agg(F.min("batch_id").alias("merged_batch"))
+        late = self._staged().join(first, "snapshot_id").where(F.col("batch_id") > F.col("merged_batch"))
+        return late.drop("batch_id", "merged_batch")

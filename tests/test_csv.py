@@ -28,7 +28,7 @@ def test_raw_round_trip(spark, workdir):
     folder = f"{workdir}/raw"
     counts = {r["snapshot_id"]: r["rows_written"] for r in write_raw_csv(raw(spark), folder).collect()}
     assert counts == {5: 2, 6: 2}
-    files = glob.glob(f"{folder}/snapshot_id=*/*.csv")
+    files = glob.glob(f"{folder}/rows/*/snapshot_id=*/*.csv")
     assert files
     for f in files:
         with open(f, "rb") as fh:
@@ -73,21 +73,39 @@ def test_clean_round_trip_equals_clean(spark, workdir):
         assert all(same(a, b) for a, b in zip(x, y)), (x, y)
 
 
-def test_folders_written_by_others_are_never_replaced(spark, workdir):
-    import pytest
+def test_an_unfinished_write_is_not_seen(spark, workdir):
+    from jobscope.sources.snapshots import write_snapshots
+
+    folder = f"{workdir}/raw"
+    write_raw_csv(raw(spark), folder)
+    # a later write that stopped before its rows were listed
+    write_snapshots(raw(spark).where("ingest_seq = 3"), f"{folder}/rows/version=000000002-stopped", "csv")
+    assert sorted(r["ingest_seq"] for r in read_raw_csv(spark, folder).collect()) == [1, 2, 3, 4]
 
-    from jobscope.sources.snapshots import write_snapshot_folders
 
-    folder = f"{workdir}/foreign"
-    # another writer's snapshot 5, written without this library
-    raw(spark).where("snapshot_id = 5").write.partitionBy("snapshot_id").parquet(folder)
-    with pytest.raises(FileExistsError):
-        write_snapshot_folders(raw(spark), folder, on_existing="error")
-    assert write_snapshot_folders(raw(spark), folder, on_existing="skip") == [6]
-    back = spark.read.parquet(folder)
-    assert sorted(r["ingest_seq"] for r in back.collect()) == [1, 2, 3, 4]
-    assert write_snapshot_folders(raw(spark).where("snapshot_id = 6 AND ingest_seq = 3"), folder) == [6]
-    assert sorted(r["ingest_seq"] for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
+def test_another_process_replaces_a_snapshot(spark, workdir):
+    import subprocess
+    import sys
+
+    folder = f"{workdir}/raw"
+    code = (
+        "import sys; sys.path[:0] = ['tests', '.']\n"
+        "from jobscope.session import build_session\n"
+        "from test_csv import raw, write_raw_csv\n"
+        "spark = build_session('local[2]')\n"
+        f"write_raw_csv(raw(spark), {folder!r})\n"
+    )
+    root = __file__.rsplit("/tests/", 1)[0]
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=root, timeout=300)
+    write_raw_csv(raw(spark).where("ingest_seq = 3"), folder)
+    assert sorted(r["ingest_seq"] for r in read_raw_csv(spark, folder).collect()) == [1, 2, 3]
+
+
+def test_files_follow_the_data_not_the_tasks(spark, workdir):
+    from jobscope.sources.snapshots import write_snapshots
+
+    write_snapshots(raw(spark).repartition(8), f"{workdir}/rows")
+    assert len(glob.glob(f"{workdir}/rows/snapshot_id=*/*.parquet")) == 2
 
 
 def test_skill_terms_with_apostrophes_survive(spark):

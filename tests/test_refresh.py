@@ -32,7 +32,7 @@ def test_refresh_matches_sql_and_replay_adds_nothing(spark, workdir):
     again = refresh_dataset(pages, vocab, store, f"{workdir}/run2")
     assert [r["rows_appended"] for r in again.load.tables.collect()] == [0, 0, 0]
     assert {r["jobs_inserted"] for r in again.load.summary.collect()} == {0}
-    reports = spark.read.parquet(f"{workdir}/run1/reports/counts")
+    reports = spark.read.parquet(f"{first.folder}/reports/counts")
     assert reports.count() == pages.select("snapshot_id").distinct().count()
 
 
@@ -44,6 +44,19 @@ def test_refresh_after_a_stop_completes(spark, workdir):
     assert_same(result.jobs, duck(folder), REFRESH_DATASET_SQL)
 
 
+def test_a_second_refresh_with_more_pages_adds_them(spark, workdir):
+    _, store, pages, vocab = _setup(spark, workdir)
+    refresh_dataset(pages.where("page = 1"), vocab, store, f"{workdir}/run")
+    again = refresh_dataset(pages, vocab, store, f"{workdir}/run")
+    _, other, _, _ = _setup(spark, f"{workdir}/once")
+    once = refresh_dataset(pages, vocab, other, f"{workdir}/once/run")
+    got = {(r["company_name"], r["title"]): set(r["skills"]) for r in again.jobs.collect()}
+    want = {(r["company_name"], r["title"]): set(r["skills"]) for r in once.jobs.collect()}
+    assert got.keys() == want.keys()
+    # the store never drops a skill that the first refresh found in a row that is now a later copy
+    assert all(got[key] >= skills for key, skills in want.items())
+
+
 def test_a_run_whose_searches_all_failed_adds_nothing(spark, workdir):
     _, store, pages, vocab = _setup(spark, workdir)
     failed = pages.withColumns({"status": F.lit(503), "results": F.lit(None).cast(pages.schema["results"].dataType)})

@@ -86,7 +86,7 @@ def test_refresh_stream_waits_for_complete_runs(spark, workdir):
     assert job.late_pages().count() == 0
 
 
-def test_refresh_stream_reports_pages_after_their_run(spark, workdir):
+def test_refresh_stream_merges_pages_after_their_run(spark, workdir):
     store = Store(spark, f"{workdir}/store")
     job = RefreshStream(spark, f"{workdir}/landing", f"{workdir}/work", store, VOCAB,
                         lateness_seconds=60)
@@ -96,6 +96,9 @@ def test_refresh_stream_reports_pages_after_their_run(spark, workdir):
     job.run()
     late = job.late_pages().select("snapshot_id", "page").collect()
     assert [(r["snapshot_id"], r["page"]) for r in late] == [(1, 2)]
+    job.flush()
+    # page 2 makes page 3 reachable too
+    assert sorted(r["title"] for r in store.read("jobs").collect()) == ["A1", "A2", "A3", "B1"]
 
 
 def test_clean_stream_cleans_whole_snapshots(spark, workdir):
@@ -111,7 +114,6 @@ def test_clean_stream_cleans_whole_snapshots(spark, workdir):
     job.run()
     raw.where("snapshot_id = 10 AND ingest_seq = 1").write.mode("append").parquet(job.landing)
     job.run()
-    assert job._staged() is not None
     raw.where("snapshot_id = 11").write.mode("append").parquet(job.landing)
     job.run()
     job.run()
@@ -120,3 +122,21 @@ def test_clean_stream_cleans_whole_snapshots(spark, workdir):
     want = sorted(map(tuple, clean_postings(raw, VOCAB).collect()), key=str)
     assert got == want
     assert job.result().where(F.col("snapshot_id") == 10).count() == 1
+
+
+def test_clean_stream_takes_rows_that_land_after_their_snapshot_was_cleaned(spark, workdir):
+    rows = [
+        (1, 10, "Dev", "Acme", "Berlin", None, None, "0", None, None, "Python"),
+        (2, 10, "Dev", "Acme", "Berlin", None, None, "0", None, None, "SQL"),
+        (3, 11, "Ops", "Acme", "Berlin", None, None, "0", None, None, "AWS"),
+        (4, 10, "Ops", "Acme", "Berlin", None, None, "0", None, None, "SQL"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_POSTING_SCHEMA)
+    job = CleanStream(spark, f"{workdir}/landing", f"{workdir}/work", VOCAB)
+    for part in ("ingest_seq = 2", "ingest_seq = 3", "ingest_seq IN (1, 4)"):
+        raw.where(part).write.mode("append").parquet(job.landing)
+        job.run()
+    assert sorted(r["ingest_seq"] for r in job.result().collect()) == [1, 4]
+    job.flush()
+    got = sorted(map(tuple, job.result().collect()), key=str)
+    assert got == sorted(map(tuple, clean_postings(raw, VOCAB).collect()), key=str)
