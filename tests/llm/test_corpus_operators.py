@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobscope.llm import decontaminate, jaccard_join, licences, quality, secrets
 from jobscope.llm.chat import fold_events, render, transcript_digests
 from jobscope.llm.components import connected_components
@@ -108,6 +109,17 @@ def test_near_duplicates(documents, rows, empty, monkeypatch, cell):
         assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, far = [*words[:90], *"abcdefghij"], [*words[:80], *"klmnopqrstuvwxyzabcd"]
+    rows = [(i, " ".join(t), "", "", "") for i, t in enumerate([words, near, far])]
+    first, second, third = (shingles(t, 5) for _, t, *_ in rows)
+    assert 0.8 <= len(first & second) / len(first | second) < 0.85 and len(first & third) / len(first | third) < 0.8
+    documents = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, documents, "").collect()} == {0, 2}
+    assert {r.component_id for r in jaccard_join.near_duplicates(documents).collect()} == {0, 1, 2}
+
+
 def test_connected_components(spark):
     rng = random.Random(4)
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
