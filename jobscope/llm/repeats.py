@@ -2,7 +2,7 @@
 
 Suffixes are sorted only as far as the threshold, by radix passes over hash
 digits; groups of one are dropped after each pass, and what is still equal after
-the last pass is repeated.
+the last pass is repeated.  Equal texts take part as one, with the number of copies.
 
 The first digit of a suffix is its anchor: of all ``DIGIT``-byte strings inside its
 first ``WINDOW`` bytes, the one with the least hash.  Neighbouring suffixes mostly
@@ -76,13 +76,14 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, full: bool) -> tuple[np.n
 
 
 def _ask_first(owners: int):
-    """Messages of the first pass: each anchor once (4 bytes of its hash), with the runs that have it."""
+    """Messages of the first pass: 4 bytes of each run's anchor hash, and its place; a start of a text with copies is inverted (below 0)."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("text_key").to_numpy()
+            keys, copies = batch.column("text_key").to_numpy(), batch.column("copies").to_numpy()
             for done, data, sizes in blocks(batch):
                 text, start, _, digit, _ = anchored_runs(data, sizes, full=False)
+                start = np.where(copies[done + text] > 1, ~start, start)
                 order = np.argsort(digit, kind="stable")
                 key, start, digit = keys[done + text[order]], start[order].astype(np.int32), digit[order]
                 owner = _owner(digit, owners)
@@ -102,8 +103,9 @@ def _answer_first(messages: pd.DataFrame) -> pd.DataFrame:
     digits, keys, starts = (np.frombuffer(b"".join(messages[c]), kind) for c, kind in (("digits", np.uint32), ("keys", np.int64), ("starts", np.int32)))
     order = np.argsort(digits, kind="stable")
     same = digits[order][1:] == digits[order][:-1]
-    repeated = order[np.append(same, False) | np.append(False, same)]
-    return pd.DataFrame({"text_key": keys[repeated], "start": starts[repeated]})
+    repeated = starts < 0
+    repeated[order[np.append(same, False) | np.append(False, same)]] = True
+    return pd.DataFrame({"text_key": keys[repeated], "start": np.where(starts < 0, ~starts, starts)[repeated]})
 
 
 def _expand(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -187,20 +189,28 @@ def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_key": frame["text_key"], "n_removed": [c[0] for c in cut], "n_spans": [c[1] for c in cut], "kept": [c[2] for c in cut]})
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each text of (text_key, text) once, with its number of ``copies``; only those that have any are shuffled."""
+    copied = stored(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("text_key"), "copied-texts")
+    marked = mark_members(texts, F.col("text_key"), copied, "copied")
+    single = marked.where("NOT copied").select("text_key", "text", F.lit(1).cast("long").alias("copies"))
+    return single.unionByName(marked.where("copied").groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """What is left of each distinct text with repeated strings: text_key, n_removed, n_spans, kept (bytes).
 
     ``texts`` has text_key (long, equal for equal texts) and text (bytes); a text
     that occurs twice repeats all its strings.
     """
+    once = distinct_texts(texts)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    asked = texts.mapInArrow(_ask_first(size // FIRST_BYTES + 1), "owner long, digits binary, keys binary, starts binary")
+    asked = once.mapInArrow(_ask_first(size // FIRST_BYTES + 1), "owner long, digits binary, keys binary, starts binary")
     suspected = asked.groupBy("owner").applyInPandas(_answer_first, "text_key long, start int")
     suspected = stored(suspected, "suspected-runs")
     places = suspected.groupBy("text_key").agg(F.collect_list("start").alias("places"))
-    marked = mark_members(texts, F.col("text_key"), suspected.select("text_key"), "suspect").where("suspect").select("text_key", "text")
-    once = marked.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    joined = stored(once.join(places, "text_key"), "suspected-texts")
+    marked = mark_members(once, F.col("text_key"), suspected.select("text_key"), "suspect").where("suspect").select("text_key", "text", "copies")
+    joined = stored(marked.join(places, "text_key"), "suspected-texts")
     size = joined.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     columns = "owner long, hashes binary, counts binary, several binary, runs binary, keys binary, starts binary"
     found = joined.mapInArrow(_ask_last(size // LAST_BYTES + 1), columns).groupBy("owner").applyInPandas(_answer_last, "text_key long, stretch long")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobscope.llm import decontaminate, jaccard_join, licences, quality, secrets
+from jobscope.llm import decontaminate, jaccard_join, licences, quality, repeats, secrets
 from jobscope.llm.chat import fold_events, render, transcript_digests
 from jobscope.llm.components import connected_components
 from jobscope.llm.exact_dedup import exact_duplicates, keep_first_copies
@@ -145,6 +145,16 @@ def test_repeated_passages(documents, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
+    tables, write = {}, repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, label: tables.setdefault(label, write(df, label)))
+    text = " ".join(random.Random(5).choices(WORDS, k=300))
+    documents = spark.createDataFrame([(i, text, "", "", "") for i in range(40)], SCHEMA)
+    assert {r.n_removed for r in remove_repeats(documents).collect()} == {len(text)}
+    runs = tables["suspected-runs"]
+    assert runs.count() == runs.distinct().count() > 0
+
+
 def test_benchmark_items_are_found(spark, documents, empty):
     rng = random.Random(9)
     item = rng.choices(WORDS, k=40)
