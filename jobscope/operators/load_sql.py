@@ -109,10 +109,10 @@ FROM nj n"""
 
 LOAD_TABLES_SQL = final_jobs_sql(CLEAN_POSTINGS_SQL)
 
-_PAGE_RAW = f"""(SELECT ingest_rank AS ingest_seq, snapshot_id, title, company, location, salary_min, salary_max,
+PAGE_RAW_SQL = f"""(SELECT ingest_rank AS ingest_seq, snapshot_id, title, company, location, salary_min, salary_max,
   salary_is_predicted, created, category, description FROM ({INGEST_RESULT_PAGES_SQL})) AS raw"""
 
-REFRESH_DATASET_SQL = final_jobs_sql(clean_sql(_PAGE_RAW))
+REFRESH_DATASET_SQL = final_jobs_sql(clean_sql(PAGE_RAW_SQL))
 
 WRITE_RAW_CSV_SQL = "SELECT snapshot_id, count(*) AS rows_written FROM raw_postings GROUP BY snapshot_id"
 

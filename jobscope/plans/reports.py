@@ -18,14 +18,17 @@ from jobscope.functions.skills import skill_list_literal, vocabulary_from_terms
 from jobscope.operators import analytics as A
 from jobscope.operators import briefing as B
 from jobscope.operators import clean as C
+from jobscope.operators import employers as E
 from jobscope.operators import gap as G
 from jobscope.operators import load as L
 from jobscope.operators import paging as P
 from jobscope.operators import quality as Q
+from jobscope.operators import runs as RU
+from jobscope.operators import vocabulary as V
 from jobscope.plans.clean_stage import run_clean_stage
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
-from jobscope.plans.refresh import run_ingest_stage
+from jobscope.plans.refresh import as_raw_postings, run_ingest_stage
 from jobscope.session import materialise, scratch_path
 from jobscope.sources import csv as CSV
 from jobscope.sources.tables import Store, read_table, register_views
@@ -248,6 +251,11 @@ def salary_bands_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return A.salary_bands_by_city(_t(spark, folder, "jobs"))
 
 
+def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Employers stored under several spellings, with their jobs."""
+    return E.company_name_variants(_t(spark, folder, "companies"), _t(spark, folder, "jobs"))
+
+
 def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Register the stored tables for SQL; one row per table."""
     return register_views(spark, *_store(spark, folder))
@@ -356,6 +364,33 @@ def scan_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.read_clean_csv(spark, out)
 
 
+# Collection runs ----------------------------------------------------------
+
+
+def posting_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """When every advertised job first and last appeared, and whether it is still open."""
+    return RU.posting_lifetimes(_t(spark, folder, "result_pages"))
+
+
+def skill_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How each default skill's share of the postings changes over the runs."""
+    pages, vocabulary = _t(spark, folder, "result_pages"), _vocab(spark, folder)
+    clean = C.clean_postings(as_raw_postings(P.ingest_result_pages(pages)), vocabulary)
+    return RU.skill_trends(clean, pages, vocabulary)
+
+
+def skill_demand_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs per skill and the run that first loaded them."""
+    return RU.skill_demand_by_run(*_store(spark, folder)[1:], _t(spark, folder, "job_loads"))
+
+
+def vocabulary_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs and companies that each term outside the default vocabulary would add."""
+    default = _vocab(spark, folder)
+    extra = vocabulary_from_terms(_t(spark, folder, "skill_terms").where(~F.col("is_default")), default_only=False)
+    return V.vocabulary_gain(materialise(V.term_mentions(_t(spark, folder, "raw_postings"), default, extra)), extra)
+
+
 # Loading ------------------------------------------------------------------
 
 

@@ -118,6 +118,14 @@ JOB_SKILLS_SCHEMA = T.StructType(
     ]
 )
 
+JOB_LOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("job_id", T.LongType()),
+        T.StructField("first_snapshot", T.LongType()),
+    ]
+)
+"""The collection run that first loaded each stored job."""
+
 SKILL_TERMS_SCHEMA = T.StructType(
     [
         T.StructField("term_order", T.IntegerType()),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobscope.schemas import (
+    JOB_LOADS_SCHEMA,
     JOB_SKILLS_SCHEMA,
     JOBS_SCHEMA,
     COMPANIES_SCHEMA,
@@ -28,6 +29,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "companies": COMPANIES_SCHEMA,
     "jobs": JOBS_SCHEMA,
     "job_skills": JOB_SKILLS_SCHEMA,
+    "job_loads": JOB_LOADS_SCHEMA,
 }
 
 

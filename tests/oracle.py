@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("result_pages", "raw_postings", "companies", "jobs", "job_skills", "skill_terms")
+TABLES = ("result_pages", "raw_postings", "companies", "jobs", "job_skills", "job_loads", "skill_terms")
 
 
 def data_root() -> str:

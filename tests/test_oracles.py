@@ -11,6 +11,7 @@ from jobscope.operators import gap_sql as GS
 from jobscope.operators import load_sql as LS
 from jobscope.operators import paging_sql as PS
 from jobscope.operators import quality_sql as QS
+from jobscope.operators import runs_sql as RS
 from jobscope.plans import reports as R
 from oracle import assert_same, data_root, duck
 
@@ -75,6 +76,11 @@ CASES = {
     "write_tables": (R.write_tables, LS.WRITE_TABLES_SQL),
     "load_tables": (R.load_tables, LS.LOAD_TABLES_SQL),
     "refresh_dataset": (R.refresh_dataset, LS.REFRESH_DATASET_SQL),
+    "company_name_variants": (R.company_name_variants, RS.COMPANY_NAME_VARIANTS_SQL),
+    "posting_lifetimes": (R.posting_lifetimes, RS.POSTING_LIFETIMES_SQL),
+    "skill_trends": (R.skill_trends, RS.SKILL_TRENDS_SQL),
+    "skill_demand_by_run": (R.skill_demand_by_run, RS.SKILL_DEMAND_BY_RUN_SQL),
+    "vocabulary_gain": (R.vocabulary_gain, RS.VOCABULARY_GAIN_SQL),
     "write_raw_csv": (R.write_raw_csv, LS.WRITE_RAW_CSV_SQL),
     "scan_raw_csv": (R.scan_raw_csv, LS.SCAN_RAW_CSV_SQL),
     "write_clean_csv": (R.write_clean_csv, LS.WRITE_CLEAN_CSV_SQL),
