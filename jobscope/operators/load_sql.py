@@ -84,8 +84,8 @@ UNION ALL SELECT 'job_skills', (SELECT count(*) FROM job_skills), (SELECT count(
   (SELECT count(*) FROM job_skills) + (SELECT count(*) FROM np)"""
 
 
-def final_jobs_sql(clean: str) -> str:
-    """The final job rows after loading ``clean`` into the stored tables."""
+def final_jobs_sql(clean: str, with_id: bool = False) -> str:
+    """The final job rows after loading ``clean`` into the stored tables; new jobs have no id yet."""
     return f"""WITH {_ctes(clean)},
 stored AS (
   SELECT j.job_id, co.company_name, j.title, j.location, j.salary_min, j.salary_max, j.has_salary_data,
@@ -94,13 +94,13 @@ stored AS (
 stored_skills AS (
   SELECT job_id, skill_name FROM job_skills
   UNION SELECT job_id, skill_name FROM np WHERE job_id IS NOT NULL)
-SELECT s.company_name, s.title, s.location, s.salary_min, s.salary_max, s.has_salary_data,
+SELECT {"s.job_id, " if with_id else ""}s.company_name, s.title, s.location, s.salary_min, s.salary_max, s.has_salary_data,
   s.salary_is_predicted, s.created_date, s.category,
   coalesce((SELECT list_sort(list(DISTINCT x.skill_name)) FROM stored_skills x WHERE x.job_id = s.job_id),
            []::VARCHAR[]) AS skills
 FROM stored s
 UNION ALL
-SELECT n.company, n.title, n.location, n.salary_min, n.salary_max, n.has_salary_data,
+SELECT {"NULL, " if with_id else ""}n.company, n.title, n.location, n.salary_min, n.salary_max, n.has_salary_data,
   {_FLAG.replace("salary_is_predicted", "n.salary_is_predicted")}, {_DATE.replace("created", "n.created")}, n.category,
   coalesce((SELECT list_sort(list(DISTINCT x.skill_name)) FROM np x
             WHERE x.job_id IS NULL AND x.company = n.company AND x.title = n.title), []::VARCHAR[])

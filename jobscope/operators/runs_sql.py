@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from jobscope.functions.names import LEGAL_FORMS, WHITE_SPACE
-from jobscope.operators.clean_sql import clean_sql, deduped_sql, hits_sql, terms_sql
-from jobscope.operators.load_sql import PAGE_RAW_SQL
+from jobscope.operators.clean_sql import CLEAN_POSTINGS_SQL, clean_sql, deduped_sql, hits_sql, terms_sql
+from jobscope.operators.load_sql import PAGE_RAW_SQL, final_jobs_sql
 
 _FORMS = ", ".join(f"'{form}'" for form in LEGAL_FORMS)
 
@@ -21,6 +21,20 @@ SELECT name_key, list_sort(list(DISTINCT company_name)) AS company_names,
   (SELECT count(*) FROM jobs j JOIN n m ON j.company_id = m.company_id WHERE m.name_key = n.name_key) AS jobs
 FROM n GROUP BY name_key HAVING count(DISTINCT company_name) > 1"""
 
+CONSOLIDATE_STORE_SQL = f"""WITH j AS (
+  SELECT *, {name_key_sql("company_name")} AS employer FROM ({final_jobs_sql(CLEAN_POSTINGS_SQL, with_id=True)}) WHERE company_name IS NOT NULL),
+s AS (SELECT employer, company_name, row_number() OVER (PARTITION BY employer ORDER BY count(*) DESC, company_name) AS place
+      FROM j GROUP BY employer, company_name),
+r AS (SELECT j.*, row_number() OVER (PARTITION BY j.employer, j.title ORDER BY s.place, j.job_id NULLS LAST) AS rank
+      FROM j JOIN s ON s.employer = j.employer AND s.company_name = j.company_name),
+c AS (SELECT *, CASE WHEN isnan(salary_min) THEN NULL ELSE salary_min END AS low FROM r WHERE rank = 1)
+SELECT s.company_name, c.title, nullif(c.location, 'NaN') AS location, c.low AS salary_min,
+  CASE WHEN isnan(c.salary_max) THEN NULL ELSE c.salary_max END AS salary_max, c.low IS NOT NULL AS has_salary_data,
+  CASE WHEN c.salary_is_predicted AND c.low IS NULL THEN NULL ELSE c.salary_is_predicted END AS salary_is_predicted,
+  c.created_date, nullif(c.category, 'NaN') AS category,
+  (SELECT list_sort(list_distinct(flatten(list(r.skills)))) FROM r WHERE r.employer = c.employer AND r.title = c.title) AS skills
+FROM c JOIN s ON s.employer = c.employer AND s.place = 1"""
+
 _RUNS = """SELECT r.snapshot_id, min(p.fetched_at) AS seen_at, row_number() OVER (ORDER BY r.snapshot_id) AS number
 FROM (SELECT DISTINCT snapshot_id FROM c) r JOIN result_pages p ON p.snapshot_id = r.snapshot_id GROUP BY r.snapshot_id"""
 

@@ -70,6 +70,12 @@ def as_raw_postings(ingested: DataFrame) -> DataFrame:
     return ingested.select(F.col("ingest_rank").alias("ingest_seq"), "snapshot_id", *RAW_COLUMNS)
 
 
+def clean_pages(pages: DataFrame, vocabulary: Sequence[str], folder: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Ingest and clean landed pages, writing the snapshots and reports of both stages; the clean rows."""
+    raw = as_raw_postings(run_ingest_stage(pages, folder, max_pages))
+    return run_clean_stage(raw, vocabulary, folder).clean
+
+
 def refresh_dataset(
     pages: DataFrame,
     vocabulary: Sequence[str],
@@ -80,10 +86,7 @@ def refresh_dataset(
     """Run the whole refresh of ``pages`` into ``store``; outputs in a new folder under ``workdir``."""
     spark = pages.sparkSession
     folder = f"{workdir}/refresh-{uuid.uuid4().hex[:12]}"
-    raw = as_raw_postings(run_ingest_stage(pages, folder, max_pages))
-
-    clean = run_clean_stage(raw, vocabulary, folder).clean
-
+    clean = clean_pages(pages, vocabulary, folder, max_pages)
     result = load_into_store(clean, store, rejects_path=f"{folder}/rejects", materialised=True)
     write_snapshots(result.summary, f"{folder}/load_summary")
     return RefreshResult(

@@ -26,6 +26,7 @@ from jobscope.operators import quality as Q
 from jobscope.operators import runs as RU
 from jobscope.operators import vocabulary as V
 from jobscope.plans.clean_stage import run_clean_stage
+from jobscope.plans.consolidate import consolidate_store as run_consolidation
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
 from jobscope.plans.refresh import as_raw_postings, run_ingest_stage
@@ -461,6 +462,14 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stored_job_view(store)
 
 
+def consolidate_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every raw snapshot into a copy of the store and put it in order; the jobs that remain."""
+    store = _seeded_store(spark, folder)
+    load_into_store(_clean(spark, folder), store)
+    run_consolidation(store)
+    return stored_job_view(store)
+
+
 def refresh_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a copy of the store from the landed pages; the final jobs."""
     store = _seeded_store(spark, folder)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -22,12 +21,10 @@ VERSIONS_SCHEMA = "snapshot_id bigint, version string"
 
 def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The Parquet table at ``path``, or None while nothing was written there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:

@@ -1,14 +1,22 @@
 """Parquet tables: the input folders and the insert-only store.
 
 A table lives at ``{folder}/{name}.parquet`` (a file or a folder of part
-files).  The store keeps ``companies``, ``jobs`` and ``job_skills`` there
-and only ever appends; readers always pass the fixed schema.
+files).  The store keeps ``companies``, ``jobs`` and ``job_skills`` there;
+readers always pass the fixed schema.
+
+A load only appends to the store.  Work that changes stored rows writes all
+tables anew into a version folder of its own and publishes it when complete,
+so the tables switch together, a job stopped midway leaves the last version in
+use, and earlier versions stay readable.  One job at a time may write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.schemas import (
@@ -21,6 +29,7 @@ from jobscope.schemas import (
     SKILL_TERMS_SCHEMA,
     STORE_SCHEMAS,
 )
+from jobscope.sources.snapshots import read_or_none
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "result_pages": RESULT_PAGE_SCHEMA,
@@ -45,6 +54,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+PUBLISHED_SCHEMA = "version string"
+
+ADDED_KEYS = {"companies": ["company_id"], "jobs": ["job_id"], "job_skills": ["job_id", "skill_name"]}
+"""What names a row that a load added, by table."""
+
+
 class Store:
     """The stored ``companies``, ``jobs`` and ``job_skills`` under one folder."""
 
@@ -54,8 +69,36 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def _published(self) -> str | None:
+        published = read_or_none(self.spark, f"{self.folder}/published", PUBLISHED_SCHEMA)
+        return published.agg(F.max("version")).first()[0] if published is not None else None
+
     def path(self, name: str) -> str:
-        return table_path(self.folder, name)
+        """Where a table of the current version lies."""
+        version = self._published()
+        return table_path(f"{self.folder}/{version}" if version else self.folder, name)
+
+    def draft(self) -> Store:
+        """An empty new version; nobody reads it before it is published."""
+        last = self._published()
+        number = int(last.split("-")[1]) + 1 if last else 1
+        return Store(self.spark, f"{self.folder}/version-{number:09d}-{uuid.uuid4().hex[:12]}")
+
+    def publish(self, draft: Store) -> None:
+        """Make a complete draft the current version."""
+        row = self.spark.createDataFrame([(draft.folder.rpartition("/")[2],)], PUBLISHED_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.folder}/published")
+
+    def added(self, name: str) -> DataFrame | None:
+        """The rows of a table that recorded loads added: source, first run and key."""
+        keys = [f for f in STORE_SCHEMAS[name].fields if f.name in ADDED_KEYS[name]]
+        schema = StructType([*keys]).add("source", "string").add("first_snapshot", "long")
+        return read_or_none(self.spark, self.path(f"added_{name}"), schema)
+
+    def record_added(self, name: str, rows: DataFrame, source: str) -> None:
+        """Record rows, with their ``first_snapshot``, as added by ``source``."""
+        rows = rows.select(*ADDED_KEYS[name], F.lit(source).alias("source"), "first_snapshot")
+        rows.write.mode("append").parquet(self.path(f"added_{name}"))
 
     def exists(self, name: str) -> bool:
         try:
@@ -101,8 +144,6 @@ def register_views(
     ``spark.sql("SELECT * FROM jobs WHERE location = :city", args={"city": "Berlin"})``.
     Returns one row per table with its row count and column names.
     """
-    from pyspark.sql import functions as F
-
     parts = []
     for name, df in (("companies", companies), ("jobs", jobs), ("job_skills", job_skills)):
         df.createOrReplaceTempView(name)

@@ -7,14 +7,16 @@ later than the run's last fetch.  ``flush`` declares the landing folder
 complete and merges the rest.  Runs are merged in ``snapshot_id`` order: one
 that is still incomplete holds back those after it.
 
-A page file that lands after its run was merged opens the run again, and the
-whole run is merged once more.  The store only adds what it lacks, so this
-brings in the late postings and repeats nothing; what was stored before stays,
-such as the attributes of a job that a later run added first.  ``late_pages`` lists such files.
+Every run's clean rows are kept, in their last version.  A page file that lands
+after its run was merged opens the run again: the store is taken back to the
+state before that run, and this run and those after it are merged anew.  So the
+store is always what one refresh of all landed pages would leave, whatever order
+they landed in.  ``late_pages`` lists such files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from jobscope.operators.paging import MAX_PAGES
-from jobscope.plans.refresh import refresh_dataset
-from jobscope.schemas import RESULT_PAGE_SCHEMA
-from jobscope.sources.snapshots import read_or_none
+from jobscope.plans.load_store import holds_runs_from, load_into_store, replay_runs
+from jobscope.plans.refresh import clean_pages
+from jobscope.schemas import CLEAN_POSTING_SCHEMA, RESULT_PAGE_SCHEMA
+from jobscope.sources.snapshots import current_snapshots, read_or_none, replace_snapshots
 from jobscope.sources.tables import Store
 from jobscope.streaming.landing import (
     LEDGER_SCHEMA,
@@ -40,6 +43,9 @@ from jobscope.streaming.landing import (
 
 STAGED_SCHEMA = StructType([*RESULT_PAGE_SCHEMA.fields]).add("batch_id", LongType())
 
+KEPT_SCHEMA = StructType([f for f in CLEAN_POSTING_SCHEMA.fields if f.name != "description"])
+"""The clean rows of a merged run as they are kept: what a load needs."""
+
 ARRIVALS_SCHEMA = f"{LEDGER_SCHEMA}, last_fetch timestamp, last_landing timestamp"
 
 DEFAULT_LATENESS_SECONDS = 7 * 24 * 3600
@@ -67,6 +73,10 @@ class RefreshStream:
     def arrivals(self) -> str:
         return f"{self.workdir}/arrivals"
 
+    @property
+    def clean(self) -> str:
+        return f"{self.workdir}/clean"
+
     @property
     def ledger(self) -> str:
         return f"{self.workdir}/ledger"
@@ -90,10 +100,15 @@ class RefreshStream:
         complete = list(takewhile(lambda run: seal_all or run["complete"], in_order))
         if not complete:
             return
-        pages = self._staged().where(F.col("snapshot_id").isin([run["snapshot_id"] for run in complete]))
-        refresh_dataset(
-            pages.drop("batch_id"), self.vocabulary, self.store, f"{self.workdir}/runs", self.max_pages
-        )
+        runs = [run["snapshot_id"] for run in complete]
+        pages = self._staged().where(F.col("snapshot_id").isin(runs)).drop("batch_id")
+        clean = clean_pages(pages, self.vocabulary, f"{self.workdir}/runs/{uuid.uuid4().hex}", self.max_pages)
+        replace_snapshots(clean.drop("description"), self.clean)
+        if holds_runs_from(self.store, self.workdir, runs[0]):
+            rows = current_snapshots(self.spark, self.clean, KEPT_SCHEMA).where(F.col("snapshot_id") >= runs[0])
+            replay_runs(rows, self.store, self.workdir, runs[0])
+        else:
+            load_into_store(clean, self.store, materialised=True, source=self.workdir)
         record_units(self.spark, complete, self.ledger)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:

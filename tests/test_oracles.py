@@ -77,6 +77,7 @@ CASES = {
     "load_tables": (R.load_tables, LS.LOAD_TABLES_SQL),
     "refresh_dataset": (R.refresh_dataset, LS.REFRESH_DATASET_SQL),
     "company_name_variants": (R.company_name_variants, RS.COMPANY_NAME_VARIANTS_SQL),
+    "consolidate_store": (R.consolidate_store, RS.CONSOLIDATE_STORE_SQL),
     "posting_lifetimes": (R.posting_lifetimes, RS.POSTING_LIFETIMES_SQL),
     "skill_trends": (R.skill_trends, RS.SKILL_TRENDS_SQL),
     "skill_demand_by_run": (R.skill_demand_by_run, RS.SKILL_DEMAND_BY_RUN_SQL),

@@ -101,6 +101,36 @@ def test_refresh_stream_merges_pages_after_their_run(spark, workdir):
     assert sorted(r["title"] for r in store.read("jobs").collect()) == ["A1", "A2", "A3", "B1"]
 
 
+def test_refresh_stream_equals_the_batch_for_any_landing_order(spark, workdir):
+    def job_page(run, no, title, city, text, landed):
+        results = [(title, ("Acme",), (city,), None, None, "0", "2026-07-09T10:00:00Z", ("IT",), text)]
+        return page(run, "a", 0, no, results, run * 60 * 24 * 30, landed)
+
+    # Made up: page 2 of run 1 and all of run 2 land after run 3 was merged.
+    pages = [
+        job_page(1, 1, "Clerk", "Köln", "SQL", 1), job_page(3, 1, "Dev", "Berlin", "Python", 2), job_page(3, 2, "Ops", "Berlin", "AWS", 3),
+        job_page(1, 2, "Dev", "Bonn", "SQL", 60 * 24 * 200), job_page(2, 1, "Ops", "Ulm", "no skills", 60 * 24 * 201),
+    ]
+    store = Store(spark, f"{workdir}/store")
+    job = RefreshStream(spark, f"{workdir}/landing", f"{workdir}/work", store, VOCAB)
+    land(spark, pages[:3], job.landing)
+    job.run()
+    job.flush()
+    before = {r["title"]: (r["job_id"], r["location"]) for r in store.read("jobs").collect()}
+    assert before["Dev"][1] == before["Ops"][1] == "Berlin"
+    for late in pages[3:]:
+        land(spark, [late], job.landing)
+        job.run()
+        job.flush()
+    job.flush()
+    batch = Store(spark, f"{workdir}/batch_store")
+    refresh_dataset(spark.createDataFrame(pages, RESULT_PAGE_SCHEMA), VOCAB, batch, f"{workdir}/batch")
+    got = sorted(map(tuple, stored_job_view(store).collect()), key=str)
+    assert got == sorted(map(tuple, stored_job_view(batch).collect()), key=str)
+    after = {r["title"]: (r["job_id"], r["location"]) for r in store.read("jobs").collect()}
+    assert after == {"Clerk": before["Clerk"], "Dev": (before["Dev"][0], "Bonn"), "Ops": (before["Ops"][0], "Ulm")}
+
+
 def test_clean_stream_cleans_whole_snapshots(spark, workdir):
     rows = [
         (1, 10, "Dev", "Acme", "Berlin", None, None, "0", None, None, "Python"),
