@@ -1,24 +1,24 @@
 """Per-company briefing prompts and their batch generation.
 
 Prompts are built for every eligible company in one projection over the
-gap table.  Generation calls a caller-supplied function (a hosted model in
-production, a deterministic stub in tests) from ``mapInPandas``, keyed by
-the SHA-256 of the prompt: prompts already answered in the results table
-are not sent again, and the new answers are written before anything reads
-them, because a model is not repeatable across task retries.
+gap table.  Generation calls a function of the caller's (a hosted model, say)
+from a set number of tasks and stores every answer with the lists it rests on, so
+a company whose lists have not changed is never asked about twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import missing_skills
+from jobscope.functions.skills import skills_in
 from jobscope.operators.gap import company_skill_sets, market_column
+from jobscope.sources.snapshots import read_or_none
 
 PROMPT_TEMPLATE = (
     "You are preparing a short hiring briefing for an executive. "
@@ -63,65 +63,114 @@ def briefing_prompts(companies: DataFrame, jobs: DataFrame, job_skills: DataFram
     )
 
 
-RESULT_SCHEMA = "prompt_key string, company_name string, insight string, error string"
+INPUTS = ("company_name", "company_text", "market_text", "missing_text")
+"""What a briefing depends on; it is kept while these stay the same, whatever the prompt's wording."""
+
+ANSWERS_SCHEMA = (
+    "company_name string, company_text string, market_text string, missing_text string, "
+    "briefing string, error string, asked_at timestamp"
+)
+
+SECTIONS = ("Hiring Focus", "Market Comparison", "Recommendation", "Strategic Risk")
+
+TASKS = 8
+"""Calls made at the same time, unless the caller sets another number."""
+
+
+def offline_briefing(prompt: str) -> str:
+    """A briefing put together from the prompt's own lists, for use without a text model."""
+    found = re.search(r"(?s)\nCompany: (.*)\nCompany skills: (.*)\nMarket skills: (.*)\nMissing skills: (.*)$", prompt)
+    if not found:
+        raise ValueError("the prompt holds no skill lists")
+    company, own, market, missing = found.groups()
+    first = ", ".join(missing.split(", ")[:3])
+    if missing == EMPTY_MISSING:
+        gap = "No skill on the market list is absent from its postings."
+        step = "Keep the present range of skills and review the postings whenever the market list changes."
+        risk = "The main danger is standing still: a profile that matches the market today can fall behind without notice."
+    else:
+        gap = f"The market list also names skills that none of its postings mention, among them {first}."
+        step = (
+            f"Start with {first}. Decide for each whether present staff can learn it or a new position should ask for it, "
+            "and name it in the next postings so that suitable people can find them."
+        )
+        risk = "If the gap stays open, competitors that already ask for these skills will reach the same candidates first."
+    parts = (
+        f"{company} asks for {own} in its job postings. These are the skills its teams rely on, and new staff are expected to bring them along.",
+        f"{gap} The comparison rests on stored postings only, so work done without a posting does not show here.",
+        step,
+        f"{risk} Projects then depend on outside help or start late, and knowledge stays with a few people. "
+        "Postings describe intentions and not results, so check these points with the team leads before money is committed.",
+    )
+    return "\n\n".join(f"{title}\n{text}" for title, text in zip(SECTIONS, parts, strict=True))
+
+
+def _answer(generate: Callable[[str], str | None], prompt: str) -> tuple[str | None, str | None]:
+    """The briefing or what went wrong; no failure reaches the other companies."""
+    try:
+        text = str(generate(prompt) or "").strip()
+        text.encode()
+        return (text, None) if text else (None, "the model gave no text")
+    except Exception as problem:
+        return None, f"{type(problem).__name__}: {problem}".encode(errors="replace").decode()
 
 
-def _generator(generate: Callable[[str], str]):
+def _ask(generate: Callable[[str], str | None]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            insights, errors = [], []
-            for prompt in pdf["prompt"]:
-                try:
-                    answer = generate(prompt)
-                    insights.append(None if answer is None else str(answer).strip())
-                    errors.append("no answer" if answer is None else None)
-                except Exception as exc:
-                    insights.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {
-                    "prompt_key": pdf["prompt_key"],
-                    "company_name": pdf["company_name"],
-                    "insight": insights,
-                    "error": errors,
-                }
+        for batch in batches:
+            answers = [_answer(generate, prompt) for prompt in batch.pop("prompt")]
+            yield batch.assign(
+                briefing=[text for text, _ in answers], error=[problem for _, problem in answers], asked_at=pd.Timestamp.now("UTC")
             )
 
     return run
 
 
-def _read_results(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(RESULT_SCHEMA).parquet(path)
-        df.inputFiles()
-        return df
-    except AnalysisException:
-        return None
-
-
 def generate_briefings(
-    prompts: DataFrame, generate: Callable[[str], str], results_path: str
+    prompts: DataFrame, path: str, generate: Callable[[str], str | None] = offline_briefing, tasks: int = TASKS
 ) -> DataFrame:
-    """Answer every prompt once, reusing stored answers for unchanged prompts.
+    """A briefing for every row of ``briefing_prompts``, kept in the table at ``path``.
 
-    Returns ``(company_name, prompt, insight, error)`` for all prompts.
-    Failed calls are stored with their error and retried on the next run.
+    ``generate`` turns a prompt into text; it is called from ``tasks`` tasks at a
+    time, for companies only whose ``INPUTS`` have no stored briefing yet.  A call
+    that fails or gives no text is stored with its error and made again in the next
+    run.  Returns ``(company_name, briefing, error)``.
+
+    Answers are written before anything reads them, since a model does not repeat
+    itself.  A task that is lost is asked again as a whole.
     """
     spark = prompts.sparkSession
-    keyed = prompts.withColumn("prompt_key", F.sha2(F.col("prompt"), 256))
-    stored = _read_results(spark, results_path)
-    todo = keyed
+    stored = read_or_none(spark, path, ANSWERS_SCHEMA)
+    todo = prompts
     if stored is not None:
-        answered = stored.where(F.col("error").isNull()).select("prompt_key")
-        todo = keyed.join(answered, "prompt_key", "left_anti")
-    fresh = todo.select("prompt_key", "company_name", "prompt").mapInPandas(
-        _generator(generate), RESULT_SCHEMA
-    )
-    fresh.write.mode("append").parquet(results_path)
-    results = spark.read.schema(RESULT_SCHEMA).parquet(results_path)
-    latest = results.groupBy("prompt_key").agg(
-        F.max_by(F.struct("insight", "error"), F.col("error").isNull()).alias("r")
+        todo = prompts.join(stored.where(F.col("briefing").isNotNull()), list(INPUTS), "left_anti")
+    fresh = todo.select(*INPUTS, "prompt").repartition(tasks).mapInPandas(_ask(generate), ANSWERS_SCHEMA)
+    fresh.write.mode("append").parquet(path)
+    has_text = F.col("briefing").isNotNull()
+    answers = spark.read.schema(ANSWERS_SCHEMA).parquet(path).groupBy(*INPUTS).agg(
+        F.max(F.struct(has_text.alias("has_text"), "asked_at", "briefing", "error")).alias("last")
     )
-    return keyed.join(latest, "prompt_key", "left").select(
-        "company_name", "prompt", F.col("r.insight").alias("insight"), F.col("r.error").alias("error")
+    return prompts.join(answers, list(INPUTS)).select("company_name", "last.briefing", "last.error")
+
+
+def check_briefings(briefings: DataFrame, prompts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """How each briefing keeps to its prompt, one row per company that has one.
+
+    ``in_order``: the four sections are there, in order.  ``n_words``: its length.
+    ``foreign_skills`` and ``foreign_figures``: vocabulary terms and numbers that the
+    prompt does not hold.
+    """
+    heading = "(?is)" + ".*".join(SECTIONS)
+    both = briefings.where(F.col("briefing").isNotNull()).join(prompts.select("company_name", "prompt"), "company_name")
+    both = both.withColumns({"said": F.lower("briefing"), "given": F.lower("prompt")})
+
+    def figures(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\d+(?:[.,]\d+)*"), F.lit(0))
+
+    return both.select(
+        "company_name",
+        F.regexp_like("briefing", F.lit(heading)).alias("in_order"),
+        F.size(F.regexp_extract_all("briefing", F.lit(r"\S+"), F.lit(0))).alias("n_words"),
+        F.array_except(skills_in(F.col("said"), vocabulary, "token"), skills_in(F.col("given"), vocabulary, "token")).alias("foreign_skills"),
+        F.array_except(figures("briefing"), figures("prompt")).alias("foreign_figures"),
     )

@@ -290,6 +290,11 @@ def briefing_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return B.briefing_prompts(*_store(spark, folder))
 
 
+def generate_briefings(spark: SparkSession, folder: str) -> DataFrame:
+    """A briefing for every eligible company, written by the offline stand-in for a text model."""
+    return B.generate_briefings(briefing_prompts(spark, folder), scratch_path(spark, "briefings"))
+
+
 # Result pages -------------------------------------------------------------
 
 

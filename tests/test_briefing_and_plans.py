@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.functions.skills import vocabulary_from_terms
 from jobscope.operators import briefing as B
 from jobscope.operators import clean as C
 from jobscope.operators import quality as Q
@@ -50,33 +51,56 @@ def test_full_coverage_text(spark):
     assert row["missing_text"] == "None — full coverage"
 
 
-def test_second_run_reuses_answers(spark, workdir):
-    prompts = B.briefing_prompts(*store(spark))
-    path = f"{workdir}/briefings"
-    first = B.generate_briefings(prompts, lambda p: f"  answer {len(p)}  ", path).collect()
-    assert {r["company_name"] for r in first} == {"Acme", "Beta"}
-    assert all(r["insight"].startswith("answer") and r["error"] is None for r in first)
+def briefings(prompts, path, *args):
+    return {r["company_name"]: (r["briefing"], r["error"]) for r in B.generate_briefings(prompts, path, *args).collect()}
 
-    def must_not_run(prompt):
-        raise AssertionError("prompt sent twice")
-
-    again = B.generate_briefings(prompts, must_not_run, path).collect()
-    assert sorted(r["insight"] for r in again) == sorted(r["insight"] for r in first)
 
+def test_unchanged_companies_are_not_asked_again(spark, workdir):
+    def must_not_run(prompt):
+        raise AssertionError("asked twice")
 
-def test_failed_calls_are_recorded_and_retried(spark, workdir):
+    path = f"{workdir}/briefings"
     prompts = B.briefing_prompts(*store(spark))
+    first = briefings(prompts, path, lambda p: f"  answer {len(p)}  ", 2)
+    assert set(first) == {"Acme", "Beta"} and all(t.startswith("answer") and t == t.strip() and e is None for t, e in first.values())
+    assert briefings(prompts, path, must_not_run) == first
+    # The prompt's wording is no input; a company's skills are.
+    reworded = prompts.withColumn("prompt", F.concat("prompt", F.lit("!")))
+    assert briefings(reworded, path, must_not_run) == first
+    grown = reworded.withColumn("company_text", F.when(F.col("company_name") == "Beta", "R").otherwise(F.col("company_text")))
+    assert briefings(grown, path, lambda p: "new") == {"Acme": first["Acme"], "Beta": ("new", None)}
+    assert briefings(prompts, path, must_not_run) == first
+
+
+def test_failed_and_empty_answers_are_errors_and_asked_again(spark, workdir):
     path = f"{workdir}/briefings"
+    prompts = B.briefing_prompts(*store(spark))
 
     def flaky(prompt):
         if "Acme" in prompt:
             raise RuntimeError("quota exceeded")
-        return "ok"
+        return " \n"
+
+    first = briefings(prompts, path, flaky)
+    assert first == {"Acme": (None, "RuntimeError: quota exceeded"), "Beta": (None, "the model gave no text")}
+    broken = briefings(prompts, path, lambda p: None if "Acme" in p else "\ud800")
+    assert broken["Acme"] == (None, "the model gave no text") and broken["Beta"][0] is None and "UnicodeEncodeError" in broken["Beta"][1]
+    assert briefings(prompts, path, lambda p: "fine") == {"Acme": ("fine", None), "Beta": ("fine", None)}
+    assert B.generate_briefings(prompts.limit(0), f"{workdir}/none").count() == 0
 
-    first = {r["company_name"]: r for r in B.generate_briefings(prompts, flaky, path).collect()}
-    assert first["Acme"]["insight"] is None and "quota" in first["Acme"]["error"]
-    second = {r["company_name"]: r for r in B.generate_briefings(prompts, lambda p: "fine", path).collect()}
-    assert second["Acme"]["insight"] == "fine" and second["Beta"]["insight"] == "ok"
+
+def test_offline_briefings_keep_to_their_prompt(spark, workdir):
+    folder = f"{data_root()}/sf0.01"
+    terms = read_table(spark, folder, "skill_terms")
+    prompts = R.briefing_prompts(spark, folder)
+    written = R.generate_briefings(spark, folder)
+    checked = B.check_briefings(written, prompts, vocabulary_from_terms(terms, default_only=False)).collect()
+    assert len(checked) == prompts.count()
+    assert all(r["in_order"] and 140 <= r["n_words"] <= 220 for r in checked)
+    assert not any(r["foreign_skills"] or r["foreign_figures"] for r in checked)
+    poor = spark.createDataFrame([("Acme", "Strategic Risk: learn AWS and COBOL by 2031. Hiring Focus")], "company_name string, briefing string")
+    [row] = B.check_briefings(poor, B.briefing_prompts(*store(spark)), ["AWS", "COBOL"]).collect()
+    assert tuple(row)[1:] == (False, 10, ["COBOL"], ["2031"])
 
 
 def test_approx_counts_within_five_percent(spark):
