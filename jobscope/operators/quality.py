@@ -223,9 +223,10 @@ def _null_violations(df: DataFrame, name: str, column: str) -> DataFrame:
 
 
 def _fk_violations(df: DataFrame, name: str, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    refs = df.select(F.col(column).alias("__ref")).where(F.col("__ref").isNotNull())
+    """Rows that refer to no parent; references are counted per key first, so a frequent one is one row."""
+    refs = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__ref")).agg(F.count(F.lit(1)).alias("n"))
     keys = parent.select(F.col(parent_col).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    return refs.join(keys, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("violations")).select(
+    return refs.join(keys, "__ref", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
         F.lit(name).alias("constraint_name"), "violations"
     )
 

@@ -50,6 +50,17 @@ def replace_snapshots(df: DataFrame, folder: str, fmt: str = "parquet", options:
     listed.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
 
 
+def snapshot_folders(spark: SparkSession, folder: str) -> dict[int | None, str]:
+    """Where the current rows of each snapshot lie, for readers that know nothing of versions.
+
+    Each of these folders holds the plain files of one snapshot.
+    """
+    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions")
+    latest = versions.groupBy("snapshot_id").agg(F.max("version").alias("version")).collect()
+    names = {row["snapshot_id"]: "__HIVE_DEFAULT_PARTITION__" if row["snapshot_id"] is None else row["snapshot_id"] for row in latest}
+    return {row["snapshot_id"]: f"{folder}/rows/version={row['version']}/snapshot_id={names[row['snapshot_id']]}" for row in latest}
+
+
 def current_snapshots(
     spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet", options: dict[str, str] | None = None
 ) -> DataFrame:

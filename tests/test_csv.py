@@ -8,6 +8,7 @@ import math
 from jobscope.operators.clean import clean_postings
 from jobscope.schemas import RAW_POSTING_SCHEMA
 from jobscope.sources.csv import read_clean_csv, read_raw_csv, write_clean_csv, write_raw_csv
+from jobscope.sources.snapshots import snapshot_folders
 
 # Made-up raw rows with the awkward values real exports contain.
 ROWS = [
@@ -55,6 +56,20 @@ def test_rewrite_replaces_only_its_snapshot(spark, workdir):
     assert got == [1, 2, 3]
 
 
+def test_plain_readers_find_each_snapshot_once(spark, workdir):
+    import csv
+
+    folder = f"{workdir}/raw"
+    write_raw_csv(raw(spark), folder)
+    write_raw_csv(raw(spark).where("snapshot_id = 6"), folder)
+    found = {}
+    for snapshot, path in snapshot_folders(spark, folder).items():
+        for name in glob.glob(f"{path}/*.csv"):
+            with open(name, encoding="utf-8-sig", newline="") as file:
+                found.setdefault(snapshot, []).extend(row["ingest_seq"] for row in csv.DictReader(file))
+    assert {k: sorted(v) for k, v in found.items()} == {5: ["1", "2"], 6: ["3", "4"]}
+
+
 def test_clean_round_trip_equals_clean(spark, workdir):
     folder = f"{workdir}/clean"
     clean = clean_postings(raw(spark), ["Python", "SQL", "C#", ".NET"])
