@@ -8,14 +8,16 @@ often each mask occurs.
 Copies are found by tries over whole texts.  Texts are dealt to tasks by their
 beginnings: a beginning shared by more than ``RANGE_BYTES`` of text is made longer
 until it no longer is.  A task puts the texts of one beginning after the other into
-a compressed trie, whose terminals hold the smallest id.  Equal texts of a batch are
-added up before they are sent, so a text with very many copies stays small.
+a compressed trie, whose terminals hold the smallest id.  Of equal texts in a batch
+only the one with the smallest id is sent, so a text with very many copies stays
+small.  Texts travel once; all else is joined by id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, permutations
+from itertools import batched, groupby, permutations
+from operator import itemgetter
 
 import pandas as pd
 import xxhash
@@ -30,7 +32,7 @@ MOST_CAPITALS_PERCENT = 3
 MARKUP = b"#$%&*|"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-BEGINNINGS = (4, 16, 64, 256, 1024, 4096)
+BEGINNINGS = (16, 64, 256, 1024, 4096)
 """Lengths of beginnings by which texts are dealt, in characters; beyond the last, whole texts count."""
 
 RANGE_BYTES = 16 << 20
@@ -39,8 +41,6 @@ RANGE_BYTES = 16 << 20
 MOST_SPLIT = 100_000
 """Beginnings made longer, the largest first; further ones stay as they are and only make larger tries."""
 
-GROUP = ["part", "good", "toxic"]
-
 
 def text_mask(text: str) -> int:
     """Which of the filters A to D a text fails, as bits from 1 for A."""
@@ -57,12 +57,12 @@ def text_mask(text: str) -> int:
 
 
 class Node:
-    """The end of an edge of the trie; ``copies`` is set where a text ends."""
+    """The end of an edge of the trie; ``first`` is the smallest id of the text that ends here, if one does."""
 
-    __slots__ = ("label", "children", "copies", "mask")
+    __slots__ = ("label", "children", "first")
 
     def __init__(self, label: str):
-        self.label, self.children, self.copies, self.mask = label, {}, None, 0
+        self.label, self.children, self.first = label, {}, None
 
 
 def _shared(a: str, b: str) -> int:
@@ -78,7 +78,7 @@ def _shared(a: str, b: str) -> int:
 
 
 class TextTrie:
-    """A compressed trie of whole texts with the ids of their copies, counted by group."""
+    """A compressed trie of whole texts with the smallest id of each."""
 
     def __init__(self):
         self.root = Node("")
@@ -98,27 +98,19 @@ class TextTrie:
             node, at = child, at + len(child.label)
         return node
 
-    def add(self, text: str, group: tuple, least: int, firsts: int, n: int) -> None:
-        """Add ``n`` copies of a text; ``firsts`` of them have the id ``least``, the others larger ones."""
+    def add(self, text: str, i: tuple[int, int]) -> None:
+        """Add a text with its id (and key)."""
         node = self._terminal(text)
-        if node.copies is None:
-            node.copies, node.mask = {}, text_mask(text)
-        known, known_firsts, total = node.copies.get(group, (least, 0, 0))
-        firsts = (firsts if least <= known else 0) + (known_firsts if known <= least else 0)
-        node.copies[group] = min(least, known), firsts, total + n
-
-    def masks(self) -> Iterator[tuple[tuple, int, int]]:
-        """(group, mask, documents); copies of a text with a smaller id fail the last filter too."""
+        node.first = i if node.first is None else min(i, node.first)
+
+    def firsts(self) -> Iterator[tuple[int, int]]:
+        """The smallest id (and its key) of every text."""
         waiting = [self.root]
         while waiting:
             node = waiting.pop()
             waiting += node.children.values()
-            if node.copies:
-                first = min(least for least, _, _ in node.copies.values())
-                for group, (least, firsts, n) in node.copies.items():
-                    kept = firsts if least == first else 0
-                    yield group, node.mask, kept
-                    yield group, node.mask | 1 << 4, n - kept
+            if node.first is not None:
+                yield node.first
 
 
 def heavy_beginnings(texts: DataFrame) -> set[tuple[int, int]]:
@@ -144,42 +136,57 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def mask_counts(documents: DataFrame) -> DataFrame:
-    """(part, good, toxic, mask, n): how many documents of each group fail which filters.
+def first_copies(texts: DataFrame) -> DataFrame:
+    """``(id, key)`` of the row with the smallest id among each group of equal texts.
 
-    ``documents`` needs doc_id, text (NULL: empty), part, good and toxic.  Documents
-    without an id count as later copies than all others.
+    ``texts`` has an id, a text and a ``key`` that equal texts share; the key only
+    tells rows with the same id apart.
     """
-    last = F.lit((1 << 63) - 1)
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), last).alias("least"), *GROUP)
-    heavy = documents.sparkSession.sparkContext.broadcast(heavy_beginnings(texts.select("text")))
+    heavy = texts.sparkSession.sparkContext.broadcast(heavy_beginnings(texts.select("text")))
 
-    def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            keys = ["text", *GROUP]
-            first = frame["least"] == frame.groupby(keys)["least"].transform("min")
-            rows = frame.assign(firsts=first.astype("int64"), n=1).groupby(keys, as_index=False, sort=False)
-            rows = rows.agg({"least": "min", "firsts": "sum", "n": "sum"})
+            rows = frame.groupby("text", as_index=False, sort=False).agg({"id": "min", "key": "first"})
             yield rows.assign(route=[_route(text, heavy.value) for text in rows["text"]])
 
     def rows_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for frame in frames:
-            yield from zip(*(frame[c].tolist() for c in ("route", "text", *GROUP, "least", "firsts", "n")), strict=True)
+            yield from zip(*(frame[c].tolist() for c in ("route", "text", "id", "key")), strict=True)
 
-    def audit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple, int] = {}
-        for _, rows in groupby(rows_of(frames), key=lambda row: row[0]):
+    def firsts_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int]]:
+        for _, rows in groupby(rows_of(frames), key=itemgetter(0)):
             trie = TextTrie()
-            for _, text, part, good, toxic, least, firsts, n in rows:
-                trie.add(text, (part, good, toxic), least, firsts, n)
-            for group, mask, n in trie.masks():
-                counts[*group, mask] = counts.get((*group, mask), 0) + n
-        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=[*GROUP, "mask", "n"])
+            for _, text, i, key in rows:
+                trie.add(text, (i, key))
+            yield from trie.firsts()
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched(firsts_of(frames), 10_000):
+            yield pd.DataFrame(some, columns=["id", "key"])
+
+    dealt = texts.mapInPandas(send, "text string, id long, key long, route long").repartition("route").sortWithinPartitions("route")
+    return dealt.mapInPandas(find, "id long, key long")
+
 
-    sent = texts.mapInPandas(combine, "text string, part string, good boolean, toxic boolean, least long, firsts long, n long, route long")
-    dealt = sent.repartition("route").sortWithinPartitions("route")
-    counted = dealt.mapInPandas(audit, "part string, good boolean, toxic boolean, mask int, n long")
-    return counted.groupBy(*GROUP, "mask").agg(F.sum("n").alias("n"))
+def document_masks(documents: DataFrame) -> DataFrame:
+    """``(id, part, mask)`` of every document: its lang and which filters it fails, as bits from 1 for A.
+
+    NULL counts as the empty text.  A document without an id counts as a later copy
+    than all others.
+    """
+
+    @F.pandas_udf("int")
+    def mask(texts: pd.Series) -> pd.Series:
+        return texts.map(text_mask)
+
+    text, last = F.coalesce("text", F.lit("")), F.lit((1 << 63) - 1)
+    rows = documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), last).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"), F.coalesce("lang", F.lit("")).alias("part")
+    )
+    firsts = first_copies(rows.select("id", "text", "key")).withColumn("copy", F.lit(0))
+    own = rows.select("id", "key", "part", mask("text").alias("mask"))
+    copy = F.coalesce("copy", F.lit(1 << FILTERS.index("E")))
+    return own.join(firsts, ["id", "key"], "left").select("id", "part", (F.col("mask") + copy).alias("mask"))
 
 
 def _steps() -> list[tuple[str, int, int, int]]:
@@ -199,10 +206,10 @@ def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     it would have removed had no earlier filter done so, ``unique_fails`` those that
     fail it only, and ``shapley`` its removals summed over all orders.
     """
-    marks = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    light = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
-    known = light.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
-    counts = mask_counts(known)
+    good, toxic = (F.bool_or(F.col(name) == 1) for name in ("quality", "toxic"))
+    marks = labels.groupBy(F.col("doc_id").alias("id")).agg(good.alias("good"), toxic.alias("toxic"))
+    marked = document_masks(documents).join(marks, "id", "left").fillna(False, ["good", "toxic"])
+    counts = marked.groupBy("part", "good", "toxic", "mask").agg(F.count(F.lit(1)).alias("n"))
 
     steps = F.array(*[F.struct(F.lit(o).alias("filter_order"), F.lit(s).alias("step"), F.lit(b).alias("bit"), F.lit(e).alias("earlier")) for o, s, b, e in _steps()])
     each = counts.select("*", F.inline(steps))
