@@ -14,9 +14,11 @@ piece of it takes, is read from these bytes without encoding anything again.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -29,11 +31,8 @@ MARK = "▁"
 LIMIT = 4096
 """Tokens above which a text is reported as too long."""
 
-LONG = 64
-"""Words longer than this are not remembered."""
-
-KEEP = 500_000
-"""Words remembered at a time."""
+KEEP = 10_000_000
+"""Characters of words remembered at a time."""
 
 
 class PrefixCounter:
@@ -45,8 +44,9 @@ class PrefixCounter:
         # Control characters that no token holds stand alone and end a word.
         alone = "".join(map(re.escape, sorted(set(map(chr, range(32))) - set("".join(scores)))))
         self.words = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, bytes]] = {}
+        self.follows: dict[str, dict[str, int]] = {"": {}}
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def merge(self, text: str) -> list[str]:
         """The tokens of a short text, by repeated merges of the best pair (the leftmost of equals)."""
@@ -58,59 +58,64 @@ class PrefixCounter:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
-    def _steps(self, word: str) -> tuple[int, bytes]:
-        """The word's token count, and how the count changes with each character."""
-        scores, apart, last, counts = self.scores, self.apart, [""], [0]
-        if len(apart) > 4 * KEEP:
-            apart.clear()
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
-                if token not in scores and start < end - 1:
-                    continue
-                before = last[start]
-                fits = apart.get((before, token))
-                if fits is None:
-                    fits = apart[before, token] = self.merge(before + token) == ([before, token] if before else [token])
-                if fits:
-                    # A character without a token of its own is spelt out in bytes.
-                    counts.append(counts[start] + (1 if token in scores else len(token.encode())))
-                    last.append(token)
+    def _cost(self, before: str, token: str) -> int:
+        """What ``token`` adds after ``before`` ("" at the start), or 0 if the two would merge."""
+        if self.merge(before + token) != [part for part in (before, token) if part]:
+            return 0
+        # A character without a token of its own is spelt out in bytes.
+        return 1 if token in self.scores else len(token.encode())
+
+    def _learn(self, words: set[str]) -> None:
+        """Work out new words in order, each from where it departs from the one before."""
+        scores, longest, follows = self.scores, self.longest, self.follows
+        last, after, counts, changes, previous = [""], [follows[""]], [0], [], ""
+        for word in sorted(words):
+            same = 0
+            for a, b in zip(previous, word):
+                if a != b:
                     break
-        return counts[-1], bytes([(after - before) & 255 for before, after in pairwise(counts)])
-
-    def _word(self, word: str) -> tuple[int, bytes]:
-        found = self.known.get(word)
-        if found is None:
-            found = self._steps(word)
-            if len(word) <= LONG:
-                if len(self.known) >= KEEP:
-                    self.known.clear()
-                self.known[word] = found
-        return found
-
-    def _cut(self, text: str) -> list[str]:
-        return self.words.findall(MARK + text.replace(" ", MARK)) if text else []
-
-    def count(self, text: str) -> int:
-        """Tokens of the whole text."""
-        return sum([self._word(word)[0] for word in self._cut(text)])
-
-    def steps(self, text: str) -> bytes:
-        """One signed byte a character: what it adds to the token count of the text up to it."""
-        joined = b"".join([self._word(word)[1] for word in self._cut(text)])
-        if not joined:
-            return b""
-        # The blank put before the text counts with its first character.
-        changes = np.frombuffer(joined, np.int8)
-        return np.append(changes[:2].sum(dtype=np.int8), changes[2:]).tobytes()
-
-
-def fitting_characters(steps: bytes, budget: int, start: int = 0) -> int:
+                same += 1
+            del last[same + 1 :], after[same + 1 :], counts[same + 1 :], changes[same:]
+            for end in range(same + 1, len(word) + 1):
+                for start in range(end - longest if end > longest else 0, end):
+                    token = word[start:end]
+                    if token not in scores and start < end - 1:
+                        continue
+                    cost = after[start].get(token)
+                    if cost is None:
+                        cost = after[start][token] = self._cost(last[start], token)
+                    if cost:
+                        changes.append((counts[start] + cost - counts[-1]) & 255)
+                        counts.append(counts[start] + cost)
+                        last.append(token)
+                        after.append(follows.setdefault(token, {}))
+                        break
+            self.known[word] = bytes(changes)
+            self.size += len(word)
+            previous = word
+
+    def steps(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """For each text, what every character adds to the token count of the text up to it."""
+        if self.size > KEEP:
+            self.known, self.follows, self.size = {}, {"": {}}, 0
+        cut = [self.words.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(cut))))
+        for words in cut:
+            changes = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int8)
+            # The blank put before the text counts with its first character.
+            yield np.append(changes[:2].sum(dtype=np.int8), changes[2:]) if words else changes
+
+
+def fitting_characters(steps: np.ndarray, budget: int, start: int = 0) -> int:
     """How many characters from ``start`` on the text can keep for ``budget`` more tokens."""
-    counts = np.append(0, np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64))
-    within = np.flatnonzero(counts[start:] <= counts[start] + budget)
-    return int(within[-1])
+    counts = np.append(0, np.cumsum(steps, dtype=np.int64))
+    return int(np.flatnonzero(counts[start:] <= counts[start] + budget)[-1])
+
+
+@lru_cache(maxsize=2)
+def counter(scores: str) -> PrefixCounter:
+    """The counter for piece scores in JSON; each process keeps it, with the words it knows."""
+    return PrefixCounter(json.loads(scores))
 
 
 def read_scores(model_path: str) -> dict[str, float]:
@@ -128,17 +133,16 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = LIMIT, with
     """doc_id, n_bytes, n_tokens and over_limit of every text, one row per input row.
 
     NULL counts as the empty text, which has no tokens.  With ``with_steps`` a
-    column ``steps`` holds the counts of all prefixes (see ``fitting_characters``).
+    column ``steps`` holds the changes of the count as signed bytes (see ``fitting_characters``).
     """
-    scores = documents.sparkSession.sparkContext.broadcast(read_scores(model_path))
+    scores = documents.sparkSession.sparkContext.broadcast(json.dumps(read_scores(model_path)))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(scores.value)
         for frame in frames:
-            texts = frame.pop("text")
+            steps = list(counter(scores.value).steps(frame.pop("text").tolist()))
             if with_steps:
-                frame["steps"] = [counter.steps(text) for text in texts]
-            yield frame.assign(n_tokens=[counter.count(text) for text in texts])
+                frame["steps"] = [changes.tobytes() for changes in steps]
+            yield frame.assign(n_tokens=[int(changes.sum(dtype=np.int64)) for changes in steps])
 
     text = F.coalesce("text", F.lit(""))
     light = documents.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
@@ -150,12 +154,13 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = LIMIT, with
 
 def cut_to_budget(documents: DataFrame, model_path: str, budget: int = LIMIT) -> DataFrame:
     """doc_id and the longest beginning of each text that takes ``budget`` tokens at most; NULL becomes empty."""
-    scores = documents.sparkSession.sparkContext.broadcast(read_scores(model_path))
+    scores = documents.sparkSession.sparkContext.broadcast(json.dumps(read_scores(model_path)))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(scores.value)
         for frame in frames:
-            yield frame.assign(text=[text[: fitting_characters(counter.steps(text), budget)] for text in frame["text"]])
+            texts = frame["text"].tolist()
+            steps = counter(scores.value).steps(texts)
+            yield frame.assign(text=[text[: fitting_characters(changes, budget)] for text, changes in zip(texts, steps, strict=True)])
 
     light = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return light.mapInPandas(cut, light.schema)

@@ -124,11 +124,10 @@ def test_counts_of_texts_and_prefixes_equal_the_library(spark, model):
     rng = random.Random(8)
     parts = ["a", "é", "\x1c", "\x85", " ", "  ", "'s", "1", "一", "́", "_", "\U0001d400", "\n", "word", "▁", "ing", "<s>", "\r", "\t", "ation", "\x00"]
     texts = ["", "x" * 5000, " " * 70, "漢字" * 300, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1500))]
-    counter = token_counts.PrefixCounter(token_counts.read_scores(model))
-    assert [counter.count(t) for t in texts] == [len(ids) for ids in library.encode(texts)]
-    for text in texts[4:60]:
-        counts = np.cumsum(np.frombuffer(counter.steps(text), np.int8)).tolist()
-        assert counts == [len(library.encode(text[: i + 1])) for i in range(len(text))]
+    steps = list(token_counts.PrefixCounter(token_counts.read_scores(model)).steps(texts))
+    assert [s.sum(dtype=int) for s in steps] == [len(ids) for ids in library.encode(texts)]
+    for text, changes in zip(texts[4:60], steps[4:60], strict=True):
+        assert np.cumsum(changes).tolist() == [len(library.encode(text[: i + 1])) for i in range(len(text))]
 
 
 def test_texts_are_cut_to_their_budget(spark, model):
