@@ -31,9 +31,14 @@ class ByteConvNet:
         self.bias = 0.0
 
     def _blocks(self, texts: list[bytes], where: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
-        """Strongest responses by half chunk, the first half chunk of each text, and where they are."""
-        counts = np.array([max(1, -(-len(t) // HALF)) for t in texts])
-        data = np.frombuffer(b"".join([t.ljust(c * HALF, b"\0") for t, c in zip(texts, counts, strict=True)]) + bytes(WIDTH), np.uint8)
+        """Strongest responses by half chunk, the first half chunk of each text, and where they are.
+
+        Every text begins with zero bytes, to which no filter responds, so that the
+        filters at the end of the text before it see nothing of it.
+        """
+        before = bytes(WIDTH - 1)
+        counts = np.array([-(-(len(t) + WIDTH - 1) // HALF) for t in texts])
+        data = np.frombuffer(b"".join([(before + t).ljust(c * HALF, b"\0") for t, c in zip(texts, counts, strict=True)]) + bytes(WIDTH), np.uint8)
         n = len(data) - WIDTH
         best, at = np.empty((n // HALF, self.taps.shape[2]), np.float32), None
         at = np.empty(best.shape, np.int64) if where else None
@@ -60,7 +65,8 @@ class ByteConvNet:
         return np.add.reduceat(chunks, first) / sizes, np.maximum.reduceat(chunks, first), following
 
     def _logit(self, mean: np.ndarray, top: np.ndarray) -> np.ndarray:
-        return np.clip(mean @ self.weights[0] + top @ self.weights[1] + self.bias, -30, 30)
+        # Summed row by row: a matrix product rounds differently for other numbers of texts.
+        return np.clip((mean * self.weights[0] + top * self.weights[1]).sum(1) + self.bias, -30, 30)
 
     def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 8, rate: float = 0.03, seed: int = 0) -> ByteConvNet:
         """Learn from labelled texts (1 or 0) by gradient steps on batches of 32 (Adam)."""

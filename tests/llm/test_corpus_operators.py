@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from jobscope.llm import decontaminate, jaccard_join, licences, quality, repeats, secrets
 from jobscope.llm.chat import fold_events, render, transcript_digests
+from jobscope.llm.convnet import ByteConvNet
 from jobscope.llm.components import connected_components
 from jobscope.llm.exact_dedup import exact_duplicates, keep_first_copies
 from jobscope.llm.golomb import decode, encode
@@ -181,6 +182,28 @@ def test_quality_is_learned(spark):
     assert quality.score_documents(documents, labels.limit(0)).count() == 602
 
 
+def plain_score(net: ByteConvNet, text: bytes) -> float:
+    """The network for one text, position by position."""
+    data = bytes(4) + text + bytes(2 * 128 + 4)
+    halves = -(-(len(text) + 4) // 128)
+    responses = np.array([sum(net.taps[t, data[i + t]] for t in range(5)) for i in range(128 * halves)])
+    best = [responses[128 * h : 128 * h + 128].max(0) for h in range(halves)]
+    joined = [np.maximum(best[h], best[h + 1] if h + 1 < halves else best[max(0, h - 1)]) for h in range(halves)]
+    logit = np.mean(joined, 0) @ net.weights[0] + np.max(joined, 0) @ net.weights[1] + net.bias
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_a_score_depends_on_its_text_alone():
+    rng = random.Random(11)
+    texts = [b"", b"\0", b"a", b"x" * 124, b"x" * 125, *(bytes(rng.choices(range(256), k=rng.randrange(900))) for _ in range(60))]
+    net = ByteConvNet().fit(texts, np.array([t.count(7) > 1 for t in texts], float), epochs=2)
+    together = net.score(texts)
+    order = rng.sample(range(len(texts)), len(texts))
+    assert (net.score([texts[i] for i in order]) == together[order]).all()
+    assert [net.score([t])[0] for t in texts] == together.tolist()
+    assert together == pytest.approx([plain_score(net, t) for t in texts], abs=1e-5)
+
+
 def test_secret_patterns(spark, empty):
     # Made-up credentials.
     text = "é Token = 'abcdefgh12' password:short AKIAABCDEFGHIJKL12 " + "0af" * 11 + " api_key=" + "z" * 9
