@@ -1,9 +1,10 @@
 """Credentials in texts: fixed patterns, and a network that judges what they miss.
 
-One pass over the texts finds the pattern matches and all candidates, i.e. long
-runs of credential characters with a digit, each with its surroundings.  A
-convolutional network learns from findings that the patterns label, and adds the
-candidates that it rates at least as high as almost all known secrets.
+One pass over the texts finds the pattern matches and all candidates: runs of
+credential characters that are no plain word, each with its surroundings.  A
+convolutional network learns from labelled findings: made-up ones, what the patterns
+match, and runs that are clearly something else.  Its scores are calibrated, and the
+least score that lets almost all known secrets through decides on every candidate.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.common import stored
 from jobscope.llm.convnet import ByteConvNet
+from jobscope.llm.secret_examples import examples
 
 PATTERNS = {
     "assign": re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -29,12 +31,21 @@ PATTERNS = {
 LEAST = {"assign": 8, "access": 16, "hex": 32}
 """Least characters: of the assigned value, or of the whole match."""
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+NO_WORD = re.compile("[0-9]|[a-z][A-Z]")
+"""What a candidate holds and a plain word does not."""
+
+NUMBERS = re.compile("[0-9+/_.=-]+")
+PLAIN_PART = re.compile("[A-Za-z]?[a-z]*[0-9]{0,4}|[A-Z]+|[0-9]+")
+
 CONTEXT = 32
-"""Characters on either side that the network sees."""
+"""Characters on either side that the network sees; other candidates there are blotted out."""
+
+MADE_UP = 1500
+"""Made-up findings of each kind (secret or not) that the network learns from."""
 
-TRAINING_ROWS = 2000
-"""Findings of each kind (secret or not) that the network learns from, at most."""
+TRAINING_ROWS = 1000
+"""The table's own findings of each kind that it learns from, at most."""
 
 TRAINING_CHARS = 2000
 RECALL = 0.98
@@ -43,18 +54,36 @@ RECALL = 0.98
 KINDS = [*PATTERNS, "learned"]
 
 
-def find(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str, int]]]:
-    """Pattern matches (start, end, kind) and candidates (start, end, context, 1 if a pattern matches there)."""
+def harmless(run: str) -> bool:
+    """Whether a run is clearly no secret: numbers and separators, or several plain words or numbers joined."""
+    parts = [part for part in re.split("[+/_.=-]+", run) if part]
+    return bool(NUMBERS.fullmatch(run)) or (len(parts) > 1 and all(map(PLAIN_PART.fullmatch, parts)))
+
+
+def surrounded(text: str, start: int, end: int) -> str:
+    """The run from ``start`` to ``end`` between marks, with the words around it."""
+    before, after = (re.sub(r"[^\s]*[0-9][^\s]*", "#", part) for part in (text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]))
+    return f"{before}\x01{text[start:end]}\x02{after}"
+
+
+def find(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str, int | None]]]:
+    """Pattern matches (start, end, kind) and candidates (start, end, context, label).
+
+    A candidate's label is 1 if a pattern matches there, 0 if it is clearly
+    something else, and None if nothing is known about it.
+    """
     known = [
         (m.start(), m.end(), kind)
         for kind, pattern in PATTERNS.items()
         for m in pattern.finditer(text)
         if len(m[m.lastindex or 0]) >= LEAST[kind]
     ]
-    runs = [(m.start(), m.end()) for m in CANDIDATE.finditer(text) if not m[0].isalpha() and re.search("[0-9]", m[0])]
-    candidates = [
-        (a, b, text[max(0, a - CONTEXT) : b + CONTEXT], int(any(start < b and a < end for start, end, _ in known))) for a, b in runs
-    ]
+    candidates = []
+    for run in CANDIDATE.finditer(text):
+        if NO_WORD.search(run[0]):
+            a, b = run.span()
+            matched = any(start < b and a < end for start, end, _ in known)
+            candidates.append((a, b, surrounded(text, a, b), 1 if matched else 0 if harmless(run[0]) else None))
     return known, candidates
 
 
@@ -64,23 +93,49 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"].array, "known": [k for k, _ in found], "candidates": [c for _, c in found]})
 
 
-def train(candidates: DataFrame, rows: int = TRAINING_ROWS) -> tuple[ByteConvNet, float]:
-    """The network and its threshold, from at most ``rows`` distinct findings of either label.
+def calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn the network's log-odds into those of the labels (least logistic loss)."""
+    odds = np.column_stack([_log_odds(scores), np.ones(len(scores))])
+    line = np.array([1.0, 0.0])
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-np.clip(odds @ line, -30, 30)))
+        curve = odds.T @ (odds * (expected * (1 - expected))[:, None]) + 1e-3 * np.eye(2)
+        line -= np.linalg.solve(curve, odds.T @ (expected - labels) + 1e-3 * (line - [1.0, 0.0]))
+    return float(max(line[0], 1e-3)), float(line[1])
 
-    Every fifth finding is kept from training to set the threshold.  With
-    fewer than ten secrets or no other candidate the threshold is above 1,
-    so nothing is added.
-    """
-    findings = candidates.where(F.length("context") <= TRAINING_CHARS).select("context", "secret").distinct()
-    drawn = [findings.where(F.col("secret") == label).orderBy(F.xxhash64("context"), "context").limit(rows).toPandas() for label in (0, 1)]
-    sample = pd.concat(drawn)
-    labels = sample["secret"].to_numpy(np.float64)
-    if labels.sum() < 10 or labels.all():
-        return ByteConvNet(), 2.0
-    texts, held = [t.encode() for t in sample["context"]], np.arange(len(sample)) % 5 == 0
-    model = ByteConvNet().fit([t for t, h in zip(texts, held, strict=True) if not h], labels[~held])
-    scores = model.score([t for t, h in zip(texts, held, strict=True) if h])
-    return model, max(0.5, float(np.quantile(scores[labels[held] == 1], 1 - RECALL)))
+
+def _log_odds(scores: np.ndarray) -> np.ndarray:
+    scores = np.clip(scores, 1e-9, 1 - 1e-9)
+    return np.log(scores / (1 - scores))
+
+
+class Judge:
+    """A trained network, its calibration and the threshold that keeps the wanted recall."""
+
+    def __init__(self, contexts: list[str], labels: np.ndarray, recall: float = RECALL):
+        texts, held = [c.encode() for c in contexts], np.arange(len(contexts)) % 5 == 0
+        self.network = ByteConvNet(filters=24).fit([t for t, h in zip(texts, held, strict=True) if not h], labels[~held])
+        scores = self.network.score([t for t, h in zip(texts, held, strict=True) if h])
+        self.slope, self.offset = calibration(scores, labels[held])
+        self.threshold = float(np.quantile(self._calibrated(scores)[labels[held] == 1], 1 - recall))
+
+    def _calibrated(self, scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * _log_odds(scores) + self.offset, -30, 30)))
+
+    def probability(self, contexts: list[str]) -> np.ndarray:
+        """How likely each candidate is a secret."""
+        return self._calibrated(self.network.score([c.encode() for c in contexts]))
+
+
+def train(candidates: DataFrame | None = None, rows: int = TRAINING_ROWS) -> Judge:
+    """Learn from made-up findings and at most ``rows`` distinct labelled ones of each kind from a table."""
+    made = [(surrounded(text, start, end), secret) for text, start, end, secret in examples(MADE_UP)]
+    if candidates is not None:
+        findings = candidates.where(F.length("context") <= TRAINING_CHARS).select("context", "secret").distinct()
+        for label in (0, 1):
+            drawn = findings.where(F.col("secret") == label).orderBy(F.xxhash64("context"), "context").limit(rows).collect()
+            made += [(row["context"], label) for row in drawn]
+    return Judge([context for context, _ in made], np.array([label for _, label in made], np.float64))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -95,14 +150,14 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     span = "array<struct<start: int, end: int, kind: string>>"
     found = light.mapInPandas(_scan, f"doc_id {kind}, known {span}, candidates array<struct<start: int, end: int, context: string, secret: int>>")
     found = stored(found, "findings")
-    model, threshold = train(found.select(F.inline("candidates")))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(train(found.select(F.inline("candidates"))))
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            open_ = [[c for c in some if not c["secret"]] for some in frame["candidates"]]
-            scores = iter(shared.value.score([c["context"].encode() for some in open_ for c in some]))
-            added = [[{"start": c["start"], "end": c["end"], "kind": "learned"} for c in some if next(scores) >= threshold] for some in open_]
+            model = shared.value
+            unmatched = [[c for c in some if c["secret"] != 1] for some in frame["candidates"]]
+            likely = iter(model.probability([c["context"] for some in unmatched for c in some]) >= model.threshold)
+            added = [[{"start": c["start"], "end": c["end"], "kind": "learned"} for c in some if next(likely)] for some in unmatched]
             yield pd.DataFrame({"doc_id": frame["doc_id"].array, "known": frame["known"], "added": added})
 
     judged = found.mapInPandas(judge, f"doc_id {kind}, known {span}, added {span}")

@@ -217,6 +217,27 @@ def test_secret_patterns(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+@pytest.mark.parametrize("known", [0, 200])
+def test_credentials_unknown_to_the_patterns_are_found(spark, known):
+    # Made-up credentials in formats without a pattern, harmless runs, and documents that only the patterns know.
+    rng, letters = random.Random(13), "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+
+    def drawn(n):
+        return "".join(rng.choices(letters, k=n))
+
+    def prose(run):
+        return f"{' '.join(rng.choices(WORDS, k=12))} {run} {' '.join(rng.choices(WORDS, k=12))}"
+
+    secret = [prose(rng.choice([f"tkn_{drawn(36)}", f"{drawn(12)}-{drawn(24)}-{drawn(8)}", f"{drawn(24)}/{drawn(15)}"])) for _ in range(150)]
+    others = ["/usr/share/doc/readme.txt", "2026-07-09T23:30:00", "192.0.2.17", "4111-0000-1234-5678", "mail7.example.com", "getUserName", "section-12-b"]
+    plain = [prose(rng.choice(others)) for _ in range(150)]
+    matched = [prose(f"password = {drawn(16)}") for _ in range(known)]
+    rows = [(i, text, "", "", "") for i, text in enumerate(secret + plain + matched)]
+    found = {r.doc_id: "learned" in r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert np.mean([found[i] for i in range(150)]) >= 0.9
+    assert np.mean([found[i] for i in range(150, 300)]) <= 0.02
+
+
 def test_licences_by_force():
     rng, machine = random.Random(3), licences.automaton()
     texts = [words for words, _ in machine.phrases + machine.notices]
