@@ -43,12 +43,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores appended until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def packed(documents: DataFrame) -> DataFrame:
+    """Every row as one column ``doc``, so that no column's name can clash with an operator's own."""
+    return documents.select(F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in documents.columns]).alias("doc"))
 
 
 def mark_members(df: DataFrame, key: Column, members: DataFrame, flag: str, slots: int = 1 << 22) -> DataFrame:

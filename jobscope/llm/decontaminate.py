@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.common import packed
 from jobscope.llm.convnet import batches
 from jobscope.llm.shingles import PLAIN, shingle_sets
 
@@ -84,7 +85,7 @@ def _searcher(index: Broadcast[ItemIndex]):
     return search
 
 
-def mark_leaks(documents: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+def mark_leaks(documents: DataFrame, benchmark: DataFrame, name: str, text: str = "text") -> DataFrame:
     """Add column ``name``: the benchmark items that each text contains (item_id, containment).
 
     Items without words and NULL texts match nothing; an item of fewer than five
@@ -98,7 +99,7 @@ def mark_leaks(documents: DataFrame, benchmark: DataFrame, name: str) -> DataFra
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
         rows = rows.astype({"item_id": object}).where(rows["item_id"].notna(), None)
         index = documents.sparkSession.sparkContext.broadcast(ItemIndex(list(rows.itertuples(index=False, name=None))))
-        found.append(F.pandas_udf(_searcher(index), kind)(F.coalesce("text", F.lit(""))))
+        found.append(F.pandas_udf(_searcher(index), kind)(F.coalesce(text, F.lit(""))))
     return documents.withColumn(name, reduce(F.concat, found) if found else F.array().cast(kind))
 
 
@@ -109,6 +110,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with the columns they came with."""
-    packed = documents.select(F.struct(*documents.columns).alias("doc"), "text")
-    return mark_leaks(packed, benchmark, "leaks").where(F.size("leaks") == 0).select("doc.*")
+    """The documents that contain no benchmark item, with the columns they came with; NULL and empty texts stay."""
+    return mark_leaks(packed(documents), benchmark, "leaks", "doc.text").where(F.size("leaks") == 0).select("doc.*")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.common import SPACES, free_name, mark_members, stored
+from jobscope.llm.common import SPACES, mark_members, packed, stored
 from jobscope.llm.golomb import decode, encode
 
 HASHES_PER_OWNER = 500_000
@@ -72,38 +72,41 @@ def repeated_hashes(hashes: DataFrame) -> DataFrame:
     return sent.join(answers, ["owner", "block"]).mapInPandas(_marked, "hash long")
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """All rows of ``documents`` with text_sha256, keep_id, group_size and kept added.
-
-    Texts are equal if their normalised forms are.  Of equal texts the row with
-    the smallest id stays; NULL ids come last, and of rows that repeat the
-    id too, exactly one stays.  NULL and empty texts are equal.  Columns of
-    the input that have one of these names are replaced.
-    """
-    added = ["text_sha256", "keep_id", "group_size", "kept"]
-    documents = documents.drop(*added)
-    clean = normalised(F.col("text"))
+def _compared(documents: DataFrame) -> DataFrame:
+    """Rows packed as ``doc``, with text_sha256, keep_id, group_size and kept."""
+    clean, doc_id = normalised(F.col("doc.text")), F.col("doc.doc_id")
     hashes = stored(documents.select(F.spark_partition_id().cast("long").alias("block"), F.xxhash64(clean).alias("hash")), "hashes")
-    flag, row = free_name(documents, "suspect"), free_name(documents, "row")
-    marked = mark_members(documents, F.xxhash64(clean), repeated_hashes(hashes), flag)
+    marked = mark_members(documents, F.xxhash64(clean), repeated_hashes(hashes), "suspect")
 
-    alone = marked.where(~F.col(flag)).drop(flag).select(
-        "*", F.sha2(clean, 256).alias("text_sha256"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
+    alone = marked.where("NOT suspect").select(
+        "doc", F.sha2(clean, 256).alias("text_sha256"), doc_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
-    suspects = marked.where(flag).drop(flag).select("*", F.sha2(clean, 256).alias("text_sha256"), F.monotonically_increasing_id().alias(row))
+    suspects = marked.where("suspect").select("doc", F.sha2(clean, 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row"))
     suspects = stored(suspects, "suspects")
     groups = suspects.groupBy("text_sha256").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))).alias("first"),
+        F.min(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row")).alias("first"),
         F.count(F.lit(1)).alias("group_size"),
         (F.min(clean) == F.max(clean)).alias("same"),
     )
     groups = groups.where(F.when(F.col("same"), True).otherwise(F.raise_error(F.lit("two different texts have one SHA-256"))))
     compared = suspects.join(groups.select("text_sha256", "first", "group_size"), "text_sha256")
-    compared = compared.withColumns({"keep_id": F.col("first.id"), "kept": F.col(row) == F.col("first.row")})
-    return alone.unionByName(compared.drop("first", row))
+    return alone.unionByName(
+        compared.select("doc", "text_sha256", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"))
+    )
+
+
+def exact_duplicates(documents: DataFrame) -> DataFrame:
+    """All rows of ``documents`` with text_sha256, keep_id, group_size and kept added.
+
+    Texts are equal if their normalised forms are.  Of equal texts the row with
+    the smallest id stays; NULL ids come last, and of rows that repeat the
+    id too, exactly one stays.  NULL and empty texts are equal.  Columns of
+    the input that have one of these names are replaced.
+    """
+    added = ["text_sha256", "keep_id", "group_size", "kept"]
+    return _compared(packed(documents.drop(*added))).select("doc.*", *added)
 
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
     """``documents`` without exact duplicates; its columns are unchanged."""
-    packed = documents.select(F.struct(*documents.columns).alias("doc"), "text", "doc_id")
-    return exact_duplicates(packed).where("kept").select("doc.*")
+    return _compared(packed(documents)).where("kept").select("doc.*")

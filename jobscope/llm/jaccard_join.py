@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.llm.common import mark_members, stored
+from jobscope.llm.common import mark_members, packed, stored
 from jobscope.llm.components import connected_components
 from jobscope.llm.convnet import batches
 from jobscope.llm.shingles import SPACED, mix, shingle_sets
@@ -272,8 +272,7 @@ def keep_representatives(documents: DataFrame, words: int = WORDS, percent: int
     large = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     members = stored(grouped.join(large, "group", "left_semi").select("text_hash", "group").distinct(), "members")
     key = F.xxhash64(F.coalesce(F.col("doc.text"), F.lit("")))
-    packed = documents.select(F.struct(*documents.columns).alias("doc"))
-    marked = mark_members(packed, key, members.select("text_hash"), "suspect")
+    marked = mark_members(packed(documents), key, members.select("text_hash"), "suspect")
     suspects = stored(marked.where("suspect").select("doc", key.alias("text_hash"), F.monotonically_increasing_id().alias("row")), "suspects")
     suspects = suspects.join(members, "text_hash", "left")
     order = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "row")

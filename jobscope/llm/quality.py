@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.common import packed
 from jobscope.llm.convnet import ByteConvNet
 
 TRAINING_ROWS = 3000
@@ -43,7 +44,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     return ByteConvNet().fit([t.encode() for t in sample["text"]], sample["quality"].to_numpy(np.float64))
 
 
-def score(documents: DataFrame, model: ByteConvNet) -> DataFrame:
+def score(documents: DataFrame, model: ByteConvNet, text: str = "text") -> DataFrame:
     """All columns of ``documents``, and ``score`` (0 to 1); NULL counts as the empty text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -52,7 +53,7 @@ def score(documents: DataFrame, model: ByteConvNet) -> DataFrame:
         for part in texts:
             yield pd.Series(shared.value.score([t.encode() for t in part]))
 
-    return documents.withColumn("score", probability(F.coalesce("text", F.lit(""))))
+    return documents.withColumn("score", probability(F.coalesce(text, F.lit(""))))
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -62,6 +63,8 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The accepted documents, with the columns they came with."""
-    packed = documents.select(F.struct(*documents.columns).alias("doc"), "text")
-    return score(packed, train(documents, labels)).where(F.col("score") >= ACCEPT).select("doc.*")
+    """The accepted documents, with the columns they came with.
+
+    NULL and empty texts are scored like all others, and stay or go together.
+    """
+    return score(packed(documents), train(documents, labels), "doc.text").where(F.col("score") >= ACCEPT).select("doc.*")

@@ -121,6 +121,25 @@ def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     assert {r.component_id for r in jaccard_join.near_duplicates(documents).collect()} == {0, 1, 2}
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["first", "_bits", "a.b", "suspect", "row", "doc", "leaks", "score", "_key", "x`y", "text_hash", "kept"]
+    texts = [" ".join(random.Random(i // 2).choices(WORDS, k=30)) for i in range(8)]
+    documents = spark.createDataFrame([(i, t, *names) for i, t in enumerate(texts)]).toDF("doc_id", "text", *names)
+    labels = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    for stage, left in [
+        (keep_first_copies, {0, 2, 4, 6}),
+        (jaccard_join.keep_representatives, {0, 2, 4, 6}),
+        (lambda docs: decontaminate.drop_leaks(docs, benchmark), set(range(2, 8))),
+        (lambda docs: quality.keep_good(docs, labels), set(range(8))),
+    ]:
+        kept = stage(documents)
+        rows = kept.collect()
+        assert kept.columns == documents.columns and {tuple(r)[0] for r in rows} == left
+        assert all(list(r)[2:] == names for r in rows)
+    assert len(exact_duplicates(documents).columns) == len(names) + 5
+
+
 def test_connected_components(spark):
     rng = random.Random(4)
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
