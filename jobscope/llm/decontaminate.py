@@ -1,9 +1,10 @@
 """Benchmark items inside documents, by MinHash containment search.
 
-The items are indexed by size.  An item's signature is the ``SIGNATURE`` least
-hashes of its word shingles, so the share of the signature that a document has
-estimates the share of the item that it contains, however long the document is.
-Documents near the threshold or above are verified with the shingles themselves.
+An item's signature is the least hashes of its word shingles.  A document that
+contains the item lacks only so many of its shingles, so all the others of the
+signature must be there, however long the document is.  Items are searched for by
+size: a document with fewer shingles than an item needs is not compared with it.
+What remains is verified with the shingles themselves.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ from jobscope.llm.shingles import PLAIN, shingle_sets
 WORDS = 5
 CONTAINED = 0.8
 SIGNATURE = 64
+"""Hashes of a signature that must be found in a document before it is verified, or all that an item needs."""
+
 ITEMS_AT_ONCE = 20_000
 """Items that are sent to the tasks together, on average; more are searched for in further blocks."""
 
@@ -42,37 +46,40 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.sets, self.needs = [], [], []
-        hashes: dict[int, list[tuple[np.ndarray, int]]] = {}
+        hashes: dict[tuple[int, int], list[tuple[np.ndarray, int]]] = {}
         for item, text in items:
             n = min(WORDS, len(_WORD.findall(text.lower())))
             if not n:
                 continue
-            sketch = next(shingle_sets([text.lower().encode()], n, PLAIN))[:SIGNATURE]
             exact = exact_shingles(text, n)
-            # The estimate of a larger item has a standard error below 0.05; four of them are allowed for.
-            floor = CONTAINED if len(exact) <= SIGNATURE else CONTAINED - 0.2
-            hashes.setdefault(n, []).append((sketch, len(self.ids)))
+            lacking = int((1 - CONTAINED) * len(exact) + 1e-9)
+            sketch = next(shingle_sets([text.lower().encode()], n, PLAIN))[: SIGNATURE + lacking]
+            hashes.setdefault((n, len(exact).bit_length()), []).append((sketch, len(self.ids)))
             self.ids.append(item)
-            self.sets.append((n, exact))
-            self.needs.append(floor * len(sketch))
-        self.parts = {}
-        for n, some in hashes.items():
+            self.sets.append(exact)
+            self.needs.append(len(sketch) - lacking)
+        self.parts: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        for (n, _), some in sorted(hashes.items(), key=itemgetter(0)):
             values, owners = np.concatenate([s for s, _ in some]), np.repeat([i for _, i in some], [len(s) for s, _ in some])
             order = np.argsort(values, kind="stable")
-            self.parts[n] = values[order], owners[order]
+            least = min(CONTAINED * len(self.sets[i]) for _, i in some)
+            self.parts.setdefault(n, []).append((least, values[order], owners[order]))
 
     def search(self, texts: list[str]) -> list[list[dict]]:
         """For each text the items it contains, with the share contained."""
         found: list[list[dict]] = [[] for _ in texts]
         lowered = [t.lower().encode() for t in texts]
-        for n, (values, owners) in self.parts.items():
+        for n, sizes in self.parts.items():
             for i, shingles in enumerate(shingle_sets(lowered, n, PLAIN, short=False)):
-                at = np.searchsorted(shingles, values)
-                hit = owners[np.append(shingles, np.uint64(0))[at] == values] if len(shingles) else owners[:0]
-                near = [k for k, count in Counter(hit.tolist()).items() if count >= self.needs[k] - 1e-9]
+                near = []
+                for least, values, owners in sizes:
+                    if len(shingles) < least - 1e-9:
+                        break
+                    hit = owners[np.append(shingles, np.uint64(0))[np.searchsorted(shingles, values)] == values]
+                    near += [k for k, count in Counter(hit.tolist()).items() if count >= self.needs[k]]
                 inside = exact_shingles(texts[i], n) if near else set()
                 for k in near:
-                    share = len(self.sets[k][1] & inside) / len(self.sets[k][1])
+                    share = len(self.sets[k] & inside) / len(self.sets[k])
                     if share >= CONTAINED:
                         found[i].append({"item_id": self.ids[k], "containment": share})
         return found

@@ -201,6 +201,28 @@ def test_quality_is_learned(spark):
     assert quality.score_documents(documents, labels.limit(0)).count() == 602
 
 
+def test_items_of_any_size_are_found_as_by_force(spark):
+    rng = random.Random(21)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = {i: rng.choices(vocabulary, k=n) for i, n in enumerate([1, 3, 5, 6, 12, 40, 90, 200, 700])}
+    texts = []
+    for item in items.values():
+        for share in (1, 0.9, 0.83, 0.8, 0.78, 0.5):
+            kept = item[: round(len(item) * share) + (4 if share < 1 else 0)]
+            texts.append(" ".join(rng.choices(vocabulary, k=rng.randrange(60)) + kept + rng.choices(vocabulary, k=rng.randrange(60))))
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in items.items():
+            n = min(5, len(item))
+            parts, inside = shingles(" ".join(item), n), shingles(text, n)
+            if len(parts & inside) / len(parts) >= 0.8:
+                expected.add((d, i))
+    documents = spark.createDataFrame([(d, t, "", "", "") for d, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert got == expected and len({i for _, i in got}) == len(items)
+
+
 def plain_score(net: ByteConvNet, text: bytes) -> float:
     """The network for one text, position by position."""
     data = bytes(4) + text + bytes(2 * 128 + 4)
