@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from jobscope.functions.columns import UNKNOWN_COMPANY
 from jobscope.functions.missing import normalise_missing
 from jobscope.functions.skills import explode_skills_column
+from jobscope.operators.clean import first_per_key
 from jobscope.operators.paging import MAX_PAGES, ingest_result_pages, page_cutoff
+from jobscope.sources.snapshots import current_snapshots, replace_snapshots
 
 DAYS = 30
 """Slopes are per this many days."""
@@ -62,6 +64,58 @@ def posting_lifetimes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame
     )
 
 
+DETAILS = ("location", "salary_min", "salary_max", "category")
+"""What a job can change from one run to the next."""
+
+
+def market_changes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Jobs that opened, changed their details or closed, one row per run and job.
+
+    A run's details of a job are those of its first posting there.  Closed jobs show
+    the details of the run before; every job of the first run opened.
+    """
+    delivered = ingest_result_pages(pages, max_pages).select("snapshot_id", "ingest_rank", "company", "title", *DETAILS)
+    named = normalise_missing(delivered).where(F.col("title").isNotNull()).select(
+        "snapshot_id", "ingest_rank", F.coalesce("company", F.lit(UNKNOWN_COMPANY)).alias("company_name"), "title", *DETAILS
+    )
+    by_run = Window.orderBy("snapshot_id")
+    runs = run_times(pages, max_pages).select(
+        "snapshot_id", F.row_number().over(by_run).alias("number"), F.lead("snapshot_id").over(by_run).alias("next_run")
+    )
+    listed = first_per_key(named, ["snapshot_id", "company_name", "title"], ["ingest_rank"]).join(runs, "snapshot_id")
+
+    of_job = Window.partitionBy("company_name", "title").orderBy("number")
+    details = F.struct(*DETAILS)
+    before, after = F.lag("number").over(of_job), F.lead("number").over(of_job)
+    follows = F.coalesce(before == F.col("number") - 1, F.lit(False))
+    same = F.lag(details).over(of_job).eqNullSafe(details)
+    change = F.when(~follows, F.lit("opened")).when(~same, F.lit("changed"))
+    goes_on = F.coalesce(after == F.col("number") + 1, F.lit(False))
+    closes = F.when(~goes_on & F.col("next_run").isNotNull(), F.lit("closed"))
+    events = listed.withColumns({"change": change, "closes": closes}).select(
+        "company_name",
+        "title",
+        *DETAILS,
+        F.inline(
+            F.array(
+                F.struct(F.col("snapshot_id"), F.col("change")),
+                F.struct(F.col("next_run").alias("snapshot_id"), F.col("closes").alias("change")),
+            )
+        ),
+    )
+    return events.where(F.col("change").isNotNull()).select("snapshot_id", "company_name", "title", "change", *DETAILS)
+
+
+def publish_changes(pages: DataFrame, feed: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Write every run's changes to the stored feed at ``feed``; the whole feed as it is then.
+
+    A run is published whole or not at all, and publishing it again replaces it.
+    """
+    changes = market_changes(pages, max_pages)
+    replace_snapshots(changes, feed)
+    return current_snapshots(pages.sparkSession, feed, changes.schema)
+
+
 def skill_shares(clean: DataFrame, pages: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """``(skill_name, snapshot_id, seen_at, share)``: percent of each run's clean rows that list each skill.
 

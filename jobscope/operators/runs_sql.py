@@ -49,6 +49,17 @@ SELECT j.company AS company_name, j.title, j.first_run, j.last_run, a.seen_at AS
   j.last_run = (SELECT max(snapshot_id) FROM r) AS is_open
 FROM j JOIN r a ON a.snapshot_id = j.first_run JOIN r z ON z.snapshot_id = j.last_run"""
 
+MARKET_CHANGES_SQL = f"""{_C},
+d AS (SELECT r.number, c.company, c.title, arg_min(struct_pack(location := c.location, low := c.salary_min, high := c.salary_max,
+        category := c.category), c.ingest_seq) AS details
+      FROM c JOIN r ON r.snapshot_id = c.snapshot_id WHERE c.title IS NOT NULL GROUP BY r.number, c.company, c.title),
+e AS (SELECT coalesce(a.number, b.number + 1) AS number, coalesce(a.company, b.company) AS company, coalesce(a.title, b.title) AS title,
+        CASE WHEN b.number IS NULL THEN 'opened' WHEN a.number IS NULL THEN 'closed' ELSE 'changed' END AS change,
+        coalesce(a.details, b.details) AS x, a.details IS NOT DISTINCT FROM b.details AS same
+      FROM d a FULL JOIN d b ON b.number = a.number - 1 AND b.company = a.company AND b.title = a.title)
+SELECT r.snapshot_id, e.company AS company_name, e.title, e.change, e.x.location, e.x.low AS salary_min, e.x.high AS salary_max, e.x.category
+FROM e JOIN r ON r.number = e.number WHERE NOT same"""
+
 SKILL_TRENDS_SQL = f"""{_C},
 s AS (SELECT t.skill_name, r.snapshot_id, r.seen_at, epoch_us(r.seen_at) / 2592000000000 AS x,
         CAST(100 AS DOUBLE) * (SELECT count(*) FROM c WHERE c.snapshot_id = r.snapshot_id AND list_contains(c.extracted_skills, t.skill_name))

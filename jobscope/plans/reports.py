@@ -378,6 +378,11 @@ def posting_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     return RU.posting_lifetimes(_t(spark, folder, "result_pages"))
 
 
+def market_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed of jobs that opened, changed or closed with each run."""
+    return RU.publish_changes(_t(spark, folder, "result_pages"), scratch_path(spark, "changes"))
+
+
 def skill_trends(spark: SparkSession, folder: str) -> DataFrame:
     """How each default skill's share of the postings changes over the runs."""
     pages, vocabulary = _t(spark, folder, "result_pages"), _vocab(spark, folder)

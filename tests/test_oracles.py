@@ -79,6 +79,7 @@ CASES = {
     "company_name_variants": (R.company_name_variants, RS.COMPANY_NAME_VARIANTS_SQL),
     "consolidate_store": (R.consolidate_store, RS.CONSOLIDATE_STORE_SQL),
     "posting_lifetimes": (R.posting_lifetimes, RS.POSTING_LIFETIMES_SQL),
+    "market_changes": (R.market_changes, RS.MARKET_CHANGES_SQL),
     "skill_trends": (R.skill_trends, RS.SKILL_TRENDS_SQL),
     "skill_demand_by_run": (R.skill_demand_by_run, RS.SKILL_DEMAND_BY_RUN_SQL),
     "vocabulary_gain": (R.vocabulary_gain, RS.VOCABULARY_GAIN_SQL),

@@ -68,6 +68,27 @@ def test_lifetimes_skip_failed_runs(spark):
     assert (ops["runs_seen"], ops["runs_missed"], ops["is_open"]) == (1, 0, False)
 
 
+def test_changes_lead_from_run_to_run(spark, workdir):
+    def job(title, city):
+        return (title, ("Acme",), (city,), None, None, "0", None, None, None)
+
+    runs = [
+        page(1, [job("Dev", "Ulm"), job("Dev", "Bonn"), job("Ops", None)]),
+        page(2, None, status=500),
+        page(3, [job("Dev", "Bonn"), job("Ops", "NA")]),
+        page(4, [job("Ops", None)]),
+        page(5, [job("Dev", "Bonn"), job("Ops", None)]),
+    ]
+    feed = f"{workdir}/feed"
+    assert RU.publish_changes(pages_of(spark, *runs[:3]), feed).count() == 3
+    for _ in range(2):
+        rows = {(r["snapshot_id"], r["title"], r["change"], r["location"]) for r in RU.publish_changes(pages_of(spark, *runs), feed).collect()}
+        assert rows == {
+            (1, "Dev", "opened", "Ulm"), (1, "Ops", "opened", None), (3, "Dev", "changed", "Bonn"),
+            (4, "Dev", "closed", "Bonn"), (5, "Dev", "opened", "Bonn"),
+        }
+
+
 def trends(spark, *rows):
     pages = pages_of(spark, *rows)
     clean = clean_postings(as_raw_postings(ingest_result_pages(pages)), ["SQL", "AWS"])
