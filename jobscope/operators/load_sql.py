@@ -14,7 +14,7 @@ _FLAG = """CASE WHEN try_cast(salary_is_predicted AS DOUBLE) IS NULL
     OR isnan(try_cast(salary_is_predicted AS DOUBLE)) THEN NULL
   ELSE try_cast(salary_is_predicted AS DOUBLE) <> 0 END"""
 
-_DATE = """CASE WHEN regexp_full_match(substr(created, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+WRITTEN_DATE_SQL = """CASE WHEN regexp_full_match(substr(created, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   THEN CAST(try_strptime(substr(created, 1, 10), '%Y-%m-%d') AS DATE) END"""
 
 
@@ -39,7 +39,7 @@ nc AS (SELECT company, min(snapshot_id) AS first_snapshot FROM c
 _C = f"WITH {_ctes(CLEAN_POSTINGS_SQL)}\n"
 
 CONFORM_JOB_COLUMNS_SQL = f"""SELECT ingest_seq, title, location, salary_min, salary_max, has_salary_data,
-  {_FLAG} AS salary_is_predicted, {_DATE} AS created_date, category
+  {_FLAG} AS salary_is_predicted, {WRITTEN_DATE_SQL} AS created_date, category
 FROM ({CLEAN_POSTINGS_SQL})"""
 
 UPSERT_COMPANIES_SQL = _C + """SELECT company_name, false AS is_new FROM companies
@@ -101,7 +101,7 @@ SELECT {"s.job_id, " if with_id else ""}s.company_name, s.title, s.location, s.s
 FROM stored s
 UNION ALL
 SELECT {"NULL, " if with_id else ""}n.company, n.title, n.location, n.salary_min, n.salary_max, n.has_salary_data,
-  {_FLAG.replace("salary_is_predicted", "n.salary_is_predicted")}, {_DATE.replace("created", "n.created")}, n.category,
+  {_FLAG.replace("salary_is_predicted", "n.salary_is_predicted")}, {WRITTEN_DATE_SQL.replace("created", "n.created")}, n.category,
   coalesce((SELECT list_sort(list(DISTINCT x.skill_name)) FROM np x
             WHERE x.job_id IS NULL AND x.company = n.company AND x.title = n.title), []::VARCHAR[])
 FROM nj n"""

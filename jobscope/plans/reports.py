@@ -22,10 +22,12 @@ from jobscope.operators import employers as E
 from jobscope.operators import gap as G
 from jobscope.operators import load as L
 from jobscope.operators import paging as P
+from jobscope.operators import peers as PE
 from jobscope.operators import quality as Q
 from jobscope.operators import runs as RU
 from jobscope.operators import vocabulary as V
 from jobscope.plans.clean_stage import run_clean_stage
+from jobscope.plans.combine import combine_sources as run_combination
 from jobscope.plans.consolidate import consolidate_store as run_consolidation
 from jobscope.plans.load_store import load_into_store, stored_job_view
 from jobscope.plans.refresh import refresh_dataset as run_refresh
@@ -285,6 +287,12 @@ def skill_gap_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return G.skill_gap_sizes(*_store(spark, folder))
 
 
+def upskilling_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's missing skills with their weight among similar employers."""
+    employers = materialise(PE.employer_skill_sets(*_store(spark, folder)))
+    return PE.upskilling_priorities(employers, _t(spark, folder, "job_skills"))
+
+
 def briefing_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """One briefing prompt per eligible company."""
     return B.briefing_prompts(*_store(spark, folder))
@@ -402,6 +410,15 @@ def vocabulary_gain(spark: SparkSession, folder: str) -> DataFrame:
     return V.vocabulary_gain(materialise(V.term_mentions(_t(spark, folder, "raw_postings"), default, extra)), extra)
 
 
+def combine_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Combine the raw snapshots and the landed pages into one list of jobs, written with its coverage report."""
+    sources = {
+        "raw_postings": _t(spark, folder, "raw_postings"),
+        "result_pages": as_raw_postings(P.ingest_result_pages(_t(spark, folder, "result_pages"))),
+    }
+    return run_combination(sources, _vocab(spark, folder), scratch_path(spark, "combined")).jobs
+
+
 # Loading ------------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from jobscope.operators import analytics_sql as AS
 from jobscope.operators import clean_sql as CS
+from jobscope.operators import combine_sql as CO
 from jobscope.operators import gap_sql as GS
 from jobscope.operators import load_sql as LS
 from jobscope.operators import paging_sql as PS
@@ -83,6 +84,8 @@ CASES = {
     "skill_trends": (R.skill_trends, RS.SKILL_TRENDS_SQL),
     "skill_demand_by_run": (R.skill_demand_by_run, RS.SKILL_DEMAND_BY_RUN_SQL),
     "vocabulary_gain": (R.vocabulary_gain, RS.VOCABULARY_GAIN_SQL),
+    "combine_sources": (R.combine_sources, CO.COMBINE_SOURCES_SQL),
+    "upskilling_priorities": (R.upskilling_priorities, CO.UPSKILLING_PRIORITIES_SQL),
     "write_raw_csv": (R.write_raw_csv, LS.WRITE_RAW_CSV_SQL),
     "scan_raw_csv": (R.scan_raw_csv, LS.SCAN_RAW_CSV_SQL),
     "write_clean_csv": (R.write_clean_csv, LS.WRITE_CLEAN_CSV_SQL),
