@@ -281,8 +281,9 @@ def test_credentials_unknown_to_the_patterns_are_found(spark, known):
 
 def test_licences_by_force():
     rng, machine = random.Random(3), licences.automaton()
-    texts = [words for words, _ in machine.phrases + machine.notices]
-    for _ in range(300):
+    notices = [words for words, _ in machine.notices]
+    texts = [words for words, _ in machine.phrases] + notices
+    for _ in range(200):
         words: list[bytes] = []
         while len(words) < 25:
             source = rng.choice(texts)
@@ -290,11 +291,30 @@ def test_licences_by_force():
             words += source[start : start + rng.randrange(1, 9)] if rng.random() < 0.7 else [b"other"]
         named, runs = machine.scan(words)
         assert sorted(named) == sorted((i, n) for n, (p, _) in enumerate(machine.phrases) for i in range(len(words)) if words[i : i + len(p)] == p)
-        assert all(texts[t][stop - (end - start) : stop] == words[start:end] for start, end, t, stop in runs)
-    notice = licences.NOTICES["bsd"].replace("source and", "source, AND")
-    assert licences.scan_text(notice)[4:] == ("", "bsd", 1.0)
-    assert licences.scan_text("Éa CC-BY, mit  License")[:6] == (5, 2, 1, 3, "cc-by,mit", "cc-by,mit")
-    assert licences.scan_text("") == (0, 0, None, None, "", "", 0.0)
+        for start, end, places in runs:
+            size = end - start
+            assert list(places) == [(n, i + size) for n, t in enumerate(notices) for i in range(len(t)) if t[i : i + size] == words[start:end]]
+
+
+def test_every_licence_text_has_its_label():
+    machine = licences.automaton()
+    for label, text in licences.NOTICES:
+        n = len(licences.words_of(text))
+        assert licences.scan_text(f"Ours. {text.upper()} Thanks", machine)[5:] == (label, 1.0, f"{label}:1:{n + 1}")
+        changed = licences.words_of(text)
+        changed[n // 2 : n // 2] = [b"*", b"inserted"]
+        assert label in licences.scan_text(" ".join(w.decode() for w in changed), machine)[5].split(",")
+        assert licences.scan_text(" ".join(text.split()[: n // 8]), machine)[5] == ""
+
+
+def test_licence_places():
+    machine = licences.automaton()
+    assert licences.scan_text("Éa CC-BY, mit  License", machine)[:6] == (5, 2, 1, 3, "cc-by,mit", "cc-by,mit")
+    assert licences.scan_text("", machine) == (0, 0, None, None, "", "", 0.0, "")
+    shared = "one two three four five six"
+    own = licences.automaton((("a", shared), ("b", f"{shared} seven eight"), ("c", shared)))
+    assert licences.scan_text(f"x {shared} y", own)[5:] == ("a,b,c", 1.0, "a:1:7,b:1:7,c:1:7")
+    assert licences.scan_text(f"{shared} seven eight. {shared}", own)[5:] == ("a,b,c", 1.0, "b:0:8,a:8:14,b:8:14,c:8:14")
 
 
 def test_shards(documents, rows, empty):

@@ -35,3 +35,5 @@ def test_licences_of_a_table(spark):
     assert found[1].base_labels == "gpl,mit" and (found[1].n_base, found[1].first_word, found[1].last_word) == (2, 3, 5)
     assert [(found[i].n_words, found[i].base_labels, found[i].first_word) for i in (2, 3, None)] == [(0, "", None), (0, "", None), (1, "", None)]
     assert licences.find_licences(documents.limit(0)).count() == 0
+    own = licences.find_licences(documents, [("ours", "released under the mit license")]).where("doc_id = 1").head()
+    assert (own.labels, own.spans) == ("gpl,mit,ours", "ours:0:5")
