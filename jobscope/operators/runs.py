@@ -117,7 +117,7 @@ def publish_changes(pages: DataFrame, feed: str, max_pages: int = MAX_PAGES) ->
 
 
 def skill_shares(clean: DataFrame, pages: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """``(skill_name, snapshot_id, seen_at, share)``: percent of each run's clean rows that list each skill.
+    """``(skill_name, snapshot_id, seen_at, rows, share)``: percent of each run's clean rows that list each skill.
 
     Holds every run for every vocabulary skill, zeros included.
     """
@@ -131,7 +131,7 @@ def skill_shares(clean: DataFrame, pages: DataFrame, vocabulary: Sequence[str])
         "snapshot_id", "seen_at", "rows", "found", F.explode(F.array(*map(F.lit, vocabulary))).alias("skill_name")
     )
     share = 100.0 * F.coalesce(F.expr("found[skill_name]"), F.lit(0)) / F.col("rows")
-    return grid.select("skill_name", "snapshot_id", "seen_at", share.alias("share"))
+    return grid.select("skill_name", "snapshot_id", "seen_at", "rows", share.alias("share"))
 
 
 def skill_trends(clean: DataFrame, pages: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from jobscope.operators.combine import combine_postings, source_coverage, source_postings
+from jobscope.plans.outputs import write_outputs
 from jobscope.session import materialise
 
 
@@ -24,8 +25,4 @@ def combine_sources(sources: dict[str, DataFrame], vocabulary: Sequence[str], wo
     written without descriptions, since both outputs read them.
     """
     postings = materialise(source_postings(sources, vocabulary))
-    written = {}
-    for name, df in {"jobs": combine_postings(postings), "coverage": source_coverage(postings)}.items():
-        df.write.parquet(f"{workdir}/{name}")
-        written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{workdir}/{name}")
-    return CombinedSources(**written)
+    return CombinedSources(**write_outputs({"jobs": combine_postings(postings), "coverage": source_coverage(postings)}, workdir))

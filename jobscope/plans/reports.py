@@ -19,6 +19,7 @@ from jobscope.operators import analytics as A
 from jobscope.operators import briefing as B
 from jobscope.operators import clean as C
 from jobscope.operators import employers as E
+from jobscope.operators import forecast as FC
 from jobscope.operators import gap as G
 from jobscope.operators import load as L
 from jobscope.operators import paging as P
@@ -30,6 +31,7 @@ from jobscope.plans.clean_stage import run_clean_stage
 from jobscope.plans.combine import combine_sources as run_combination
 from jobscope.plans.consolidate import consolidate_store as run_consolidation
 from jobscope.plans.load_store import load_into_store, stored_job_view
+from jobscope.plans.outputs import write_outputs
 from jobscope.plans.refresh import refresh_dataset as run_refresh
 from jobscope.plans.refresh import as_raw_postings, run_ingest_stage
 from jobscope.session import materialise, scratch_path
@@ -391,11 +393,22 @@ def market_changes(spark: SparkSession, folder: str) -> DataFrame:
     return RU.publish_changes(_t(spark, folder, "result_pages"), scratch_path(spark, "changes"))
 
 
+def _clean_pages(pages: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return C.clean_postings(as_raw_postings(P.ingest_result_pages(pages)), vocabulary)
+
+
 def skill_trends(spark: SparkSession, folder: str) -> DataFrame:
     """How each default skill's share of the postings changes over the runs."""
     pages, vocabulary = _t(spark, folder, "result_pages"), _vocab(spark, folder)
-    clean = C.clean_postings(as_raw_postings(P.ingest_result_pages(pages)), vocabulary)
-    return RU.skill_trends(clean, pages, vocabulary)
+    return RU.skill_trends(_clean_pages(pages, vocabulary), pages, vocabulary)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each skill's share in the next run and how earlier forecasts held up, written with a report of their errors."""
+    pages, vocabulary = _t(spark, folder, "result_pages"), _vocab(spark, folder)
+    shares = materialise(RU.skill_shares(_clean_pages(pages, vocabulary), pages, vocabulary))
+    forecasts = FC.demand_forecast(shares, vocabulary)
+    return write_outputs({"forecasts": forecasts, "errors": FC.forecast_errors(forecasts)}, scratch_path(spark, "forecast"))["forecasts"]
 
 
 def skill_demand_by_run(spark: SparkSession, folder: str) -> DataFrame:
