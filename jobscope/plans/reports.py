@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.skills import skill_list_literal, vocabulary_from_terms
 from jobscope.operators import analytics as A
 from jobscope.operators import briefing as B
+from jobscope.operators import categories as CA
 from jobscope.operators import clean as C
 from jobscope.operators import employers as E
 from jobscope.operators import forecast as FC
@@ -423,6 +424,14 @@ def vocabulary_gain(spark: SparkSession, folder: str) -> DataFrame:
     return V.vocabulary_gain(materialise(V.term_mentions(_t(spark, folder, "raw_postings"), default, extra)), extra)
 
 
+def suggest_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for every stored job with its probability, written with a report of how often it is right."""
+    traits = materialise(CA.job_traits(*_store(spark, folder)[1:]))
+    suggestions = materialise(CA.suggest_categories(traits))
+    write_outputs({"quality": CA.suggestion_quality(suggestions)}, scratch_path(spark, "categories"))
+    return suggestions
+
+
 def combine_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the raw snapshots and the landed pages into one list of jobs, written with its coverage report."""
     sources = {
