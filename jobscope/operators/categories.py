@@ -113,7 +113,8 @@ def suggest_categories(traits: DataFrame) -> DataFrame:
     first.  Both figures are NULL where no other job has a known category.
     """
     known = traits.where(F.col("known").isNotNull())
-    models = F.broadcast(_models(known))  # one row per fold
+    # Models, weights and levels have a few rows per fold: sent to the jobs, so that jobs are not dealt by fold.
+    models = F.broadcast(_models(known))
     votes = _votes(traits, models)
 
     tests = votes.join(known, "job_id").where(F.col("model") != F.col("fold")).join(models, "model")
@@ -122,7 +123,7 @@ def suggest_categories(traits: DataFrame) -> DataFrame:
     own = F.array_position("categories", F.col("known")).cast("int")
     loss = weighed.select("model", "weight", (F.log(_total(odds)) - F.log(F.get(odds, own - 1))).alias("loss"))
     losses = loss.groupBy("model", "weight").agg(F.round(F.avg("loss"), 9).alias("loss"))
-    weights = losses.groupBy("model").agg(F.min_by("weight", F.struct("loss", "weight")).alias("weight"))
+    weights = F.broadcast(losses.groupBy("model").agg(F.min_by("weight", F.struct("loss", "weight")).alias("weight")))
 
     # How often guesses as sure as this one were right, on the same held-out jobs.
     level = F.floor(F.col("sure") * LEVELS).alias("level")
@@ -136,7 +137,7 @@ def suggest_categories(traits: DataFrame) -> DataFrame:
     silent = F.transform("totals", lambda n: F.lit(0.0))
     odds = _odds(others, F.coalesce("votes", silent), F.coalesce("weight", F.lit(0.0)))
     final = judged.join(models, "model").select("job_id", "category", "model", *_guess(odds)).withColumn("level", level)
-    return final.join(held, ["model", "level"], "left").select(
+    return final.join(F.broadcast(held), ["model", "level"], "left").select(
         "job_id", "category", F.col("guess").alias("suggested_category"), F.coalesce("held", "sure").alias("confidence")
     )
 
