@@ -9,6 +9,10 @@ weight of 0 leaves the commonest category.
 Jobs are dealt into folds.  The model for a fold learns neither from that fold
 nor from the next, on which its weight and its certainty are checked.  So a job's own category has
 no part in its suggestion, and jobs with a known category test the method.
+
+Tables with a row per job or trait are joined by sorting both sides (``merge``).
+Spark judges a table by its packed size and would otherwise send whole ones
+through the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import UNKNOWN_CATEGORY, pct
+from jobscope.session import materialise
 
 FOLDS = 5
 
@@ -41,7 +46,7 @@ def job_traits(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     company = F.concat(F.lit("company "), F.coalesce(F.col("company_id").cast("string"), F.lit("")))
     location = F.concat(F.lit("location "), F.coalesce("location", F.lit("")))
     traits = F.concat(F.coalesce(words, F.array()), F.array(company, location), F.coalesce("skills", F.array(F.lit("skill "))))
-    return jobs.join(skills, "job_id", "left").select(
+    return jobs.join(skills.hint("merge"), "job_id", "left").select(
         "job_id",
         "category",
         F.when(~F.col("category").isin(UNKNOWN_CATEGORY, "NaN"), F.col("category")).alias("known"),
@@ -100,7 +105,7 @@ def _votes(traits: DataFrame, models: DataFrame) -> DataFrame:
     lifts = table.join(models, "model").select("trait", "model", lift.alias("lift"))
     tested = F.when(F.col("known").isNotNull(), F.pmod(F.col("fold") - 1, F.lit(FOLDS)))
     asked = each.select("job_id", "trait", F.explode(F.array_compact(F.array("fold", tested))).alias("model"))
-    found = asked.join(lifts, ["trait", "model"]).groupBy("job_id", "model").agg(F.collect_list("lift").alias("lifts"))
+    found = asked.join(lifts.hint("merge"), ["trait", "model"]).groupBy("job_id", "model").agg(F.collect_list("lift").alias("lifts"))
     none = F.transform(F.element_at("lifts", 1), lambda x: F.lit(0.0))
     summed = F.aggregate("lifts", none, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
     return found.select("job_id", "model", summed.alias("votes"))
@@ -110,19 +115,19 @@ def suggest_categories(traits: DataFrame) -> DataFrame:
     """The likeliest category of every job and the probability that it is right; stored categories stay as they are.
 
     ``traits`` comes from ``job_traits`` and is read several times, so write it out
-    first.  Both figures are NULL where no other job has a known category.
+    first.  The votes are written out here.  Both figures are NULL where no other job has a known category.
     """
     known = traits.where(F.col("known").isNotNull())
-    models = F.broadcast(_models(known))  # one row per fold
-    votes = _votes(traits, models)
+    models = F.broadcast(materialise(_models(known)))  # one row per fold
+    votes = materialise(_votes(traits, models))
 
-    tests = votes.join(known, "job_id").where(F.col("model") != F.col("fold")).join(models, "model")
+    tests = votes.join(known.hint("merge"), "job_id").where(F.col("model") != F.col("fold")).join(models, "model")
     weighed = tests.withColumn("weight", F.explode(F.array(*map(F.lit, WEIGHTS))))
     odds = _odds(F.col("prior"), F.col("votes"), F.col("weight"))
     own = F.array_position("categories", F.col("known")).cast("int")
     loss = weighed.select("model", "weight", (F.log(_total(odds)) - F.log(F.get(odds, own - 1))).alias("loss"))
     losses = loss.groupBy("model", "weight").agg(F.round(F.avg("loss"), 9).alias("loss"))
-    weights = losses.groupBy("model").agg(F.min_by("weight", F.struct("loss", "weight")).alias("weight"))
+    weights = F.broadcast(materialise(losses.groupBy("model").agg(F.min_by("weight", F.struct("loss", "weight")).alias("weight"))))
 
     # How often guesses as sure as this one were right, on the same held-out jobs.
     level = F.floor(F.col("sure") * LEVELS).alias("level")
@@ -130,13 +135,13 @@ def suggest_categories(traits: DataFrame) -> DataFrame:
     right = F.count_if(F.col("guess") == F.col("known")) + CAUTION * F.avg("sure")
     held = guessed.groupBy("model", level).agg((right / (F.count(F.lit(1)) + CAUTION)).alias("held"))
 
-    judged = traits.withColumnRenamed("fold", "model").join(votes, ["job_id", "model"], "left").join(weights, "model", "left")
+    judged = traits.withColumnRenamed("fold", "model").join(votes.hint("merge"), ["job_id", "model"], "left").join(weights, "model", "left")
     is_own = F.transform("categories", lambda c: F.when(c == F.col("known"), 1).otherwise(0))
     others = F.zip_with("totals", is_own, lambda n, one: (n - one).cast("double"))
     silent = F.transform("totals", lambda n: F.lit(0.0))
     odds = _odds(others, F.coalesce("votes", silent), F.coalesce("weight", F.lit(0.0)))
     final = judged.join(models, "model").select("job_id", "category", "model", *_guess(odds)).withColumn("level", level)
-    return final.join(held, ["model", "level"], "left").select(
+    return final.join(F.broadcast(held), ["model", "level"], "left").select(
         "job_id", "category", F.col("guess").alias("suggested_category"), F.coalesce("held", "sure").alias("confidence")
     )
 

@@ -57,3 +57,11 @@ def test_few_known_categories(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, "IT", None, None), (2, None, "IT", 1.0), (3, "Unknown", "IT", 1.0)]
     none = suggested(spark, [(1, "Dev", 1, None, None)])
     assert [tuple(r) for r in none.collect()] == [(1, None, None, None)]
+
+
+def test_tables_that_grow_are_not_broadcast(spark):
+    jobs = materialise(spark.createDataFrame(drawn_jobs(300, told=0.9), "job_id long, title string, company_id long, location string, category string"))
+    traits = job_traits(jobs, materialise(spark.createDataFrame([(1, "SQL")], "job_id long, skill_name string")))
+    assert "Broadcast" not in traits._jdf.queryExecution().executedPlan().toString()
+    plan = suggest_categories(materialise(traits))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [job_id" in plan and "BroadcastHashJoin [job_id" not in plan
