@@ -6,8 +6,9 @@ report, the count of companies filled as ``Unknown`` and the salary
 coverage.  The profile and one per-snapshot count table (a single
 keys-only shuffle) are written; the other reports are projections of the
 written counts.  The clean rows are written as one snapshot folder per
-``snapshot_id``; the reports are written beside them, per snapshot like
-the rows.
+``snapshot_id``; the reports, a few rows for each snapshot, are written
+beside them as one table each, so their files do not grow in number with
+the snapshots.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ def run_clean_stage(raw: DataFrame, vocabulary: Sequence[str], workdir: str) ->
     """Clean ``raw``; write the clean snapshots, the profile and the counts under the new folder ``workdir``."""
     spark = raw.sparkSession
     profile = profile_columns(raw)
-    write_snapshots(profile, f"{workdir}/reports/profile")
-    write_snapshots(snapshot_counts(raw), f"{workdir}/reports/counts")
+    profile.write.parquet(f"{workdir}/reports/profile")
+    snapshot_counts(raw).write.parquet(f"{workdir}/reports/counts")
     counts = read_snapshots(COUNTS_SCHEMA, spark, f"{workdir}/reports/counts")
     reports = {
         "profile": read_snapshots(profile.schema, spark, f"{workdir}/reports/profile"),

@@ -74,7 +74,9 @@ def load_into_store(
 
     The store keeps no descriptions, so they are dropped before the clean
     rows are written out.  Pass ``materialised=True`` when ``clean`` is
-    already a scan of written rows, which then needs no other copy.
+    already a scan of written rows in few files, which then needs no other
+    copy.  Rows with a file for each snapshot are better copied, as they are
+    read several times.
     """
     spark = clean.sparkSession
     store.create_if_absent()
@@ -114,7 +116,7 @@ def load_into_store(
     summary = materialise(L.summarise_load(clean, new_companies, new_jobs, new_pairs))
     rejects = L.rejected_postings(clean)
     if rejects_path:
-        replace_snapshots(rejects, rejects_path)
+        replace_snapshots(rejects, rejects_path, apart=False)
 
     rows = [
         (name, before[name], appended[name], before[name] + appended[name]) for name in Store.TABLES
@@ -146,7 +148,7 @@ def replay_runs(clean: DataFrame, store: Store, source: str, run: int) -> LoadRe
             rows = rows.join(added.where(undone).select(*ADDED_KEYS[name]), ADDED_KEYS[name], "left_anti")
             added.where(~undone).write.parquet(draft.path(f"added_{name}"))
         rows.select(*STORE_SCHEMAS[name].names).write.parquet(draft.path(name))
-    result = load_into_store(clean, draft, materialised=True, source=source, former=store)
+    result = load_into_store(clean, draft, source=source, former=store)
     store.publish(draft)
     return result
 

@@ -58,9 +58,9 @@ INGESTED_SCHEMA = T.StructType(
 
 
 def run_ingest_stage(pages: DataFrame, workdir: str, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Write each run's raw snapshot and its search yield report; the rows as written."""
+    """Write each run's raw snapshot and the search yield report of all runs; the rows as written."""
     spark = pages.sparkSession
-    write_snapshots(search_yield(pages, max_pages), f"{workdir}/search_yield")
+    search_yield(pages, max_pages).write.parquet(f"{workdir}/search_yield")
     write_snapshots(ingest_result_pages(pages, max_pages), f"{workdir}/raw")
     return read_snapshots(INGESTED_SCHEMA, spark, f"{workdir}/raw")
 
@@ -87,8 +87,8 @@ def refresh_dataset(
     spark = pages.sparkSession
     folder = f"{workdir}/refresh-{uuid.uuid4().hex[:12]}"
     clean = clean_pages(pages, vocabulary, folder, max_pages)
-    result = load_into_store(clean, store, rejects_path=f"{folder}/rejects", materialised=True)
-    write_snapshots(result.summary, f"{folder}/load_summary")
+    result = load_into_store(clean, store, rejects_path=f"{folder}/rejects")
+    result.summary.write.parquet(f"{folder}/load_summary")
     return RefreshResult(
         load=result,
         yields=spark.read.schema(search_yield(pages, max_pages).schema).parquet(f"{folder}/search_yield"),

@@ -36,15 +36,24 @@ def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", options: dic
     writer.partitionBy("snapshot_id").format(fmt).save(path)
 
 
-def replace_snapshots(df: DataFrame, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Make the snapshots in ``df`` the current ones of ``folder``."""
+def replace_snapshots(
+    df: DataFrame, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None, apart: bool = True
+) -> None:
+    """Make the snapshots in ``df`` the current ones of ``folder``.
+
+    With ``apart=False`` they share files, which suits a few rows of each of many
+    snapshots; every write to the folder must then do so.
+    """
     spark = df.sparkSession
     known = read_or_none(spark, f"{folder}/versions", VERSIONS_SCHEMA)
     last = known.agg(F.max("version")).first()[0] if known is not None else None
     number = int(last.split("-")[0]) + 1 if last else 1
     version = f"{number:09d}-{uuid.uuid4().hex[:12]}"
     path = f"{folder}/rows/version={version}"
-    write_snapshots(df, path, fmt, options)
+    if apart:
+        write_snapshots(df, path, fmt, options)
+    else:
+        df.write.options(**(options or {})).format(fmt).save(path)
     written = spark.read.options(**(options or {})).schema(df.schema).format(fmt).load(path)
     listed = written.select("snapshot_id").distinct().withColumn("version", F.lit(version))
     listed.coalesce(1).write.mode("append").parquet(f"{folder}/versions")

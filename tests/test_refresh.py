@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from jobscope.functions.skills import vocabulary_from_terms
@@ -63,3 +65,14 @@ def test_a_run_whose_searches_all_failed_adds_nothing(spark, workdir):
     result = refresh_dataset(failed, vocab, store, f"{workdir}/run")
     assert [r["rows_appended"] for r in result.load.tables.collect()] == [0, 0, 0]
     assert result.yields.count() > 0
+
+
+def test_reports_of_many_runs_share_files(spark, workdir):
+    _, store, pages, vocab = _setup(spark, workdir)
+    many = pages.crossJoin(spark.range(30)).withColumn("snapshot_id", F.col("snapshot_id") + 1000 * F.col("id")).drop("id")
+    runs = many.select("snapshot_id").distinct().count()
+    result = refresh_dataset(many, vocab, store, f"{workdir}/run")
+    assert result.load.summary.count() >= 30 and result.yields.select("snapshot_id").distinct().count() == runs
+    for report in ("search_yield", "reports/profile", "reports/counts", "load_summary", "rejects/rows"):
+        assert len(glob.glob(f"{result.folder}/{report}/**/*.parquet", recursive=True)) < 30
+    assert len(glob.glob(f"{result.folder}/raw/snapshot_id=*")) >= 30
