@@ -108,7 +108,7 @@ class RefreshStream:
             rows = current_snapshots(self.spark, self.clean, KEPT_SCHEMA).where(F.col("snapshot_id") >= runs[0])
             replay_runs(rows, self.store, self.workdir, runs[0])
         else:
-            load_into_store(clean, self.store, materialised=True, source=self.workdir)
+            load_into_store(clean, self.store, source=self.workdir)
         record_units(self.spark, complete, self.ledger)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -131,6 +132,16 @@ def test_refresh_stream_equals_the_batch_for_any_landing_order(spark, workdir):
     assert after == {"Clerk": before["Clerk"], "Dev": (before["Dev"][0], "Bonn"), "Ops": (before["Ops"][0], "Ulm")}
 
 
+def test_refresh_stream_reports_of_many_runs_share_files(spark, workdir):
+    job = RefreshStream(spark, f"{workdir}/landing", f"{workdir}/work", Store(spark, f"{workdir}/store"), VOCAB)
+    land(spark, [page(run, "a", 0, 1, [posting(f"Job {run}", "SQL")], run, run) for run in range(1, 31)], job.landing)
+    job.run()
+    job.flush()
+    assert job.store.read("jobs").count() == 30
+    for report in ("search_yield", "reports/profile", "reports/counts"):
+        assert len(glob.glob(f"{workdir}/work/runs/*/{report}/**/*.parquet", recursive=True)) < 30
+
+
 def test_clean_stream_cleans_whole_snapshots(spark, workdir):
     rows = [
         (1, 10, "Dev", "Acme", "Berlin", None, None, "0", None, None, "Python"),
