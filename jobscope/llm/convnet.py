@@ -30,6 +30,16 @@ class ByteConvNet:
         self.weights = np.zeros((2, filters), np.float32)
         self.bias = 0.0
 
+    def state(self) -> np.ndarray:
+        """All that the network has learned, as one vector."""
+        return np.concatenate([self.taps.ravel(), self.weights.ravel(), [self.bias]]).astype(np.float64)
+
+    def restore(self, state: np.ndarray) -> ByteConvNet:
+        """Take over a ``state`` of a network with as many filters."""
+        taps, weights = np.split(state[:-1].astype(np.float32), [self.taps.size])
+        self.taps, self.weights, self.bias = taps.reshape(self.taps.shape), weights.reshape(self.weights.shape), float(state[-1])
+        return self
+
     def _blocks(self, texts: list[bytes], where: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
         """Strongest responses by half chunk, the first half chunk of each text, and where they are.
 
@@ -70,12 +80,17 @@ class ByteConvNet:
 
     def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 8, rate: float = 0.03, seed: int = 0) -> ByteConvNet:
         """Learn from labelled texts (1 or 0) by gradient steps on batches of 32 (Adam)."""
+        share = float(np.clip(np.mean(labels), 0.01, 0.99)) if len(labels) else 0.5
+        self.bias = float(np.log(share / (1 - share)))
+        return self.resume(texts, labels, range(epochs), epochs, rate, seed)
+
+    def resume(self, texts: list[bytes], labels: np.ndarray, some_epochs: range, epochs: int, rate: float = 0.03, seed: int = 0) -> ByteConvNet:
+        """Go on learning from where the network is: ``some_epochs`` out of ``epochs``, which set the pace."""
         rng = np.random.default_rng(seed)
         params = [self.taps, self.weights]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-        share = float(np.clip(np.mean(labels), 0.01, 0.99)) if len(labels) else 0.5
-        self.bias, step = float(np.log(share / (1 - share))), 0
-        for epoch in range(epochs):
+        step = 0
+        for epoch in some_epochs:
             for some in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 32)) if len(texts) else []:
                 best, first, at, data = self._blocks([texts[i] for i in some], where=True)
                 mean, top, following = self._pool(best, first)

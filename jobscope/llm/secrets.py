@@ -2,9 +2,10 @@
 
 One pass over the texts finds the pattern matches and all candidates: runs of
 credential characters that are no plain word, each with its surroundings.  A
-convolutional network learns from labelled findings: made-up ones, what the patterns
-match, and runs that are clearly something else.  Its scores are calibrated, and the
-least score that lets almost all known secrets through decides on every candidate.
+convolutional network learns from labelled findings: made-up ones, everything that the
+patterns match, and all runs that are clearly something else.  Its scores are
+calibrated, and the highest threshold that lets almost all known secrets through
+decides on every candidate.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.common import stored
 from jobscope.llm.convnet import ByteConvNet
+from jobscope.llm.convnet_fit import fit_to_table
 from jobscope.llm.secret_examples import examples
 
 PATTERNS = {
@@ -44,12 +46,11 @@ CONTEXT = 32
 MADE_UP = 1500
 """Made-up findings of each kind (secret or not) that the network learns from."""
 
-TRAINING_ROWS = 1000
-"""The table's own findings of each kind that it learns from, at most."""
-
-TRAINING_CHARS = 2000
 RECALL = 0.98
-"""Share of the known secrets kept from training that the threshold must let through."""
+"""Share of the known secrets kept from training that the threshold must let through, of the made-up ones and of the table's."""
+
+GRID = 100
+"""Steps for each unit of log-odds in which scores are counted."""
 
 KINDS = [*PATTERNS, "learned"]
 
@@ -93,49 +94,74 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"].array, "known": [k for k, _ in found], "candidates": [c for _, c in found]})
 
 
-def calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def calibration(odds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn the network's log-odds into those of the labels (least logistic loss)."""
-    odds = np.column_stack([_log_odds(scores), np.ones(len(scores))])
+    odds, counts = np.column_stack([odds, np.ones(len(odds))]), counts / counts.sum()
     line = np.array([1.0, 0.0])
     for _ in range(30):
         expected = 1 / (1 + np.exp(-np.clip(odds @ line, -30, 30)))
-        curve = odds.T @ (odds * (expected * (1 - expected))[:, None]) + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(curve, odds.T @ (expected - labels) + 1e-3 * (line - [1.0, 0.0]))
+        curve = odds.T @ (odds * (counts * expected * (1 - expected))[:, None]) + 1e-6 * np.eye(2)
+        line -= np.linalg.solve(curve, odds.T @ (counts * (expected - labels)) + 1e-6 * (line - [1.0, 0.0]))
     return float(max(line[0], 1e-3)), float(line[1])
 
 
-def _log_odds(scores: np.ndarray) -> np.ndarray:
+def steps(scores: np.ndarray) -> np.ndarray:
+    """Log-odds of scores in whole steps of the grid, rounded down."""
     scores = np.clip(scores, 1e-9, 1 - 1e-9)
-    return np.log(scores / (1 - scores))
+    return np.floor(np.log(scores / (1 - scores)) * GRID).astype(np.int64)
+
+
+def highest_threshold(found: pd.DataFrame, recall: float = RECALL) -> int:
+    """The highest step that lets the share ``recall`` of the secrets of every source through.
+
+    ``found`` counts (``n``) findings by ``source``, ``step`` and ``secret``.
+    """
+    least = []
+    for _, some in found[found["secret"] == 1].sort_values("step", ascending=False).groupby("source"):
+        passed = some["n"].cumsum().to_numpy()
+        least.append(some["step"].iloc[np.searchsorted(passed, recall * passed[-1])])
+    return int(min(least))
 
 
 class Judge:
     """A trained network, its calibration and the threshold that keeps the wanted recall."""
 
-    def __init__(self, contexts: list[str], labels: np.ndarray, recall: float = RECALL):
-        texts, held = [c.encode() for c in contexts], np.arange(len(contexts)) % 5 == 0
-        self.network = ByteConvNet(filters=24).fit([t for t, h in zip(texts, held, strict=True) if not h], labels[~held])
-        scores = self.network.score([t for t, h in zip(texts, held, strict=True) if h])
-        self.slope, self.offset = calibration(scores, labels[held])
-        self.threshold = float(np.quantile(self._calibrated(scores)[labels[held] == 1], 1 - recall))
+    def __init__(self, network: ByteConvNet, found: pd.DataFrame):
+        """``found`` counts the findings kept from training, see ``highest_threshold``."""
+        self.network = network
+        self.slope, self.offset = calibration(found["step"].to_numpy() / GRID, found["secret"].to_numpy(np.float64), found["n"].to_numpy(np.float64))
+        self.threshold = self._calibrated(np.array([highest_threshold(found)]))[0]
+
+    def _calibrated(self, steps: np.ndarray) -> np.ndarray:
+        return self.slope * (steps / GRID) + self.offset
+
+    def log_odds(self, contexts: list[str]) -> np.ndarray:
+        """How likely each candidate is a secret, as calibrated log-odds."""
+        return self._calibrated(steps(self.network.score([c.encode() for c in contexts])))
 
-    def _calibrated(self, scores: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * _log_odds(scores) + self.offset, -30, 30)))
 
-    def probability(self, contexts: list[str]) -> np.ndarray:
-        """How likely each candidate is a secret."""
-        return self._calibrated(self.network.score([c.encode() for c in contexts]))
+def train(candidates: DataFrame) -> Judge:
+    """Learn from made-up findings and from every distinct labelled one of a table.
+
+    A fifth of both is kept from training, for the calibration and the threshold.
+    """
+    made = [(surrounded(text, start, end).encode(), secret) for text, start, end, secret in examples(MADE_UP)]
+    texts, labels = [text for text, _ in made], np.array([secret for _, secret in made], np.float64)
+    held = np.arange(len(made)) % 5 == 0
+    findings = candidates.where(F.col("secret").isNotNull()).select(F.col("context").alias("text"), F.col("secret").alias("label")).distinct()
+    findings = stored(findings.withColumn("held", F.crc32("text") % 5 == 0), "labelled")
+    network = fit_to_table(
+        ByteConvNet(filters=24), findings.where(~F.col("held")), [t for t, h in zip(texts, held, strict=True) if not h], labels[~held]
+    )
+    shared = candidates.sparkSession.sparkContext.broadcast(network)
 
+    @F.pandas_udf("long")
+    def step(part: pd.Series) -> pd.Series:
+        return pd.Series(steps(shared.value.score([t.encode() for t in part])))
 
-def train(candidates: DataFrame | None = None, rows: int = TRAINING_ROWS) -> Judge:
-    """Learn from made-up findings and at most ``rows`` distinct labelled ones of each kind from a table."""
-    made = [(surrounded(text, start, end), secret) for text, start, end, secret in examples(MADE_UP)]
-    if candidates is not None:
-        findings = candidates.where(F.length("context") <= TRAINING_CHARS).select("context", "secret").distinct()
-        for label in (0, 1):
-            drawn = findings.where(F.col("secret") == label).orderBy(F.xxhash64("context"), "context").limit(rows).collect()
-            made += [(row["context"], label) for row in drawn]
-    return Judge([context for context, _ in made], np.array([label for _, label in made], np.float64))
+    own = findings.where("held").select(step("text").alias("step"), F.col("label").alias("secret")).groupBy("step", "secret").agg(F.count("*").alias("n"))
+    known = pd.DataFrame({"step": steps(network.score([t for t, h in zip(texts, held, strict=True) if h])), "secret": labels[held], "n": 1})
+    return Judge(network, pd.concat([known.assign(source="made up"), own.toPandas().assign(source="table")]))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -156,7 +182,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         for frame in frames:
             model = shared.value
             unmatched = [[c for c in some if c["secret"] != 1] for some in frame["candidates"]]
-            likely = iter(model.probability([c["context"] for some in unmatched for c in some]) >= model.threshold)
+            likely = iter(model.log_odds([c["context"] for some in unmatched for c in some]) >= model.threshold)
             added = [[{"start": c["start"], "end": c["end"], "kind": "learned"} for c in some if next(likely)] for some in unmatched]
             yield pd.DataFrame({"doc_id": frame["doc_id"].array, "known": frame["known"], "added": added})
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,6 +280,24 @@ def test_credentials_unknown_to_the_patterns_are_found(spark, known):
     assert np.mean([found[i] for i in range(150, 300)]) <= 0.02
 
 
+def test_secret_scan_learns_from_every_labelled_finding(spark):
+    # Made-up findings, more than one shard holds.
+    rows = [(f"password = \x01pass{i}word\x02", 1) for i in range(1100)] + [(f"on \x01{i}-{i}\x02", 0) for i in range(1100)]
+    findings = spark.createDataFrame(rows, "context string, secret int")
+    first = [findings.where(f"secret = {label}").orderBy(F.xxhash64("context")).limit(1000) for label in (0, 1)]
+    whole, part = secrets.train(findings), secrets.train(first[0].union(first[1]))
+    assert (whole.network.taps != part.network.taps).any()
+    again = secrets.train(findings.orderBy(F.desc("context")))
+    assert (whole.network.taps == again.network.taps).all() and whole.threshold == again.threshold
+
+
+def test_threshold_keeps_the_recall_of_every_source():
+    counts = [("a", 9, 1, 98), ("a", 4, 1, 2), ("b", 7, 1, 900), ("b", 3, 1, 90), ("b", 1, 1, 10), ("b", 8, 0, 5)]
+    found = pd.DataFrame(counts, columns=["source", "step", "secret", "n"])
+    assert secrets.highest_threshold(found[found["source"] == "a"]) == 9
+    assert secrets.highest_threshold(found) == 3
+
+
 def test_licences_by_force():
     rng, machine = random.Random(3), licences.automaton()
     notices = [words for words, _ in machine.notices]
