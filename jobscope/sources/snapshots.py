@@ -41,8 +41,8 @@ def replace_snapshots(
 ) -> None:
     """Make the snapshots in ``df`` the current ones of ``folder``.
 
-    With ``apart=False`` they share files, which suits a few rows of each of many
-    snapshots; every write to the folder must then do so.
+    With ``apart=False`` they share files, which suits many snapshots; every write
+    to the folder must then do so.
     """
     spark = df.sparkSession
     known = read_or_none(spark, f"{folder}/versions", VERSIONS_SCHEMA)

@@ -28,6 +28,7 @@ from jobscope.streaming.landing import (
     record_units,
     run_available,
     stage_batch,
+    staged_rows,
 )
 
 STAGED_SCHEMA = StructType([*RAW_POSTING_SCHEMA.fields]).add("batch_id", LongType())
@@ -63,7 +64,7 @@ class CleanStream:
         arrivals = read_or_none(self.spark, self.arrivals, LEDGER_SCHEMA)
         if arrivals is None:
             return
-        units = arrivals.groupBy("snapshot_id").agg(F.max("batch_id").alias("batch_id"))
+        units = arrivals.groupBy("snapshot_id").agg(F.max("batch_id").alias("batch_id"), F.collect_set("batch_id").alias("batches"))
         todo = open_units(units, read_ledger(self.spark, self.ledger))
         if not seal_all:
             newest = arrivals.agg(F.max("snapshot_id")).first()[0]
@@ -71,10 +72,9 @@ class CleanStream:
         complete = todo.collect()
         if not complete:
             return
-        staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).drop("batch_id")
-        rows = staged.where(F.col("snapshot_id").isin([u["snapshot_id"] for u in complete]))
-        rows = rows.dropDuplicates(["ingest_seq", "snapshot_id"])
-        replace_snapshots(clean_postings(rows, self.vocabulary), self.output)
+        staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
+        # Copies of rows, from a batch that was staged twice, fall away with the other duplicates.
+        replace_snapshots(clean_postings(staged_rows(staged, complete), self.vocabulary), self.output, apart=False)
         record_units(self.spark, complete, self.ledger)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:

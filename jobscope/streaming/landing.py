@@ -32,9 +32,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str) ->
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
-def append_partitioned(df: DataFrame, path: str, *more: str) -> None:
-    """Append rows by snapshot (and the columns ``more``); the number of files follows the data."""
-    df.hint("rebalance", "snapshot_id").write.mode("append").partitionBy("snapshot_id", *more).parquet(path)
+def append_partitioned(df: DataFrame, path: str) -> None:
+    """Append rows by snapshot; the number of files follows the data."""
+    df.hint("rebalance", "snapshot_id").write.mode("append").partitionBy("snapshot_id").parquet(path)
 
 
 def stage_batch(
@@ -42,9 +42,11 @@ def stage_batch(
 ) -> None:
     """Stage a batch and record the units it holds, with the aggregates ``latest`` over its rows.
 
-    ``schema`` is that of the staged rows, ``batch_id`` included.
+    ``schema`` is that of the staged rows, ``batch_id`` included.  The units of a
+    batch share files, whose number follows the data and not the units.
     """
-    append_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), staging, "batch_id")
+    staged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    staged.write.mode("append").partitionBy("batch_id").parquet(staging)
     staged = batch.sparkSession.read.schema(schema).parquet(staging).where(F.col("batch_id") == batch_id)
     units = staged.groupBy("snapshot_id").agg(F.max("batch_id").alias("batch_id"), *latest)
     units.coalesce(1).write.mode("append").parquet(arrivals)
@@ -62,6 +64,13 @@ def open_units(units: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return units.join(done, "snapshot_id", "left").where(newer).drop("done_batch")
 
 
+def staged_rows(staged: DataFrame, units: list[Row]) -> DataFrame:
+    """The staged rows of ``units``, read only from the batches (``batches``) that brought them."""
+    batches = sorted({batch for unit in units for batch in unit["batches"]})
+    of_units = F.col("snapshot_id").isin([unit["snapshot_id"] for unit in units])
+    return staged.where(F.col("batch_id").isin(batches) & of_units).drop("batch_id")
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     return read_or_none(spark, path, LEDGER_SCHEMA)
 

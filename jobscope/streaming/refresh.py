@@ -39,6 +39,7 @@ from jobscope.streaming.landing import (
     record_units,
     run_available,
     stage_batch,
+    staged_rows,
 )
 
 STAGED_SCHEMA = StructType([*RESULT_PAGE_SCHEMA.fields]).add("batch_id", LongType())
@@ -91,19 +92,21 @@ class RefreshStream:
         newest = arrivals.agg(F.max("last_landing")).first()[0]
         waited = F.col("last_fetch") + F.make_dt_interval(secs=F.lit(self.lateness_seconds)) <= F.lit(newest)
         runs = arrivals.groupBy("snapshot_id").agg(
-            F.max("batch_id").alias("batch_id"), F.max("last_fetch").alias("last_fetch")
+            F.max("batch_id").alias("batch_id"),
+            F.collect_set("batch_id").alias("batches"),
+            F.max("last_fetch").alias("last_fetch"),
         )
         todo = open_units(runs, read_ledger(self.spark, self.ledger)).select(
-            "snapshot_id", "batch_id", F.coalesce(waited, F.lit(True)).alias("complete")
+            "snapshot_id", "batch_id", "batches", F.coalesce(waited, F.lit(True)).alias("complete")
         )
         in_order = todo.orderBy("snapshot_id").collect()
         complete = list(takewhile(lambda run: seal_all or run["complete"], in_order))
         if not complete:
             return
         runs = [run["snapshot_id"] for run in complete]
-        pages = self._staged().where(F.col("snapshot_id").isin(runs)).drop("batch_id")
+        pages = staged_rows(self._staged(), complete)
         clean = clean_pages(pages, self.vocabulary, f"{self.workdir}/runs/{uuid.uuid4().hex}", self.max_pages)
-        replace_snapshots(clean.drop("description"), self.clean)
+        replace_snapshots(clean.drop("description"), self.clean, apart=False)
         if holds_runs_from(self.store, self.workdir, runs[0]):
             rows = current_snapshots(self.spark, self.clean, KEPT_SCHEMA).where(F.col("snapshot_id") >= runs[0])
             replay_runs(rows, self.store, self.workdir, runs[0])

@@ -165,6 +165,19 @@ def test_clean_stream_cleans_whole_snapshots(spark, workdir):
     assert job.result().where(F.col("snapshot_id") == 10).count() == 1
 
 
+def test_clean_stream_of_many_snapshots_shares_files(spark, workdir):
+    rows = [(i, i // 2, f"Job {i}", "Acme", "Berlin", None, None, "0", None, None, "SQL") for i in range(80)]
+    raw = spark.createDataFrame(rows, RAW_POSTING_SCHEMA)
+    job = CleanStream(spark, f"{workdir}/landing", f"{workdir}/work", VOCAB)
+    for part in ("snapshot_id < 20", "snapshot_id >= 20"):
+        raw.where(part).coalesce(1).write.mode("append").parquet(job.landing)
+        job.run()
+    job.flush()
+    assert sorted(map(tuple, job.result().collect()), key=str) == sorted(map(tuple, clean_postings(raw, VOCAB).collect()), key=str)
+    for folder in (job.staging, job.output):
+        assert len(glob.glob(f"{folder}/**/*.parquet", recursive=True)) < 40
+
+
 def test_clean_stream_takes_rows_that_land_after_their_snapshot_was_cleaned(spark, workdir):
     rows = [
         (1, 10, "Dev", "Acme", "Berlin", None, None, "0", None, None, "Python"),
